@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -52,9 +53,20 @@ def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
     return root
 
 
+def shared_root(spark: SparkSession) -> str:
+    """The checkpoint root; in local mode a fresh temporary folder if none is set.
+
+    A cluster must name shared storage in ``spark.checkpoint.dir``: a folder local to
+    one machine is not visible to the executors, so there the setting is required.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if configured:
+        return checkpoint_root(spark, configured)
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
+    return checkpoint_root(spark, tempfile.mkdtemp(prefix="marktspur-"))
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh sub-folder of the checkpoint root for one job's intermediate tables."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise ValueError("spark.checkpoint.dir is not set")
-    return os.path.join(root, f"{label}-{uuid.uuid4().hex[:12]}")
+    return os.path.join(shared_root(spark), f"{label}-{uuid.uuid4().hex[:12]}")
