@@ -98,3 +98,12 @@ def best_time_to_post(spark: SparkSession, location: str) -> DataFrame:
 def best_time_to_post_top10(spark: SparkSession, location: str) -> DataFrame:
     """The ten fastest-selling weekday-hour slots."""
     return R.best_time_to_post_top(Tables(spark, location).listings, 10)
+
+
+def load_validated_tables(spark: SparkSession, location: str) -> DataFrame:
+    """Every row of the tracker tables that breaks a key, not-null or reference rule."""
+    from marktspur.operators.maintenance import validate_tables
+    from marktspur.schemas import TABLES
+
+    t = Tables(spark, location)
+    return validate_tables({name: t[name] for name in TABLES})
