@@ -110,6 +110,38 @@ def detect_deals(candidates: DataFrame, baselines: DataFrame, threshold: str = D
                     "price"))
 
 
+def baselines_as_of(keywords: DataFrame, snapshots: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per run: each active keyword's newest search snapshot taken before the run
+    started (NULL newest average drops the keyword), i.e. the baselines a category run
+    sees.  ``runs``: run_id, started_at -- the ledger, a small table."""
+    active = keywords.where(F.col("active")).select(F.col("id").alias("keyword_id"), "keyword")
+    pairs = (snapshots.join(runs, F.col("scraped_at") <= F.col("started_at"))
+             .groupBy("run_id", "keyword_id")
+             .agg(F.max(F.struct("scraped_at", "id", "avg_price_sample")).alias("n")))
+    return (pairs.join(active, "keyword_id").where(F.col("n.avg_price_sample").isNotNull())
+            .select("run_id", "keyword_id", F.lower("keyword").alias("keyword_lc"),
+                    F.col("n.avg_price_sample").alias("avg_price")))
+
+
+def deals_by_run(candidates: DataFrame, baselines: DataFrame, threshold: str = DEAL_THRESHOLD) -> DataFrame:
+    """``detect_deals`` for many runs at once.  ``candidates``: run_id, listing_id,
+    title, price; ``baselines``: run_id, keyword_id, keyword_lc, avg_price."""
+    base = (baselines.groupBy("run_id", "keyword_lc")
+            .agg(F.min(F.struct("keyword_id", "avg_price")).alias("b"))
+            .select("run_id", F.col("b.keyword_id").alias("keyword_id"), "keyword_lc",
+                    F.col("b.avg_price").alias("avg_price")))
+    priced = candidates.where(F.col("price").isNotNull())
+    pairs = title_keyword_matches(priced.select("listing_id", "title").distinct(),
+                                  base.select("keyword_id", "keyword_lc").distinct())
+    passing = (priced.select("run_id", "listing_id", "price").join(pairs, "listing_id")
+               .join(base, ["run_id", "keyword_id"])
+               .where(F.col("price") <= F.col("avg_price") * F.lit(threshold).cast("decimal(3,2)")))
+    return (passing.groupBy("run_id", "listing_id", "price")
+            .agg(F.min(F.struct("keyword_id", "keyword_lc", "avg_price")).alias("d"))
+            .select("run_id", "listing_id", F.col("d.keyword_id").alias("keyword_id"),
+                    F.col("d.keyword_lc").alias("keyword_lc"), F.col("d.avg_price").alias("avg_price"), "price"))
+
+
 def _escape_markdown(col: Column) -> Column:
     return F.regexp_replace(col, r"([\\*_~`|>\[\]()])", r"\\$1")
 
@@ -127,7 +159,7 @@ def _escape_slack(col: Column) -> Column:
     return F.replace(out, F.lit(">"), F.lit("&gt;"))
 
 
-def build_deal_alerts(deals: DataFrame) -> DataFrame:
+def build_deal_alerts(deals: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Alert outbox: one payload per deal and channel; delivery happens elsewhere.
 
     ``deals``: detect_deals columns plus title, location, listing_url, thumbnail_url
@@ -160,6 +192,6 @@ def build_deal_alerts(deals: DataFrame) -> DataFrame:
                      F.to_json(F.struct(_escape_html(F.col("title")).alias("title"), *common)))
                .otherwise(F.to_json(F.struct(_escape_slack(F.col("title")).alias("title"), *common))))
     return (base.withColumn("channel", F.explode(F.array(*[F.lit(c) for c in CHANNELS])))
-            .select("listing_id", "channel", "savings", "discount_pct", "rating_label", "has_image",
-                    payload.alias("payload")))
+            .select(*(by or []), "listing_id", "channel", "savings", "discount_pct", "rating_label",
+                    "has_image", payload.alias("payload")))
 

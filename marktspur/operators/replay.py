@@ -39,6 +39,7 @@ START = -1  # run id of the starting-state event, before every real run
 class Replay:
     state: DataFrame      # final listing state, LISTING_COLUMNS
     verdicts: DataFrame   # run_id, listing_id, category_id, status, reposted_as_id
+    new: DataFrame        # listings first seen per run, with their row after that run
 
 
 def replay_runs(state0: DataFrame, sightings: DataFrame, outcomes: DataFrame,
@@ -120,7 +121,9 @@ def replay_runs(state0: DataFrame, sightings: DataFrame, outcomes: DataFrame,
     new = (collapsed.join(home.where(~F.col("in_state")).select("listing_id", "first_run"), "listing_id")
            .where(F.col("run_id") == F.col("first_run"))
            .select("run_id", "listing_id", F.col("first.category_id").alias("category_id"),
-                   *[F.col(f"last.{f}").alias(f) for f in ["title", "price", "location", "is_topad", "thumbnail_url"]]))
+                   F.col("first.listing_url").alias("listing_url"),
+                   *[F.col(f"last.{f}").alias(f) for f in ["title", "price", "location", "is_topad", "thumbnail_url",
+                                                          "seller_rating"]]))
     counts = count_new_organic(new, ok, by=["run_id"])
     thumb = match_by_thumbnail(missing, new, by=["run_id"])
     attr = match_by_attributes(missing.join(thumb.select("run_id", "listing_id"), ["run_id", "listing_id"], "left_anti"),
@@ -128,7 +131,7 @@ def replay_runs(state0: DataFrame, sightings: DataFrame, outcomes: DataFrame,
     depths = categories.select(F.col("id").alias("category_id"), (F.col("max_pages") * PAGE_SIZE).alias("depth"))
     verdicts = cut(decide(missing, thumb, attr, counts, depths, by=["run_id"]))
 
-    return Replay(state=_final_state(state0, collapsed, segments, verdicts, home), verdicts=verdicts)
+    return Replay(state=_final_state(state0, collapsed, segments, verdicts, home), verdicts=verdicts, new=new)
 
 
 def _final_state(state0: DataFrame, collapsed: DataFrame, segments: DataFrame,

@@ -54,3 +54,15 @@ def test_csv_keeps_multiline_errors(spark, sf001, tmp_path):
     assert any("\n" in m for m in messages)
     header = next(p for p in sorted((tmp_path / "runs").glob("part-*.csv"))).read_text().splitlines()[0]
     assert header.startswith("run_id,run_type,started_at")
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_category_snapshot(spark, data_dir, scale, tmp_path):
+    from marktspur.operators.snapshots_sql import CATEGORY_SNAPSHOT_SQL
+    from marktspur.plans import run_jobs
+
+    location = f"{data_dir}/{scale}"
+    store = str(tmp_path / "snapshots")
+    assert_same(run_jobs.category_snapshot(spark, location, store), location, CATEGORY_SNAPSHOT_SQL)
+    # A rerun replaces its own partitions instead of adding rows.
+    assert_same(run_jobs.category_snapshot(spark, location, store), location, CATEGORY_SNAPSHOT_SQL)
