@@ -118,12 +118,7 @@ def replay_runs(state0: DataFrame, sightings: DataFrame, outcomes: DataFrame,
                        F.when(F.col("anchor_run") == START, F.col("s_last_position"))
                         .otherwise(F.col("a_rank")).alias("last_position")))
 
-    new = (collapsed.join(home.where(~F.col("in_state")).select("listing_id", "first_run"), "listing_id")
-           .where(F.col("run_id") == F.col("first_run"))
-           .select("run_id", "listing_id", F.col("first.category_id").alias("category_id"),
-                   F.col("first.listing_url").alias("listing_url"),
-                   *[F.col(f"last.{f}").alias(f) for f in ["title", "price", "location", "is_topad", "thumbnail_url",
-                                                          "seller_rating"]]))
+    new = new_listings_by_run(collapsed, home.where(~F.col("in_state")).select("listing_id", "first_run"))
     counts = count_new_organic(new, ok, by=["run_id"])
     thumb = match_by_thumbnail(missing, new, by=["run_id"])
     attr = match_by_attributes(missing.join(thumb.select("run_id", "listing_id"), ["run_id", "listing_id"], "left_anti"),
@@ -134,6 +129,29 @@ def replay_runs(state0: DataFrame, sightings: DataFrame, outcomes: DataFrame,
     return Replay(state=_final_state(state0, collapsed, segments, verdicts, home), verdicts=verdicts, new=new)
 
 
+def new_listings_by_run(collapsed: DataFrame, first_runs: DataFrame) -> DataFrame:
+    """Listings first seen in each run, with their row after that run.
+
+    ``collapsed``: per (run_id, listing_id) first and last ok sightings;
+    ``first_runs``: listing_id, first_run for ids absent from the starting state."""
+    return (collapsed.join(first_runs, "listing_id")
+            .where(F.col("run_id") == F.col("first_run"))
+            .select("run_id", "listing_id", F.col("first.category_id").alias("category_id"),
+                    F.col("first.listing_url").alias("listing_url"),
+                    *[F.col(f"last.{f}").alias(f) for f in ["title", "price", "location", "is_topad",
+                                                           "thumbnail_url", "seller_rating"]]))
+
+
+def first_seen(state0: DataFrame, sightings: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Listings absent from ``state0`` with the run of their first ok-category sighting
+    and their row after that run (as ``new_listings_by_run``)."""
+    ok = ok_targets(outcomes).select("run_id", F.col("target_id").alias("category_id"))
+    collapsed = collapse_sightings(sightings.join(ok, ["run_id", "category_id"], "left_semi"), by=["run_id"])
+    firsts = (collapsed.join(state0.select("listing_id"), "listing_id", "left_anti")
+              .groupBy("listing_id").agg(F.min("run_id").alias("first_run")))
+    return new_listings_by_run(collapsed, firsts)
+
+
 def _final_state(state0: DataFrame, collapsed: DataFrame, segments: DataFrame,
                  verdicts: DataFrame, home: DataFrame) -> DataFrame:
     ends = (collapsed.groupBy("listing_id")
