@@ -91,7 +91,14 @@ def keyword_runs_from_pages(raw_pages: DataFrame, keywords: DataFrame, ledger: D
                             categories: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Whole keyword job from captured HTML: (search snapshot rows, ledger rows)."""
     pages = P.captured_pages(raw_pages.where(F.col("target_type") == "keyword"))
-    outcomes = P.outcomes_from_pages(pages, categories, keywords)
+    return keyword_runs_from_captured(pages, P.outcomes_from_pages(pages, categories, keywords), ledger)
+
+
+def keyword_runs_from_captured(pages: DataFrame, outcomes: DataFrame,
+                               ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Keyword snapshot and ledger rows from already parsed pages and their outcomes."""
+    pages = pages.where(F.col("target_type") == "keyword")
+    outcomes = outcomes.where(F.col("target_type") == "keyword")
     ok = outcomes.where(F.col("ok")).select("run_id", F.col("target_id").alias("keyword_id"))
     started = ledger.select(F.col("id").alias("run_id"), F.col("started_at").alias("scraped_at"))
     snaps = (P.keyword_snapshot(pages).join(ok, ["run_id", "keyword_id"], "left_semi")

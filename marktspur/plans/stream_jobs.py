@@ -29,7 +29,7 @@ def deal_alerts_stream(spark: SparkSession, location: str, store: str | None = N
     store = store or scratch_path(spark, "alert-stream")
     query = TR.deal_alerts_stream(spark, (location, "page_items.parquet"), (location, "target_outcomes.parquet"),
                                   t.scrape_runs, t.listings, t.search_keywords, t.search_snapshots, store,
-                                  os.path.join(store, "_checkpoint"))
+                                  os.path.join(store, "_checkpoint"), checkpointed(spark))
     query.awaitTermination()
     return spark.read.parquet(os.path.join(store, "alert_outbox"))
 

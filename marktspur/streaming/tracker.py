@@ -128,9 +128,8 @@ def read_snapshots(spark: SparkSession, store: str) -> DataFrame:
 
 
 def deal_alerts_stream(spark: SparkSession, items_path: tuple[str, str], outcomes_path: tuple[str, str],
-                       ledger: DataFrame,
-                       state0: DataFrame, keywords: DataFrame, keyword_snapshots: DataFrame,
-                       store: str, checkpoint: str):
+                       ledger: DataFrame, state0: DataFrame, keywords: DataFrame, keyword_snapshots: DataFrame,
+                       store: str, checkpoint: str, materialize=None):
     """Streaming deal outbox: when a run completes, its new listings are judged
     against the keyword baselines in force when the run started."""
     staging = Staging(spark, store)
@@ -143,8 +142,9 @@ def deal_alerts_stream(spark: SparkSession, items_path: tuple[str, str], outcome
         todo = _runs_to_emit(spark, touched, outcomes.select("run_id").distinct(), ledger, marker)
         if not todo:
             return
+        cut = materialize or (lambda df: df)
         sightings = sightings_from_items(items)
-        new = first_seen(state0, sightings, outcomes).where(F.col("run_id").isin(todo))
+        new = cut(first_seen(state0, sightings, outcomes).where(F.col("run_id").isin(todo)))
         started = ledger.select(F.col("id").alias("run_id"), "started_at").where(F.col("run_id").isin(todo))
         deals = D.deals_by_run(new.select("run_id", "listing_id", "title", "price"),
                                D.baselines_as_of(keywords, keyword_snapshots, started))
@@ -187,9 +187,10 @@ def track_runs(spark: SparkSession, paths: dict[str, tuple[str, str]], ledger: D
         if not todo:
             return
         selected = F.col("run_id").isin(todo)
-        pages = P.captured_pages(pages_raw.where(selected))
-        page_outcomes = P.outcomes_from_pages(pages, categories, keywords)
-        kw_snaps, kw_ledger = PL.keyword_runs_from_pages(pages_raw.where(selected), keywords, ledger, categories)
+        cut = materialize or (lambda df: df)
+        pages = cut(P.captured_pages(pages_raw.where(selected)))
+        page_outcomes = cut(P.outcomes_from_pages(pages, categories, keywords))
+        kw_snaps, kw_ledger = PL.keyword_runs_from_captured(pages, page_outcomes, ledger)
         append_run_partition(kw_snaps, os.path.join(store, "search_snapshots"))
         append_run_partition(kw_ledger, applied_path)
         all_kw = keyword_snapshots.unionByName(
@@ -210,8 +211,7 @@ def track_runs(spark: SparkSession, paths: dict[str, tuple[str, str]], ledger: D
         keep = F.col("run_id").isin(fresh)
         run_items = items.where(keep).unionByName(P.page_items_from_pages(pages).where(keep))
         outputs = PL.fold_category_runs(current_state(), run_items, cat_outcomes.where(keep), categories,
-                                        keywords, all_kw, ledger, P.extract_result_counts(pages), materialize
-                                        or (lambda df: df))
+                                        keywords, all_kw, ledger, P.extract_result_counts(pages), cut)
         state_path = PL.write_outputs(outputs, store, f"{batch_id}-{uuid.uuid4().hex[:8]}")
         PL.publish(spark, store, state_path)
 
