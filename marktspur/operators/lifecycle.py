@@ -100,9 +100,16 @@ class RunInputs:
 
 
 def prepare_run(state: DataFrame, sightings: DataFrame, outcomes: DataFrame,
-                categories: DataFrame, run_id: int) -> RunInputs:
-    """Slice one run out of all sightings (``sightings_from_items``) and outcomes."""
+                categories: DataFrame, run_id: int, materialize=None) -> RunInputs:
+    """Slice one run out of all sightings (``sightings_from_items``) and outcomes.
+
+    The run filter reaches the page-items scan.  ``materialize`` (e.g. a reliable
+    checkpoint) stores the one-run slice once, because the upsert, the missing set, K
+    and both repost lookups all read it.
+    """
     run = sightings.where(F.col("run_id") == run_id)
+    if materialize is not None:
+        run = materialize(run)
     ok = (ok_targets(outcomes.where(F.col("run_id") == run_id))
           .select(F.col("target_id").alias("category_id")))
     ok_run = run.join(ok, "category_id", "left_semi")
@@ -115,8 +122,8 @@ def prepare_run(state: DataFrame, sightings: DataFrame, outcomes: DataFrame,
 
 
 def prepare_run_from_tables(listings: DataFrame, page_items: DataFrame, outcomes: DataFrame,
-                            categories: DataFrame, run_id: int) -> RunInputs:
-    return prepare_run(listings, sightings_from_items(page_items), outcomes, categories, run_id)
+                            categories: DataFrame, run_id: int, materialize=None) -> RunInputs:
+    return prepare_run(listings, sightings_from_items(page_items), outcomes, categories, run_id, materialize)
 
 
 def upsert_listings(run: RunInputs) -> DataFrame:

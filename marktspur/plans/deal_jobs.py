@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marktspur.operators import deals as D
 from marktspur.operators import lifecycle as L
 from marktspur.operators.sightings import first_sightings_run
+from marktspur.plans.replay_jobs import checkpointed
 from marktspur.sources.tables import Tables
 
 
@@ -34,7 +35,8 @@ def run_deals(spark: SparkSession, location: str, run_id: int | None = None,
     t = Tables(spark, location)
     if run_id is None:
         run_id = first_sightings_run(t.page_items)
-    run = L.prepare_run_from_tables(t.listings, t.page_items, t.target_outcomes, t.categories, run_id)
+    run = L.prepare_run_from_tables(t.listings, t.page_items, t.target_outcomes, t.categories, run_id,
+                                    checkpointed(spark))
     new = run.merged.where(F.col("is_new") & (F.col("status") == "active"))
     baselines = D.keyword_baselines(t.search_keywords, t.search_snapshots)
     deals = D.detect_deals(new.select("listing_id", "title", "price"), baselines, threshold)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from marktspur.operators import lifecycle as L
 from marktspur.operators import sightings as S
+from marktspur.plans.replay_jobs import checkpointed
 from marktspur.sources.tables import Tables
 
 
@@ -74,7 +75,8 @@ def _first_run(spark: SparkSession, location: str, run_id: int | None) -> tuple[
     t = Tables(spark, location)
     if run_id is None:
         run_id = S.first_sightings_run(t.page_items)
-    run = L.prepare_run_from_tables(t.listings, t.page_items, t.target_outcomes, t.categories, run_id)
+    run = L.prepare_run_from_tables(t.listings, t.page_items, t.target_outcomes, t.categories, run_id,
+                                    checkpointed(spark))
     return t, run
 
 
