@@ -35,6 +35,15 @@ from marktspur.operators.sightings import ok_targets
 START = -1  # run id of the starting-state event, before every real run
 
 
+def default_materialize(df: DataFrame):
+    """Reliable checkpoint if a checkpoint folder is set, else persist (memory, disk)."""
+    from pyspark import StorageLevel
+
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return lambda d: d.checkpoint(eager=True)
+    return lambda d: d.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 @dataclass
 class Replay:
     state: DataFrame      # final listing state, LISTING_COLUMNS
@@ -48,10 +57,12 @@ def replay_runs(state0: DataFrame, sightings: DataFrame, outcomes: DataFrame,
     """Apply the runs in ``runs`` (default: every run with sightings), in run order.
 
     ``sightings``: output of ``sightings_from_items`` (all categories, ok or not).
-    ``materialize``: optional callable DataFrame -> DataFrame used to cut lineage of
-    the shared intermediate tables (e.g. a reliable checkpoint).
+    ``materialize``: callable DataFrame -> DataFrame that stores the shared
+    intermediate tables once; by default a reliable checkpoint when the session has a
+    checkpoint folder, else a persisted copy.  Without it every consumer would recompute
+    the whole timeline plan.
     """
-    cut = materialize or (lambda df: df)
+    cut = materialize or default_materialize(sightings)
     if runs is None:
         runs = sightings.select("run_id").distinct()
     sightings = sightings.join(runs, "run_id", "left_semi")

@@ -2,6 +2,8 @@
 
 from functools import reduce
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from marktspur.operators import lifecycle as L
@@ -10,8 +12,9 @@ from marktspur.operators.sightings import sightings_from_items
 from marktspur.sources.tables import Tables
 
 
-def test_replay_equals_run_by_run(spark, data_dir):
-    t = Tables(spark, f"{data_dir}/sf0.001")
+@pytest.mark.parametrize("scale", ["sf0.001"])
+def test_replay_equals_run_by_run(spark, data_dir, scale):
+    t = Tables(spark, f"{data_dir}/{scale}")
     sightings = sightings_from_items(t.page_items).checkpoint()
     result = RP.replay_runs(t.listings, sightings, t.target_outcomes, t.categories,
                             materialize=lambda df: df.checkpoint())
