@@ -149,3 +149,25 @@ def best_time_to_post_top(listings: DataFrame, k: int = 10) -> DataFrame:
                     "avg_hours_to_sell")
             .orderBy("avg_hours_to_sell", "post_day_of_week", "post_hour")
             .limit(k))
+
+
+def price_changes(sightings: DataFrame) -> DataFrame:
+    """Listings whose price changed from one run to the next they were seen in.
+
+    The price of a run is that of the listing's last sighting in the run (category,
+    page, position order).  A price appearing or disappearing counts as a change.
+    Windows are partitioned by listing, bounded by the runs a listing lives through.
+    """
+    from pyspark.sql import Window
+
+    per_run = (sightings.groupBy("listing_id", "run_id")
+               .agg(F.max(F.struct("category_id", "page_num", "item_idx", "price")).alias("s"))
+               .select("listing_id", "run_id", F.col("s.price").alias("price")))
+    timeline = Window.partitionBy("listing_id").orderBy("run_id")
+    with_prev = (per_run.withColumn("previous_run_id", F.lag("run_id").over(timeline))
+                 .withColumn("old_price", F.lag("price").over(timeline)))
+    change = F.when((F.col("old_price") > 0) & F.col("price").isNotNull(),
+                    F.round((F.col("price") - F.col("old_price")) * 100 / F.col("old_price"), 2).cast("decimal(12,2)"))
+    return (with_prev.where(F.col("previous_run_id").isNotNull() & ~F.col("price").eqNullSafe(F.col("old_price")))
+            .select("listing_id", "run_id", "previous_run_id", "old_price", F.col("price").alias("new_price"),
+                    change.alias("change_pct")))

@@ -115,3 +115,21 @@ SELECT listing_id, count(DISTINCT run_id)::BIGINT AS runs_seen, count(*)::BIGINT
        max(rank) AS worst_rank, count(*) FILTER (WHERE is_topad)::BIGINT AS topad_sightings
 FROM sightings GROUP BY listing_id
 """
+
+PRICE_CHANGES_SQL = f"""
+WITH {SIGHTINGS_CTE},
+per_run AS (
+  SELECT listing_id, run_id, arg_max(price, (category_id, page_num, item_idx)) AS price
+  FROM sightings GROUP BY ALL
+),
+t AS (
+  SELECT listing_id, run_id, price,
+         lag(run_id) OVER (PARTITION BY listing_id ORDER BY run_id) AS previous_run_id,
+         lag(price) OVER (PARTITION BY listing_id ORDER BY run_id) AS old_price
+  FROM per_run
+)
+SELECT listing_id, run_id, previous_run_id, old_price, price AS new_price,
+       CASE WHEN old_price > 0 AND price IS NOT NULL
+            THEN round((price - old_price) * 100 / old_price, 2)::DECIMAL(12,2) END AS change_pct
+FROM t WHERE previous_run_id IS NOT NULL AND price IS DISTINCT FROM old_price
+"""

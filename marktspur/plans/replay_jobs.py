@@ -38,3 +38,12 @@ def vanished_listing_outcomes(spark: SparkSession, location: str) -> DataFrame:
     runs = (t.scrape_runs.where(F.col("run_type") == "categories").select(F.col("id").alias("run_id"))
             .join(t.page_items.select("run_id").distinct(), "run_id", "left_semi"))
     return RP.vanished_listing_outcomes(replay(spark, location).verdicts, runs)
+
+
+def listing_status_history(spark: SparkSession, location: str) -> DataFrame:
+    """Every lifecycle verdict of the replay: which listing vanished in which run, how it
+    was classed, and when the run started."""
+    t = Tables(spark, location)
+    started = t.scrape_runs.select(F.col("id").alias("run_id"), "started_at")
+    return (replay(spark, location).verdicts.join(started, "run_id", "left")
+            .select("run_id", "started_at", "listing_id", "category_id", "status", "reposted_as_id"))

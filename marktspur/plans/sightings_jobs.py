@@ -128,3 +128,10 @@ def infer_lifecycle_guarded(spark: SparkSession, location: str, run_id: int | No
 def apply_category_run(spark: SparkSession, location: str, run_id: int | None = None) -> DataFrame:
     """Listing state after one category run: upsert, then lifecycle verdicts."""
     return L.apply_category_run(_first_run(spark, location, run_id)[1])
+
+
+def price_changes(spark: SparkSession, location: str) -> DataFrame:
+    """Listings whose price changed between consecutive runs they were seen in."""
+    from marktspur.operators.reports import price_changes as changes
+
+    return changes(S.sightings_from_items(Tables(spark, location).page_items))

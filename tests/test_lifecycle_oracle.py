@@ -31,3 +31,9 @@ CASES = [
 def test_matches_duckdb(spark, data_dir, job, sql, scale):
     location = f"{data_dir}/{scale}" if scale != "odd" else f"{data_dir}/odd"
     assert_same(job(spark, location), location, sql)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_price_changes(spark, data_dir, scale):
+    location = f"{data_dir}/{scale}"
+    assert assert_same(J.price_changes(spark, location), location, SS.PRICE_CHANGES_SQL) > 0
