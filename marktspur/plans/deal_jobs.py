@@ -9,7 +9,8 @@ from marktspur.operators import deals as D
 from marktspur.operators import lifecycle as L
 from marktspur.operators.sightings import first_sightings_run
 from marktspur.plans.replay_jobs import checkpointed
-from marktspur.sources.tables import Tables
+from marktspur.session import scratch_path
+from marktspur.sources.tables import Tables, write_and_read
 
 
 def keyword_baselines(spark: SparkSession, location: str) -> DataFrame:
@@ -50,6 +51,9 @@ def detect_deals(spark: SparkSession, location: str, run_id: int | None = None)
                                                      "avg_price", "price")
 
 
-def build_deal_alerts(spark: SparkSession, location: str, run_id: int | None = None) -> DataFrame:
-    """Alert outbox rows (one per deal and channel) for the run's deals."""
-    return D.build_deal_alerts(run_deals(spark, location, run_id))
+def build_deal_alerts(spark: SparkSession, location: str, run_id: int | None = None,
+                      outbox: str | None = None) -> DataFrame:
+    """Alert outbox rows (one per deal and channel) for the run's deals, written as the
+    outbox table that a delivery service reads."""
+    return write_and_read(spark, D.build_deal_alerts(run_deals(spark, location, run_id)),
+                          outbox or scratch_path(spark, "alert-outbox"))

@@ -100,10 +100,22 @@ def best_time_to_post_top10(spark: SparkSession, location: str) -> DataFrame:
     return R.best_time_to_post_top(Tables(spark, location).listings, 10)
 
 
-def load_validated_tables(spark: SparkSession, location: str) -> DataFrame:
-    """Every row of the tracker tables that breaks a key, not-null or reference rule."""
+def load_validated_tables(spark: SparkSession, location: str, store: str | None = None) -> DataFrame:
+    """Every row of the tracker tables that breaks a key, not-null or reference rule,
+    written as a violations table (``validated_tables`` then leaves those rows out)."""
     from marktspur.operators.maintenance import validate_tables
     from marktspur.schemas import TABLES
+    from marktspur.sources.tables import write_and_read
 
     t = Tables(spark, location)
-    return validate_tables({name: t[name] for name in TABLES})
+    return write_and_read(spark, validate_tables({name: t[name] for name in TABLES}),
+                          store or scratch_path(spark, "violations"))
+
+
+def validated_tables(spark: SparkSession, location: str, violations: DataFrame) -> dict[str, DataFrame]:
+    """The tracker tables, read under their schemas, without the violating rows."""
+    from marktspur.operators.maintenance import without_violations
+    from marktspur.schemas import TABLES
+
+    t = Tables(spark, location)
+    return without_violations({name: t[name] for name in TABLES}, violations)

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from marktspur.operators import lifecycle as L
 from marktspur.operators import sightings as S
 from marktspur.plans.replay_jobs import checkpointed
-from marktspur.sources.tables import Tables
+from marktspur.session import scratch_path
+from marktspur.sources.tables import Tables, write_version
 
 
 def dedupe_page_items(spark: SparkSession, location: str) -> DataFrame:
@@ -80,9 +81,13 @@ def _first_run(spark: SparkSession, location: str, run_id: int | None) -> tuple[
     return t, run
 
 
-def upsert_listings(spark: SparkSession, location: str, run_id: int | None = None) -> DataFrame:
-    """Listing state after merging one run's sightings (default: the earliest run)."""
-    return L.upsert_listings(_first_run(spark, location, run_id)[1])
+def upsert_listings(spark: SparkSession, location: str, run_id: int | None = None,
+                    store: str | None = None) -> DataFrame:
+    """Listing state after merging one run's sightings (default: the earliest run),
+    written as a new state version (the state being read is never overwritten)."""
+    state = L.upsert_listings(_first_run(spark, location, run_id)[1])
+    folder = store or scratch_path(spark, "listings")
+    return spark.read.parquet(write_version(state, folder, "upsert")).select(*state.columns)
 
 
 def missing_listings(spark: SparkSession, location: str, run_id: int | None = None) -> DataFrame:

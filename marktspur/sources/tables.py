@@ -66,3 +66,13 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         return spark.read.parquet(path)
     except AnalysisException:
         return None
+
+
+def write_and_read(spark: SparkSession, df: DataFrame, path: str, by_run: bool = False) -> DataFrame:
+    """Write ``df`` to ``path`` (one ``run_id`` partition at a time when ``by_run``, else
+    as a whole new table) and return the table as written, in the original column order."""
+    if by_run:
+        append_run_partition(df, path)
+    else:
+        df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select(*df.columns)
