@@ -102,3 +102,15 @@ def test_plans(spark):
     got = {r.keyword_id: r.url for r in P.plan_keyword_pages(kws).collect()}
     base = "https://www.markt.example/s-suche.html?keywords="
     assert got == {1: base + "Sofa+%26+Tisch+%28neu%29", 3: base + "a~b%2Ac+%C3%BC"}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_captures_match_duckdb(spark, data_dir, scale):
+    from marktspur.operators import pages_sql as Q
+    from tests.oracle import assert_same
+
+    location = f"{data_dir}/{scale}"
+    from marktspur.sources.tables import Tables
+    pages = P.captured_pages(Tables(spark, location).raw_pages)
+    assert_same(P.failed_captures(pages), location, Q.FAILED_CAPTURES_SQL)
+    assert_same(P.truncate_pages(pages), location, Q.TRUNCATE_PAGES_SQL)
