@@ -66,3 +66,12 @@ def test_category_snapshot(spark, data_dir, scale, tmp_path):
     assert_same(run_jobs.category_snapshot(spark, location, store), location, CATEGORY_SNAPSHOT_SQL)
     # A rerun replaces its own partitions instead of adding rows.
     assert_same(run_jobs.category_snapshot(spark, location, store), location, CATEGORY_SNAPSHOT_SQL)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_load_validated_tables(spark, data_dir, scale, tmp_path):
+    from marktspur.operators.maintenance_sql import LOAD_VALIDATED_TABLES_SQL
+
+    location = f"{data_dir}/{scale}"
+    assert_same(J.load_validated_tables(spark, location, str(tmp_path / "violations")), location,
+                LOAD_VALIDATED_TABLES_SQL)
