@@ -138,3 +138,13 @@ SELECT v.listing_id, v.status, v.reposted_as_id
 FROM verdict v JOIN categories c ON c.id = v.category_id JOIN pages p ON p.category_id = v.category_id
 WHERE p.n = c.max_pages
 """
+
+APPLY_CATEGORY_RUN_SQL = f"""
+WITH {RUN_CTE},
+merged AS ({UPSERT_LISTINGS_SQL.replace("WITH " + RUN_CTE, "", 1)})
+SELECT m.listing_id, m.category_id, m.title, m.price, m.location, m.listing_url, m.first_seen_at, m.last_seen_at,
+       coalesce(v.status, m.status) AS status, m.last_position, m.is_topad,
+       CASE WHEN v.status = 'reposted' THEN v.reposted_as_id ELSE m.reposted_as_id END AS reposted_as_id,
+       m.thumbnail_url, m.seller_rating
+FROM merged m LEFT JOIN verdict v USING (listing_id)
+"""

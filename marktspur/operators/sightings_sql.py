@@ -133,3 +133,8 @@ SELECT listing_id, run_id, previous_run_id, old_price, price AS new_price,
             THEN round((price - old_price) * 100 / old_price, 2)::DECIMAL(12,2) END AS change_pct
 FROM t WHERE previous_run_id IS NOT NULL AND price IS DISTINCT FROM old_price
 """
+
+SIGHTINGS_FROM_ITEMS_SQL = f"""
+WITH {SIGHTINGS_CTE}
+SELECT * FROM sightings
+"""

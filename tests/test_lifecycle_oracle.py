@@ -37,3 +37,10 @@ def test_matches_duckdb(spark, data_dir, job, sql, scale):
 def test_price_changes(spark, data_dir, scale):
     location = f"{data_dir}/{scale}"
     assert assert_same(J.price_changes(spark, location), location, SS.PRICE_CHANGES_SQL) > 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_whole_sightings_and_applied_run(spark, data_dir, scale):
+    location = f"{data_dir}/{scale}"
+    assert_same(J.sightings_from_items(spark, location), location, SS.SIGHTINGS_FROM_ITEMS_SQL)
+    assert_same(J.apply_category_run(spark, location), location, LS.APPLY_CATEGORY_RUN_SQL)
