@@ -84,3 +84,14 @@ def test_sketch_bounds(spark, data_dir, scale):
             lo, hi = values.index(v) + 1, n - values[::-1].index(v)
             target, slack = math.ceil(q * n), max(1, 0.01 * n)
             assert lo - slack <= target <= hi + slack
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_graph_jobs_match_duckdb(spark, data_dir, scale):
+    from marktspur.operators import graph_sql as Q
+    from tests.oracle import assert_same
+
+    location = f"{data_dir}/{scale}"
+    listings = Tables(spark, location).listings
+    assert_same(G.repost_chains(listings), location, Q.REPOST_CHAINS_SQL)
+    assert_same(G.repost_families(listings), location, Q.REPOST_FAMILIES_SQL)
