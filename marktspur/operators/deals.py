@@ -110,31 +110,50 @@ def detect_deals(candidates: DataFrame, baselines: DataFrame, threshold: str = D
                     "price"))
 
 
-def baselines_as_of(keywords: DataFrame, snapshots: DataFrame, runs: DataFrame) -> DataFrame:
-    """Per run: each active keyword's newest search snapshot taken before the run
-    started (NULL newest average drops the keyword), i.e. the baselines a category run
-    sees.  ``runs``: run_id, started_at -- the ledger, a small table."""
+def baselines_as_of(probes: DataFrame, keywords: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """As-of join: for each probe (run_id, keyword_id, started_at), the keyword's newest
+    search snapshot taken at or before the run started; a NULL average there (or an
+    inactive keyword) gives no baseline.
+
+    Probes and snapshots are merged into one timeline per keyword and the latest
+    snapshot is carried forward with a window, so no (run, snapshot) pairs are formed;
+    a keyword's partition holds its own history and probes only.
+    """
+    from pyspark.sql import Window
+
     active = keywords.where(F.col("active")).select(F.col("id").alias("keyword_id"), "keyword")
-    pairs = (snapshots.join(runs, F.col("scraped_at") <= F.col("started_at"))
-             .groupBy("run_id", "keyword_id")
-             .agg(F.max(F.struct("scraped_at", "id", "avg_price_sample")).alias("n")))
-    return (pairs.join(active, "keyword_id").where(F.col("n.avg_price_sample").isNotNull())
+    snaps = snapshots.select("keyword_id", F.col("scraped_at").alias("ts"), F.lit(0).alias("kind"),
+                             F.struct("scraped_at", "id", "avg_price_sample").alias("snap"),
+                             F.lit(None).cast("bigint").alias("run_id"))
+    wanted = probes.select("keyword_id", F.col("started_at").alias("ts"), F.lit(1).alias("kind"),
+                           F.lit(None).cast(snaps.schema["snap"].dataType).alias("snap"), "run_id")
+    keyed = snaps.join(wanted.select("keyword_id").distinct(), "keyword_id", "left_semi").unionByName(wanted)
+    timeline = (Window.partitionBy("keyword_id").orderBy("ts", "kind", F.col("snap.id"))
+                .rowsBetween(Window.unboundedPreceding, 0))
+    carried = keyed.withColumn("latest", F.last("snap", ignorenulls=True).over(timeline))
+    return (carried.where((F.col("kind") == 1) & F.col("latest.avg_price_sample").isNotNull())
+            .join(active, "keyword_id")
             .select("run_id", "keyword_id", F.lower("keyword").alias("keyword_lc"),
-                    F.col("n.avg_price_sample").alias("avg_price")))
+                    F.col("latest.avg_price_sample").alias("avg_price")))
 
 
-def deals_by_run(candidates: DataFrame, baselines: DataFrame, threshold: str = DEAL_THRESHOLD) -> DataFrame:
-    """``detect_deals`` for many runs at once.  ``candidates``: run_id, listing_id,
-    title, price; ``baselines``: run_id, keyword_id, keyword_lc, avg_price."""
-    base = (baselines.groupBy("run_id", "keyword_lc")
-            .agg(F.min(F.struct("keyword_id", "avg_price")).alias("b"))
-            .select("run_id", F.col("b.keyword_id").alias("keyword_id"), "keyword_lc",
-                    F.col("b.avg_price").alias("avg_price")))
+def deals_by_run(candidates: DataFrame, keywords: DataFrame, snapshots: DataFrame, runs: DataFrame,
+                 threshold: str = DEAL_THRESHOLD) -> DataFrame:
+    """``detect_deals`` for many runs at once, each run judged against the baselines in
+    force when it started.  ``candidates``: run_id, listing_id, title, price;
+    ``runs``: run_id, started_at."""
     priced = candidates.where(F.col("price").isNotNull())
-    pairs = title_keyword_matches(priced.select("listing_id", "title").distinct(),
-                                  base.select("keyword_id", "keyword_lc").distinct())
-    passing = (priced.select("run_id", "listing_id", "price").join(pairs, "listing_id")
-               .join(base, ["run_id", "keyword_id"])
+    kws = keywords.where(F.col("active")).select(F.col("id").alias("keyword_id"),
+                                                  F.lower("keyword").alias("keyword_lc"))
+    pairs = title_keyword_matches(priced.select("listing_id", "title").distinct(), kws)
+    matched = priced.select("run_id", "listing_id", "price").join(pairs, "listing_id")
+    probes = matched.select("run_id", "keyword_id").distinct().join(runs, "run_id")
+    base = baselines_as_of(probes, keywords, snapshots)
+    one_per_text = (base.groupBy("run_id", "keyword_lc")
+                    .agg(F.min(F.struct("keyword_id", "avg_price")).alias("b"))
+                    .select("run_id", F.col("b.keyword_id").alias("keyword_id"), "keyword_lc",
+                            F.col("b.avg_price").alias("avg_price")))
+    passing = (matched.join(one_per_text, ["run_id", "keyword_id"])
                .where(F.col("price") <= F.col("avg_price") * F.lit(threshold).cast("decimal(3,2)")))
     return (passing.groupBy("run_id", "listing_id", "price")
             .agg(F.min(F.struct("keyword_id", "keyword_lc", "avg_price")).alias("d"))

@@ -56,8 +56,8 @@ def fold_category_runs(state0: DataFrame, items: DataFrame, outcomes: DataFrame,
         snaps = snaps.withColumn("total_listings", F.lit(None).cast("int"))
     snaps = snaps.withColumn("total_listings", F.coalesce("total_listings", F.lit(0)))
     started = ledger.select(F.col("id").alias("run_id"), "started_at").join(runs, "run_id", "left_semi")
-    baselines = D.baselines_as_of(keywords, keyword_snapshots, started)
-    deals = D.deals_by_run(replay.new.select("run_id", "listing_id", "title", "price"), baselines)
+    deals = D.deals_by_run(replay.new.select("run_id", "listing_id", "title", "price"), keywords,
+                           keyword_snapshots, started)
     details = replay.new.select("run_id", "listing_id", "title", "location", "listing_url", "thumbnail_url",
                                 "seller_rating")
     alerts = D.build_deal_alerts(deals.join(details, ["run_id", "listing_id"]), by=["run_id"])

@@ -146,8 +146,8 @@ def deal_alerts_stream(spark: SparkSession, items_path: tuple[str, str], outcome
         sightings = sightings_from_items(items)
         new = cut(first_seen(state0, sightings, outcomes).where(F.col("run_id").isin(todo)))
         started = ledger.select(F.col("id").alias("run_id"), "started_at").where(F.col("run_id").isin(todo))
-        deals = D.deals_by_run(new.select("run_id", "listing_id", "title", "price"),
-                               D.baselines_as_of(keywords, keyword_snapshots, started))
+        deals = D.deals_by_run(new.select("run_id", "listing_id", "title", "price"), keywords,
+                               keyword_snapshots, started)
         details = new.select("run_id", "listing_id", "title", "location", "listing_url", "thumbnail_url",
                              "seller_rating")
         alerts = D.build_deal_alerts(deals.join(details, ["run_id", "listing_id"]), by=["run_id"])

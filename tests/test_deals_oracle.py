@@ -51,3 +51,28 @@ def test_deal_rules(spark):
     # 'konsole 5' needs price <= 280; 'Uhr' collapses into 'uhr' (smallest id wins);
     # a keyword ending in ')' needs a word character right after it.
     assert got == {"a": 2, "b": 1, "c": 3, "f": 3, "h": 5}
+
+
+def test_baselines_as_of_match_brute_force(spark, data_dir):
+    from marktspur.sources.tables import Tables
+
+    t = Tables(spark, f"{data_dir}/sf0.01")
+    runs = t.scrape_runs.where("run_type = 'categories'").selectExpr("id AS run_id", "started_at")
+    keys = [(r.run_id, r.started_at) for r in runs.collect()]
+    kw = [r.id for r in t.search_keywords.collect()]
+    # Every keyword probed at every category run start (a small hand-built probe set).
+    probe_rows = [(run, k, ts) for run, ts in keys for k in kw]
+    probes = spark.createDataFrame(probe_rows, "run_id long, keyword_id long, started_at timestamp")
+    got = {(r.run_id, r.keyword_id): r.avg_price for r in D.baselines_as_of(probes, t.search_keywords, t.search_snapshots).collect()}
+    snaps = {}
+    for r in t.search_snapshots.collect():
+        snaps.setdefault(r.keyword_id, []).append((r.scraped_at, r.id, r.avg_price_sample))
+    active = {r.id for r in t.search_keywords.collect() if r.active}
+    want = {}
+    for run, k, ts in probe_rows:
+        before = [s for s in snaps.get(k, []) if s[0] <= ts]
+        if k in active and before:
+            latest = max(before)
+            if latest[2] is not None:
+                want[(run, k)] = latest[2]
+    assert got == want and len(want) > 0
