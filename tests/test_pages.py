@@ -114,3 +114,26 @@ def test_captures_match_duckdb(spark, data_dir, scale):
     pages = P.captured_pages(Tables(spark, location).raw_pages)
     assert_same(P.failed_captures(pages), location, Q.FAILED_CAPTURES_SQL)
     assert_same(P.truncate_pages(pages), location, Q.TRUNCATE_PAGES_SQL)
+
+
+def test_parse_runs_without_the_package_on_workers(tmp_path):
+    """The HTML pass ships its code with the task: a driver that only adds the package
+    to sys.path at runtime, started from another folder, still parses pages."""
+    import os
+    import subprocess
+    import sys
+
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    script = tmp_path / "drive.py"
+    script.write_text(
+        "import sys\n"
+        f"sys.path.insert(0, {repo!r})\n"
+        "from marktspur.session import build_session\n"
+        "from marktspur.plans import page_jobs\n"
+        "spark = build_session('local[2]')\n"
+        f"print(page_jobs.truncate_pages(spark, {os.environ['TEST_DATA_DIR'] + '/sf0.001'!r}).count())\n")
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    out = subprocess.run([sys.executable, str(script)], cwd=str(tmp_path), env=env, capture_output=True,
+                         text=True, timeout=300)
+    assert out.returncode == 0, out.stderr[-2000:]
+    assert int(out.stdout.strip().splitlines()[-1]) > 0
