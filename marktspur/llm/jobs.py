@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marktspur.llm import site_lines, url_templates, warc
+from marktspur.llm import piece_codec, site_lines, token_store, url_templates, warc
 from marktspur.llm.tables import read_table
 from marktspur.session import scratch_path
 
@@ -42,3 +44,22 @@ def url_verdicts(spark: SparkSession, location: str) -> DataFrame:
     number = F.regexp_extract(path, r"/(\d+)", 1).try_cast("long")
     labels = pages.select("url", number.alias("doc_id")).join(bad, "doc_id").select("url", "bad")
     return url_templates.judge_urls(pages, labels, URL_RULES)
+
+
+def piece_round_trip(spark: SparkSession, location: str, model: str = "piece_bpe_32k.model") -> DataFrame:
+    """Every document encoded to SentencePiece ids and decoded again, with digests of both."""
+    encode, decode = piece_codec.piece_functions(spark, os.path.join(os.environ["TOKENIZER_DIR"], model))
+    docs = read_table(spark, location, "documents")
+    return (docs.select("doc_id", encode("text").alias("ids"))
+            .select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                    piece_codec.ids_digest(F.col("ids")).alias("ids_sha256"),
+                    F.sha2(decode("ids"), 256).alias("decoded_sha256")))
+
+
+def token_files(spark: SparkSession, location: str, tokenizer: str = "byte_bpe_50k.json") -> DataFrame:
+    """Every document's ids written to ORC files in doc_id order, then read back: place, length, checksum."""
+    folder = scratch_path(spark, "tokens")
+    token_store.write_token_store(read_table(spark, location, "documents"),
+                                  os.path.join(os.environ["TOKENIZER_DIR"], tokenizer), folder)
+    return token_store.read_token_store(spark, folder).select(
+        "doc_id", "start", "n_tokens", token_store.ids_crc32(F.col("ids")).alias("ids_crc32"))

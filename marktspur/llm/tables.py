@@ -1,11 +1,19 @@
-"""Reading the text tables, and writing intermediate ones to the cluster's shared folder."""
+"""Reading the text tables, writing intermediate ones to the cluster's shared folder, and
+giving Python workers tools that they keep between tasks."""
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable
+from typing import TypeVar
+
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from marktspur.session import scratch_path
 
+Tool = TypeVar("Tool")
+
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{location}/{name}.parquet")
@@ -20,3 +28,19 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = scratch_path(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def kept_by_workers(spark: SparkSession, tool: Tool) -> Callable[[], Tool]:
+    """A function for use in tasks that returns the worker's own copy of ``tool``.
+
+    The copy lives as long as the worker, so what it remembers serves later tasks too.
+    """
+    holder = spark.sparkContext.broadcast({"pickled": cloudpickle.dumps(tool)})
+
+    def get() -> Tool:
+        kept = holder.value
+        if "tool" not in kept:
+            kept["tool"] = pickle.loads(kept["pickled"])
+        return kept["tool"]
+
+    return get
