@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marktspur.llm import piece_codec, site_lines, token_store, url_templates, warc
+from marktspur.llm import piece_codec, quality, site_lines, token_store, toxicity, url_templates, warc
 from marktspur.llm.tables import read_table
 from marktspur.session import scratch_path
 
@@ -63,3 +63,23 @@ def token_files(spark: SparkSession, location: str, tokenizer: str = "byte_bpe_5
                                   os.path.join(os.environ["TOKENIZER_DIR"], tokenizer), folder)
     return token_store.read_token_store(spark, folder).select(
         "doc_id", "start", "n_tokens", token_store.ids_crc32(F.col("ids")).alias("ids_crc32"))
+
+
+def toxicity_scores(spark: SparkSession, location: str) -> DataFrame:
+    """Every document's toxicity; a third of the ids, by checksum, is kept out of training."""
+    docs = read_table(spark, location, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = toxicity.fit_toxicity(docs, read_table(spark, location, "labels").filter(~held_out))
+    return (docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"),
+                        toxicity.toxicity_score(model, docs).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.7).cast("int")))
+
+
+def quality_scores(spark: SparkSession, location: str) -> DataFrame:
+    """Every document's quality; a fifth of the ids, by checksum, is kept out of training."""
+    docs, labels = read_table(spark, location, "documents"), read_table(spark, location, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = quality.fit_quality(docs.filter(~held_out), labels.filter(~held_out).filter("quality = 1"), labels)
+    return (docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"),
+                        quality.quality_score(model, docs).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.3).cast("int")))
