@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marktspur.llm import piece_codec, quality, site_lines, token_store, toxicity, url_templates, warc
-from marktspur.llm.tables import read_table
+from marktspur.llm import (near_duplicates, piece_codec, quality, site_lines, token_store, toxicity, url_templates,
+                           warc)
+from marktspur.llm.tables import read_table, stored
 from marktspur.session import scratch_path
 
 URL_RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"),
@@ -83,3 +84,10 @@ def quality_scores(spark: SparkSession, location: str) -> DataFrame:
     return (docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"),
                         quality.quality_score(model, docs).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.3).cast("int")))
+
+
+def near_duplicate_documents(spark: SparkSession, location: str) -> DataFrame:
+    """Every document with its class of near duplicates: the smallest doc_id in it, and the class's size."""
+    rows = stored(near_duplicates.near_duplicate_classes(read_table(spark, location, "documents")), "classes")
+    named = rows.groupBy("class_id").agg(F.min("doc_id").alias("first_doc_id"), F.count("*").alias("class_size"))
+    return rows.join(named, "class_id").select("doc_id", F.col("first_doc_id").alias("class_id"), "class_size")
