@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marktspur.llm import (near_duplicates, piece_codec, quality, site_lines, token_store, toxicity, url_templates,
-                           warc)
+from marktspur.llm import (decontamination, near_duplicates, piece_codec, quality, site_lines, token_store, toxicity,
+                           url_templates, warc)
 from marktspur.llm.tables import read_table, stored
 from marktspur.session import scratch_path
 
@@ -91,3 +91,8 @@ def near_duplicate_documents(spark: SparkSession, location: str) -> DataFrame:
     rows = stored(near_duplicates.near_duplicate_classes(read_table(spark, location, "documents")), "classes")
     named = rows.groupBy("class_id").agg(F.min("doc_id").alias("first_doc_id"), F.count("*").alias("class_size"))
     return rows.join(named, "class_id").select("doc_id", F.col("first_doc_id").alias("class_id"), "class_size")
+
+
+def benchmark_leaks(spark: SparkSession, location: str) -> DataFrame:
+    """The documents that contain a benchmark passage, one row for each of its items found."""
+    return decontamination.contaminated(read_table(spark, location, "documents"), read_table(spark, location, "benchmark"))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from marktspur.llm.tables import kept_by_workers
+from marktspur.llm.tables import kept_by_workers, stored
 from marktspur.llm.words import int_lists, slices, split_words, spread
 
 ORC_OPTIONS = {"orc.stripe.size": str(32 << 20), "orc.row.index.stride": "2000", "orc.create.index": "true",
@@ -118,6 +118,7 @@ def read_token_store(spark: SparkSession, folder: str) -> DataFrame:
     files = rows.groupBy("file").agg(F.min("doc_id").alias("first_doc"), F.sum("n_tokens").alias("size"))
     earlier = Window.orderBy(F.col("first_doc").asc_nulls_first(), "size").rowsBetween(Window.unboundedPreceding, -1)
     files = files.select("file", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("file_start"))
+    files = stored(files, "token-files")
     return (rows.join(files, "file")
             .select("doc_id", "ids", "n_tokens", (F.col("file_start") + F.col("first_in_file")).alias("start")))
 
