@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marktspur.llm import (decontamination, near_duplicates, piece_codec, quality, site_lines, token_store, toxicity,
-                           url_templates, warc)
+from marktspur.llm import (decontamination, near_duplicates, neighbours, piece_codec, quality, site_lines, token_store,
+                           toxicity, url_templates, warc)
 from marktspur.llm.tables import read_table, stored
 from marktspur.session import scratch_path
 
@@ -96,3 +96,8 @@ def near_duplicate_documents(spark: SparkSession, location: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, location: str) -> DataFrame:
     """The documents that contain a benchmark passage, one row for each of its items found."""
     return decontamination.contaminated(read_table(spark, location, "documents"), read_table(spark, location, "benchmark"))
+
+
+def vector_search(spark: SparkSession, location: str) -> DataFrame:
+    """The five nearest other vectors of every vector whose id is divisible by 50."""
+    return neighbours.nearest_vectors(read_table(spark, location, "embeddings"), F.col("vec_id") % 50 == 0)
