@@ -21,6 +21,7 @@ from tokenizers import Tokenizer
 from marktspur.llm.tables import kept_by_workers, stored
 from marktspur.llm.words import int_lists, slices, split_words, spread
 
+SPACE = "Ġ"  # a space, in the alphabet of byte-level tokens
 ORC_OPTIONS = {"orc.stripe.size": str(32 << 20), "orc.row.index.stride": "2000", "orc.create.index": "true",
                "orc.bloom.filter.columns": "doc_id", "orc.bloom.filter.fpp": "0.01", "compression": "zstd"}
 
@@ -33,7 +34,7 @@ class WordEncoder:
     encoded whole. 
     """
 
-    def __init__(self, definition: str, remembered_words: int = 800_000):
+    def __init__(self, definition: str, remembered_words: int = 350_000):
         self.definition = definition
         self.remembered_words = remembered_words
         self._start()
@@ -42,6 +43,9 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark gives a task one core
         self.tokenizer = Tokenizer.from_str(self.definition)
         self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.opens_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.opens_word[[i for token, i in self.tokenizer.get_vocab().items() if token[0] == SPACE]] = True
 
     def __getstate__(self) -> dict:
         return {"definition": self.definition, "remembered_words": self.remembered_words}
@@ -54,12 +58,27 @@ class WordEncoder:
         return [np.array(e.ids, np.int32).tobytes()
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_together(self, words: list[str]) -> list[bytes]:
+        """Ids of each word with its leading space, encoded as one text and cut where those spaces are."""
+        ids = np.array(self.tokenizer.encode_batch_fast([" " + " ".join(words)], add_special_tokens=False)[0].ids, np.int32)
+        cuts = [*np.flatnonzero(self.opens_word[ids]).tolist(), len(ids)]
+        packed = ids.tobytes()
+        return [packed[4 * a:4 * b] for a, b in zip(cuts, cuts[1:])]
+
     def _encode_words(self, words: list[str]) -> list[bytes]:
-        new = [w for w in words if w not in self.words]
-        if len(self.words) + len(new) > self.remembered_words:
-            self.words.clear()
-            new = words
-        self.words.update(zip(new, self._encode_all([" " + w for w in new])))
+        if len(self.words) > self.remembered_words:  # keep the words of late, drop the others
+            self.older, self.words = self.words, {}
+        found = [self.words.get(w) or self.older.get(w) for w in words]
+        new = [w for w, ids in zip(words, found) if ids is None]
+        edged = {w for w in new if not w or w[0].isspace() or w[-1].isspace()}
+        plain = [w for w in new if w not in edged]
+        for start in range(0, len(plain), 500):
+            some = plain[start:start + 500]
+            self.words.update(zip(some, self._encode_together(some), strict=True))
+        self.words.update(zip(edged, self._encode_all([" " + w for w in edged])))
+        for word, ids in zip(words, found):
+            if ids is not None:
+                self.words[word] = ids
         return [self.words[w] for w in words]
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> pa.Array:
