@@ -33,8 +33,8 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each class of near duplicates: the first text by id.
 
-    Documents whose text holds no words are not copies of one another and all stay.  Repeated rows with
-    the id and text that stays are reduced to one.
+    Documents without text are copies of one another.  Repeated rows with the id and text that
+    stay are reduced to one.
     """
     classes = near_duplicates.near_duplicate_classes(docs)
     keep = stored(classes.groupBy("class_id").agg(F.min(F.struct("doc_id", "text_key")).alias("first"))

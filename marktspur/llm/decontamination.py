@@ -13,11 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marktspur.llm.tables import stored
+from marktspur.llm.tables import broadcast_if_small, stored
 
 # Changes at every third, fourth or fifth word each leave one of the masks unharmed.
 MASKS = ("11011011", "1110111", "110101101")
-MOST_BROADCAST_SEEDS = 2_000_000
 
 
 def word_keys(text: Column) -> Column:
@@ -51,14 +50,12 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, text: str = "text"
     """
     items = stored(benchmark.filter("item_id IS NOT NULL").select("item_id", word_keys(F.col("text")).alias("words")), "items")
     seeds = stored(_placed(items, "item_id", "item_at").distinct(), "seeds")
-    wanted = seeds.select("seed").distinct()
-    if seeds.count() <= MOST_BROADCAST_SEEDS:
-        wanted = F.broadcast(wanted)
+    wanted = broadcast_if_small(stored(seeds.select("seed").distinct(), "seed-hashes"))
     keyed = docs.select(F.xxhash64(text).alias("text_key"), F.col(text).alias("text")).filter("text IS NOT NULL")
     hashed = keyed.select("text_key", word_keys(F.col("text")).alias("words"))
     met = (hashed.select("text_key", F.explode(F.concat(*(seed_hashes(F.col("words"), mask) for mask in MASKS))).alias("seed"))
            .join(wanted, "seed", "left_semi").select("text_key").distinct())
-    near = stored(keyed.join(stored(met, "met"), "text_key", "left_semi").dropDuplicates(["text_key"])
+    near = stored(keyed.join(broadcast_if_small(stored(met, "met")), "text_key", "left_semi").dropDuplicates(["text_key"])
                   .select("text_key", word_keys(F.col("text")).alias("words")), "near-benchmark")
     aligned = (_placed(near, "text_key", "text_at").join(seeds, "seed")
                .select("text_key", "item_id", (F.col("text_at") - F.col("item_at")).alias("shift")).distinct())

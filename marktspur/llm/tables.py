@@ -9,6 +9,7 @@ from typing import TypeVar
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marktspur.session import scratch_path
 
@@ -44,3 +45,8 @@ def kept_by_workers(spark: SparkSession, tool: Tool) -> Callable[[], Tool]:
         return kept["tool"]
 
     return get
+
+
+def broadcast_if_small(keys: DataFrame, most_rows: int = 2_000_000) -> DataFrame:
+    """``keys`` (one number a row, stored), marked for broadcast only if it has few enough rows."""
+    return F.broadcast(keys) if keys.count() <= most_rows else keys

@@ -95,7 +95,7 @@ def _gram_shares(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def train(texts: list[str], labels: list[int], dimensions: int = 8, steps: int = 150, rate: float = 0.1,
-          least_z: float = 8.0, seed: int = 7) -> ToxicityModel:
+          least_z: float = 5.0, seed: int = 7) -> ToxicityModel:
     """Fit n-gram vectors and the softmax over their averages together, by Adam over all texts.
 
     Only n-grams take part whose share of texts differs between the classes by ``least_z``
