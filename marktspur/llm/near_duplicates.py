@@ -7,11 +7,10 @@ their weighted sets.  Arrivals later than all registers' first ones can't matter
 all shingles stop after their first.
 
 Texts that agree in all registers of a band meet in a bucket.  Links are confirmed on the
-whole shingle sets, in two passes, so that a bucket of any size is neither gathered in one
-task nor expanded into all its pairs:
-
-1. each text is compared with a few others of each bucket, which joins up most of a group;
-2. where a bucket still holds several components, its members are compared across them.
+whole shingle sets, in passes, so that a bucket of any size is neither gathered in one task
+nor expanded into all its pairs: each text is first compared with a few others of its
+buckets, which joins up most of a group; where a bucket still holds several components, its
+members are then compared across them.
 """
 
 from __future__ import annotations
@@ -26,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marktspur.llm.components import connected_components
-from marktspur.llm.tables import stored
+from marktspur.llm.tables import broadcast_if_small, stored
 from marktspur.llm.words import slices, split_words
 
 SHINGLE_WORDS = 5
@@ -115,7 +114,7 @@ def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in slices(batch["text"]):
             owner, element, _ = shingles(some)
             offsets = np.searchsorted(owner, np.arange(len(some) + 1))
-            lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(element.view(np.int64)))
+            lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array((element >> np.uint64(32)).astype(np.uint32).view(np.int32)))
             yield pa.RecordBatch.from_arrays([batch["text_key"].slice(start, len(some)), lists], ["text_key", "shingles"])
             start += len(some)
 
@@ -131,8 +130,11 @@ def _agreement(a: Column, b: Column) -> Column:
     return agree(a, b)
 
 
-def _across(least: float):
-    """Pairs of a block that lie in different components and agree in enough registers."""
+def _across(least: float, most: int | None):
+    """Pairs of a block that lie in different components and agree in enough registers.
+
+    ``most`` limits the partners, most similar first, that each member names.
+    """
 
     def pairs(members: list[tuple]) -> Iterator[tuple[int, int]]:
         keys = np.array([m[0] for m in members])
@@ -140,15 +142,17 @@ def _across(least: float):
         part = np.array([m[2] for m in members])
         register = np.frombuffer(b"".join(m[3] for m in members), np.uint32).reshape(-1, REGISTERS)
         between = part.min() != part.max()
-        for i in range(len(keys) - 1):
-            rest = slice(i + 1, None)
-            differ = component[rest] != component[i]
+        for i in range(len(keys)):
+            differ = component != component[i]
             if between:  # pairs inside a part are met in that part's own block
-                differ &= part[rest] != part[i]
-            at = i + 1 + np.flatnonzero(differ)
+                differ &= part != part[i]
+            at = np.flatnonzero(differ)
             if len(at):
-                for j in at[(register[at] == register[i]).mean(axis=1) >= least]:
-                    yield min(keys[i], keys[j]), max(keys[i], keys[j])
+                agreement = (register[at] == register[i]).mean(axis=1)
+                best = np.argsort(-agreement, kind="stable")[:most]
+                for j in at[best[agreement[best] >= least]]:
+                    if most or i < j:
+                        yield min(keys[i], keys[j]), max(keys[i], keys[j])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, members, found = None, [], []
@@ -189,12 +193,13 @@ def near_duplicate_texts(texts: DataFrame, similarity: float = 0.8) -> DataFrame
     member = member.withColumn("part", F.pmod(F.xxhash64("text_key"), parts).cast("int"))
     marks = signed.select("text_key", "signature")
 
+    # Shingle sets of the texts that met another one, read once.
+    wanted = broadcast_if_small(stored(member.select("text_key").distinct(), "met"))
+    sets = stored(texts.join(wanted, "text_key", "left_semi").mapInArrow(_shingled, "text_key long, shingles array<int>")
+                  .dropDuplicates(["text_key"]), "shingles")
+
     def compared(pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) whose whole shingle sets are similar enough."""
-        pairs = stored(pairs, "pairs")
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("text_key")).distinct()
-        sets = stored(texts.join(wanted, "text_key", "left_semi").mapInArrow(_shingled, "text_key long, shingles array<long>")
-                      .dropDuplicates(["text_key"]), "shingles")
         both = (pairs.join(sets.withColumnsRenamed({"text_key": "a", "shingles": "of_a"}), "a")
                 .join(sets.withColumnsRenamed({"text_key": "b", "shingles": "of_b"}), "b"))
         shared = F.size(F.array_intersect("of_a", "of_b"))
@@ -209,23 +214,27 @@ def near_duplicate_texts(texts: DataFrame, similarity: float = 0.8) -> DataFrame
     near = (near.join(marks.withColumnsRenamed({"text_key": "a", "signature": "of_a"}), "a")
             .join(marks.withColumnsRenamed({"text_key": "b", "signature": "of_b"}), "b")
             .withColumn("agreement", _agreement(F.col("of_a"), F.col("of_b"))).filter(F.col("agreement") >= least))
-    # Each text's three most similar partners; pass 2 looks after all other links.
+    # Each text's three most similar partners; later passes look after all other links.
     best = near.groupBy("a").agg(F.expr("slice(sort_array(collect_list(struct(agreement, b)), false), 1, 3)").alias("best"))
     links = compared(best.select("a", F.explode("best.b").alias("b")))
-    found = connected_components(links)
-
-    # Pass 2: buckets that still hold several components, in blocks of bounded size.
-    member = stored(member.join(found.withColumnRenamed("node", "text_key"), "text_key", "left")
-                    .withColumn("component", F.coalesce("component", "text_key")), "members")
-    divided = (member.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-               .filter("low < high").select("bucket"))
-    other = F.explode(F.sequence(F.lit(0), parts - 1))
-    blocks = (member.join(divided, "bucket").join(marks, "text_key").withColumn("other", other)
-              .select("bucket", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
-                      "text_key", "component", "part", "signature")
-              .repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high"))
-    rest = compared(blocks.mapInArrow(_across(least), "a long, b long").distinct())
-    return connected_components(links.union(rest)).withColumnRenamed("node", "text_key")
+
+    # Buckets that still hold several components, in blocks of bounded size.  A text first
+    # tries its most similar partners elsewhere, which joins up what belongs together; the
+    # last pass tries all that are left.
+    for most in (3, 30, None):
+        found = connected_components(links)
+        placed = (member.join(found.withColumnRenamed("node", "text_key"), "text_key", "left")
+                  .withColumn("component", F.coalesce("component", "text_key")))
+        placed = stored(placed, "members")
+        divided = (placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+                   .filter("low < high").select("bucket"))
+        blocks = (placed.join(stored(divided, "divided"), "bucket").join(marks, "text_key")
+                  .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+                  .select("bucket", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
+                          "text_key", "component", "part", "signature")
+                  .repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high"))
+        links = stored(links.union(compared(blocks.mapInArrow(_across(least, most), "a long, b long").distinct())), "links")
+    return connected_components(links).withColumnRenamed("node", "text_key")
 
 
 def near_duplicate_classes(docs: DataFrame, text: str = "text", similarity: float = 0.8) -> DataFrame:
