@@ -39,12 +39,15 @@ def approx_price_quantiles(listings: DataFrame, accuracy: int = QUANTILE_ACCURAC
 def approx_title_heavy_hitters(listings: DataFrame, categories: DataFrame, k: int = HEAVY_HITTER_K,
                                tracked: int = ITEMS_TRACKED) -> DataFrame:
     """The k most repeated normalised titles per category name, from a frequent-items
-    sketch per group; estimates never fall below the true count."""
+    sketch per group; estimates never fall below the true count.  All tracked titles are
+    ranked by estimate, then title, so that ties at the cut are settled by title."""
     cats = categories.select(F.col("id").alias("category_id"), "category_name")
     titled = listings.join(cats, "category_id").select("category_name", clean_title(F.col("title")).alias("t"))
     top = titled.groupBy("category_name").agg(
-        F.expr(f"approx_top_k(t, {k}, {tracked})").alias("top"))
-    return (top.select("category_name", F.explode("top").alias("h"))
+        F.expr(f"approx_top_k(t, {tracked}, {tracked})").alias("top"))
+    ranked = F.slice(F.sort_array(F.transform("top", lambda h: F.struct((-h["count"]).alias("less"), h["item"].alias("item"),
+                                                                        h["count"].alias("count")))), 1, k)
+    return (top.select("category_name", F.explode(ranked).alias("h"))
             .select("category_name", F.col("h.item").alias("clean_title"),
                     F.col("h.count").cast("bigint").alias("est_count")))
 

@@ -19,9 +19,9 @@ from marktspur.functions.text import whole_word_pattern
 DEAL_THRESHOLD = "0.70"
 CHANNELS = ["discord", "telegram", "slack"]
 NON_WORD_RUN = r"[^\p{L}\p{N}_]+"
-# Upper bound on token-less keywords tested by broadcast; beyond it the job refuses
-# instead of shipping an unbounded table to every executor.
-MAX_TOKENLESS_KEYWORDS = 10_000
+# A run of other characters between two word characters: where a keyword without any
+# word character (such as "&") can stand as a whole word.
+INNER_RUN = r"(?<=[\p{L}\p{N}_])([^\p{L}\p{N}_]+)(?=[\p{L}\p{N}_])"
 
 
 def keyword_baselines(keywords: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -58,23 +58,15 @@ def title_keyword_matches(titles: DataFrame, keywords: DataFrame) -> DataFrame:
 
     ``titles``: listing_id, title.  ``keywords``: keyword_id, keyword_lc.
     """
-    kw = keywords.select("keyword_id", "keyword_lc", _key_token(F.col("keyword_lc")).alias("token"))
-    lowered = titles.select("listing_id", F.lower("title").alias("title_lc"))
-    tokens = lowered.select("listing_id", "title_lc", F.explode(F.array_distinct(
-        F.filter(F.split("title_lc", NON_WORD_RUN), lambda t: t != ""))).alias("token"))
-    pattern = whole_word_pattern(F.col("keyword_lc"))
-    by_token = (tokens.join(kw.where(F.col("token").isNotNull()), "token")
-                .where(F.regexp_like(F.col("title_lc"), pattern))
-                .select("listing_id", "keyword_id"))
-    tokenless = kw.where(F.col("token").isNull()).select("keyword_id", "keyword_lc")
-    n_tokenless = tokenless.count()
-    if n_tokenless == 0:
-        return by_token
-    if n_tokenless > MAX_TOKENLESS_KEYWORDS:
-        raise ValueError(f"{n_tokenless} keywords without word characters exceed the broadcast bound")
-    loose = (lowered.join(F.broadcast(tokenless), F.regexp_like(F.col("title_lc"), pattern))
-             .select("listing_id", "keyword_id"))
-    return by_token.unionByName(loose)
+    kw = keywords.select("keyword_id", "keyword_lc",
+                         F.coalesce(_key_token(F.col("keyword_lc")), "keyword_lc").alias("token"))
+    words = F.filter(F.split("title_lc", NON_WORD_RUN), lambda t: t != "")
+    tokens = (titles.select("listing_id", F.lower("title").alias("title_lc"))
+              .select("listing_id", "title_lc", F.explode(F.array_union(
+                  words, F.regexp_extract_all("title_lc", F.lit(INNER_RUN)))).alias("token")))
+    return (tokens.join(kw, "token")
+            .where(F.regexp_like(F.col("title_lc"), whole_word_pattern(F.col("keyword_lc"))))
+            .select("listing_id", "keyword_id"))
 
 
 def keyword_title_matches(listings: DataFrame, keywords: DataFrame) -> DataFrame:

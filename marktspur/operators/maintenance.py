@@ -146,19 +146,18 @@ def _row_key(table: str) -> F.Column:
 
 
 def validate_tables(tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per violation: duplicate_key, not_null or orphan."""
-    distinct = {name: (df.dropDuplicates() if name in ("page_items", "target_outcomes") else df)
-                for name, df in tables.items()}
+    """One row per violation: duplicate_key, not_null or orphan.  A row that was stored
+    twice is reported once."""
     parts = []
     for name, keys in KEYS.items():
-        if name not in distinct:
+        if name not in tables:
             continue
         for key in keys:
-            parts.append(distinct[name].where(F.col(key).isNotNull()).groupBy(key).count()
+            parts.append(tables[name].where(F.col(key).isNotNull()).groupBy(key).count()
                          .where(F.col("count") > 1)
                          .select(F.lit(name).alias("table_name"), F.lit("duplicate_key").alias("rule"),
                                  F.lit(key).alias("column_name"), F.col(key).cast("string").alias("row_key")))
-    for name, df in distinct.items():
+    for name, df in tables.items():
         required = [f.name for f in TABLES[name].fields if not f.nullable]
         if not required:
             continue
@@ -168,10 +167,10 @@ def validate_tables(tables: dict[str, DataFrame]) -> DataFrame:
                      .select(F.lit(name).alias("table_name"), F.lit("not_null").alias("rule"),
                              "column_name", "row_key"))
     for child, column, parent, parent_column in REFERENCES:
-        if child not in distinct or parent not in distinct:
+        if child not in tables or parent not in tables:
             continue
-        keys = distinct[parent].select(F.col(parent_column).alias("_parent")).distinct()
-        parts.append(distinct[child].where(F.col(column).isNotNull())
+        keys = tables[parent].select(F.col(parent_column).alias("_parent")).distinct()
+        parts.append(tables[child].where(F.col(column).isNotNull())
                      .join(keys, F.col(column) == F.col("_parent"), "left_anti")
                      .select(F.lit(child).alias("table_name"), F.lit("orphan").alias("rule"),
                              F.lit(column).alias("column_name"), _row_key(child).alias("row_key")))
@@ -179,10 +178,19 @@ def validate_tables(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def without_violations(tables: dict[str, DataFrame], violations: DataFrame) -> dict[str, DataFrame]:
-    """The tables with every row named in ``violations`` left out."""
+    """The tables without the rows that ``violations`` reports.
+
+    A repeated key takes out the rows that share it, found by the column that the report
+    names; a missing required value takes out its row even if that has no key.
+    """
     out = {}
     for name, df in tables.items():
-        bad = violations.where(F.col("table_name") == name).select(F.col("row_key").alias("_bad")).distinct()
-        out[name] = (df.withColumn("_key", _row_key(name))
-                     .join(bad, F.col("_key") == F.col("_bad"), "left_anti").drop("_key"))
+        clean = df.dropna(subset=[f.name for f in TABLES[name].fields if not f.nullable])
+        found = violations.where(F.col("table_name") == name)
+        for key in KEYS.get(name, []):
+            repeated = found.where((F.col("rule") == "duplicate_key") & (F.col("column_name") == key))
+            clean = clean.join(repeated.select(F.col("row_key").alias("_bad")),
+                               F.col(key).cast("string") == F.col("_bad"), "left_anti")
+        orphans = found.where(F.col("rule") == "orphan").select(F.col("row_key").alias("_bad"))
+        out[name] = clean.join(orphans, _row_key(name) == F.col("_bad"), "left_anti")
     return out

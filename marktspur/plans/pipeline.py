@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marktspur.operators import deals as D
@@ -20,7 +20,7 @@ from marktspur.operators import replay as RP
 from marktspur.operators.runs import summarize_runs
 from marktspur.operators.sightings import sightings_from_items
 from marktspur.operators.snapshots import category_snapshot_from_sightings
-from marktspur.sources.tables import append_run_partition, write_version
+from marktspur.sources.tables import write_runs, write_version
 
 
 @dataclass
@@ -68,10 +68,11 @@ def fold_category_runs(state0: DataFrame, items: DataFrame, outcomes: DataFrame,
 
 def write_outputs(outputs: RunOutputs, store: str, version: str) -> str:
     """Write every output; the state version is written last and its path returned."""
-    append_run_partition(outputs.snapshots, os.path.join(store, "category_snapshots"))
-    append_run_partition(outputs.verdicts, os.path.join(store, "verdicts"))
-    append_run_partition(outputs.alerts, os.path.join(store, "alert_outbox"))
-    append_run_partition(outputs.ledger, os.path.join(store, "ledger"))
+    runs = outputs.ledger.select("run_id")
+    write_runs(outputs.snapshots, os.path.join(store, "category_snapshots"), runs)
+    write_runs(outputs.verdicts, os.path.join(store, "verdicts"), runs)
+    write_runs(outputs.alerts, os.path.join(store, "alert_outbox"), runs)
+    write_runs(outputs.ledger, os.path.join(store, "ledger"))
     return write_version(outputs.state, os.path.join(store, "listings"), version)
 
 
@@ -88,9 +89,9 @@ def category_runs_from_pages(raw_pages: DataFrame, categories: DataFrame, keywor
 
 
 def keyword_runs_from_pages(raw_pages: DataFrame, keywords: DataFrame, ledger: DataFrame,
-                            categories: DataFrame) -> tuple[DataFrame, DataFrame]:
+                            categories: DataFrame, materialize=_identity) -> tuple[DataFrame, DataFrame]:
     """Whole keyword job from captured HTML: (search snapshot rows, ledger rows)."""
-    pages = P.captured_pages(raw_pages.where(F.col("target_type") == "keyword"))
+    pages = materialize(P.captured_pages(raw_pages.where(F.col("target_type") == "keyword")))
     return keyword_runs_from_captured(pages, P.outcomes_from_pages(pages, categories, keywords), ledger)
 
 
@@ -106,9 +107,3 @@ def keyword_runs_from_captured(pages: DataFrame, outcomes: DataFrame,
              .select("run_id", "keyword_id", "scraped_at", "result_count", "avg_price_sample"))
     runs = outcomes.select(F.col("run_id").alias("id")).distinct()
     return snaps, summarize_runs(ledger.join(runs, "id", "left_semi"), outcomes)
-
-
-def publish(spark: SparkSession, store: str, state_path: str) -> None:
-    """Point the store's ``current`` marker at a written state version (written last)."""
-    spark.createDataFrame([(state_path,)], "path string").coalesce(1).write.mode("overwrite").text(
-        os.path.join(store, "current"))

@@ -7,11 +7,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marktspur.operators.snapshots import SNAPSHOT_COLUMNS, category_snapshot as snapshot_rows
+from marktspur.operators.snapshots import category_snapshot as snapshot_rows
 from marktspur.plans import pipeline as PL
 from marktspur.plans.replay_jobs import checkpointed
 from marktspur.session import scratch_path
-from marktspur.sources.tables import Tables, append_run_partition
+from marktspur.sources.tables import Tables, read_runs, write_and_read, write_runs
 
 
 def category_snapshot(spark: SparkSession, location: str, store: str | None = None) -> DataFrame:
@@ -19,8 +19,8 @@ def category_snapshot(spark: SparkSession, location: str, store: str | None = No
     partition per run (a rerun replaces its own rows), read back from there."""
     t = Tables(spark, location)
     path = store or scratch_path(spark, "category-snapshots")
-    append_run_partition(snapshot_rows(t.page_items, t.target_outcomes, t.scrape_runs), path)
-    return spark.read.parquet(path).select(*SNAPSHOT_COLUMNS)
+    rows = snapshot_rows(t.page_items, t.target_outcomes, t.scrape_runs)
+    return write_and_read(spark, rows, path, by_run=True, runs=t.target_outcomes.select("run_id"))
 
 
 def category_run_from_pages(spark: SparkSession, location: str, store: str | None = None) -> DataFrame:
@@ -31,9 +31,8 @@ def category_run_from_pages(spark: SparkSession, location: str, store: str | Non
     store = store or scratch_path(spark, "category-runs")
     outputs = PL.category_runs_from_pages(t.raw_pages, t.categories, t.search_keywords, t.listings,
                                           t.search_snapshots, t.scrape_runs, checkpointed(spark))
-    state_path = PL.write_outputs(outputs, store, uuid.uuid4().hex[:12])
-    PL.publish(spark, store, state_path)
-    return spark.read.parquet(os.path.join(store, "ledger")).select(
+    PL.write_outputs(outputs, store, uuid.uuid4().hex[:12])
+    return read_runs(spark, os.path.join(store, "ledger"), outputs.ledger.schema).select(
         "run_id", "run_type", "started_at", "finished_at", "status", "items_processed", "error_message")
 
 
@@ -42,15 +41,8 @@ def keyword_run_from_pages(spark: SparkSession, location: str, store: str | None
     successful keyword page and the ledger rows; returns the snapshot rows."""
     t = Tables(spark, location)
     store = store or scratch_path(spark, "keyword-runs")
-    snaps, ledger = PL.keyword_runs_from_pages(t.raw_pages, t.search_keywords, t.scrape_runs, t.categories)
-    append_run_partition(snaps, os.path.join(store, "search_snapshots"))
-    append_run_partition(ledger, os.path.join(store, "ledger"))
-    return spark.read.parquet(os.path.join(store, "search_snapshots")).select(
+    snaps, ledger = PL.keyword_runs_from_pages(t.raw_pages, t.search_keywords, t.scrape_runs, t.categories,
+                                               checkpointed(spark))
+    write_runs(ledger, os.path.join(store, "ledger"))
+    return write_and_read(spark, snaps, os.path.join(store, "search_snapshots"), by_run=True, runs=ledger.select("run_id")).select(
         "run_id", "keyword_id", "scraped_at", "result_count", "avg_price_sample")
-
-
-def category_run_outputs(spark: SparkSession, location: str) -> PL.RunOutputs:
-    t = Tables(spark, location)
-    return PL.category_runs_from_pages(t.raw_pages, t.categories, t.search_keywords, t.listings,
-                                       t.search_snapshots, t.scrape_runs, checkpointed(spark))
-

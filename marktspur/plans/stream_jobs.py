@@ -8,40 +8,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marktspur.plans.replay_jobs import checkpointed
 from marktspur.session import scratch_path
-from marktspur.sources.tables import Tables
+from marktspur.sources.tables import Tables, table_path
 from marktspur.streaming import tracker as TR
 
 
 def category_snapshot_stream(spark: SparkSession, location: str, store: str | None = None) -> DataFrame:
     """Stream page items and outcome rows; emit each complete run's snapshot rows."""
-    t = Tables(spark, location)
-    store = store or scratch_path(spark, "snapshot-stream")
-    query = TR.category_snapshot_stream(spark, (location, "page_items.parquet"),
-                                        (location, "target_outcomes.parquet"), t.scrape_runs, store,
-                                        os.path.join(store, "_checkpoint"))
-    query.awaitTermination()
-    return TR.read_snapshots(spark, store)
+    t, store = Tables(spark, location), store or scratch_path(spark, "snapshot-stream")
+    paths = {"item": table_path(location, "page_items"), "outcome": table_path(location, "target_outcomes")}
+    checkpointed(spark)
+    return TR.category_snapshots(spark, paths, t.scrape_runs, store, os.path.join(store, "_checkpoint"))
 
 
 def deal_alerts_stream(spark: SparkSession, location: str, store: str | None = None) -> DataFrame:
-    """Stream sightings; as each run completes, write its deal alerts to the outbox."""
-    t = Tables(spark, location)
-    store = store or scratch_path(spark, "alert-stream")
-    query = TR.deal_alerts_stream(spark, (location, "page_items.parquet"), (location, "target_outcomes.parquet"),
-                                  t.scrape_runs, t.listings, t.search_keywords, t.search_snapshots, store,
-                                  os.path.join(store, "_checkpoint"), checkpointed(spark))
-    query.awaitTermination()
-    return spark.read.parquet(os.path.join(store, "alert_outbox"))
+    """Stream sightings; as runs complete, write their deal alerts to the outbox."""
+    t, store = Tables(spark, location), store or scratch_path(spark, "alert-stream")
+    paths = {"item": table_path(location, "page_items"), "outcome": table_path(location, "target_outcomes")}
+    return TR.deal_alerts(spark, paths, t.scrape_runs, t.listings, t.search_keywords, t.search_snapshots, store,
+                          os.path.join(store, "_checkpoint"), checkpointed(spark))
 
 
 def track_runs_stream(spark: SparkSession, location: str, store: str | None = None) -> DataFrame:
     """Stream every captured run (page items, outcome log, raw pages) and fold the
     complete ones, in run order, into the store; returns the published listing state."""
-    t = Tables(spark, location)
-    store = store or scratch_path(spark, "tracker-stream")
-    paths = {"item": (location, "page_items.parquet"), "outcome": (location, "target_outcomes.parquet"),
-             "page": (location, "raw_pages.parquet")}
-    query = TR.track_runs(spark, paths, t.scrape_runs, t.listings, t.categories, t.search_keywords,
-                          t.search_snapshots, store, os.path.join(store, "_checkpoint"), checkpointed(spark))
-    query.awaitTermination()
-    return TR.published_state(spark, store)
+    t, store = Tables(spark, location), store or scratch_path(spark, "tracker-stream")
+    paths = {"item": table_path(location, "page_items"), "outcome": table_path(location, "target_outcomes"),
+             "page": table_path(location, "raw_pages")}
+    return TR.track_runs(spark, paths, t.scrape_runs, t.listings, t.categories, t.search_keywords,
+                         t.search_snapshots, store, os.path.join(store, "_checkpoint"), checkpointed(spark))

@@ -10,7 +10,10 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from marktspur.schemas import TABLES
 
@@ -51,28 +54,44 @@ def write_version(df: DataFrame, folder: str, version: str) -> str:
     return path
 
 
-def append_run_partition(df: DataFrame, path: str) -> None:
-    """Append rows partitioned by ``run_id``; a rewritten run replaces only its partition."""
-    (df.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_id").parquet(path))
+def write_runs(df: DataFrame, path: str, runs: DataFrame | None = None) -> None:
+    """Write ``df`` one ``run_id`` partition at a time; a rewritten run replaces only its own rows.
+
+    ``runs`` (run_id) names the runs that ``df`` speaks for.  One that has no rows any more
+    is written as an empty partition, so its earlier rows don't stay.
+    """
+    rows = df.withColumn("_present", F.lit(True))
+    if runs is not None:
+        absent = runs.select(F.col("run_id").cast("long").alias("run_id")).distinct().join(df.select("run_id"), "run_id", "left_anti")
+        rows = rows.unionByName(absent.withColumn("_present", F.lit(False)), allowMissingColumns=True)
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(path))
 
 
-def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None if nothing has been written there yet."""
-    from pyspark.errors import AnalysisException
+def read_runs(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The table that ``write_runs`` keeps at ``path``, under its declared schema; empty if nothing was written yet."""
+    columns = StructType([StructField(f.name, f.dataType, True) for f in schema])
+    found = read_if_exists(spark, path, StructType([*columns, StructField("_present", BooleanType())]))
+    if found is None:
+        return spark.createDataFrame([], columns)
+    return found.where("_present").select(*columns.fieldNames())
 
+
+def read_if_exists(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if there is none; a damaged one raises an error."""
     try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
-def write_and_read(spark: SparkSession, df: DataFrame, path: str, by_run: bool = False) -> DataFrame:
+def write_and_read(spark: SparkSession, df: DataFrame, path: str, by_run: bool = False,
+                   runs: DataFrame | None = None) -> DataFrame:
     """Write ``df`` to ``path`` (one ``run_id`` partition at a time when ``by_run``, else
-    as a whole new table) and return the table as written, in the original column order."""
+    as a whole new table) and return the table as written, with the columns of ``df``."""
     if by_run:
-        append_run_partition(df, path)
-    else:
-        df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select(*df.columns)
+        write_runs(df, path, runs)
+        return read_runs(spark, path, df.schema)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -1,52 +1,57 @@
-"""Structured Streaming forms of the tracker.
-
-Captured data arrives as files: page items, outcome-log rows and raw pages.  The three
-file streams are unioned into one envelope stream (one query, one checkpoint).  Each
-micro-batch lands its rows in a staging area partitioned by run, then emits every run
-the ledger marks complete (finish time or fatal error set) that this batch touched or
-that has not been emitted yet.  Emission overwrites the run's partition of the output
-tables, so a replayed batch after a restart, a late row or a page stored twice never
-yields a run twice.
-
-A run's absence verdicts are only known once the run is complete and K spans a whole
-category, so per-listing streaming state does not fit; the stateful part is the
-published listing state, advanced run by run in ``track_runs``.
+"""Streaming forms of the tracker: streams land captured files, complete runs are folded after.
+
+Captured data arrives as files: page items, outcome-log rows and raw pages.  One stream (one
+checkpoint) lands new rows in a staging area partitioned by run.  Only when all files there
+are have landed does a job process the runs that the ledger marks complete (finish time or
+fatal error set), so it does not matter over how many files or batches a run is spread.
+
+What has been processed is told by a marker in the store, written last.  A crash between any
+two writes leaves the old marker, and the next start does the same runs again.  If rows of an
+older run arrive, listing state is folded again from the version before that run.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from marktspur.operators import deals as D
 from marktspur.operators import pages as P
 from marktspur.operators.replay import first_seen
 from marktspur.operators.sightings import sightings_from_items
-from marktspur.operators.snapshots import SNAPSHOT_COLUMNS, category_snapshot
+from marktspur.operators.snapshots import category_snapshot
 from marktspur.plans import pipeline as PL
 from marktspur.schemas import PAGE_ITEMS, RAW_PAGES, TARGET_OUTCOMES
-from marktspur.sources.tables import append_run_partition, read_if_exists
+from marktspur.sources.tables import read_if_exists, read_runs, write_runs
 
 KINDS = {"item": PAGE_ITEMS, "outcome": TARGET_OUTCOMES, "page": RAW_PAGES}
+SEEN = "run_id bigint, batch bigint"
+
+
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory()
 
 
-def envelope_stream(spark: SparkSession, paths: dict[str, tuple[str, str]]) -> DataFrame:
-    """One stream of (kind, run_id, item, outcome, page) from file sources given as
-    (folder, file-name glob) per kind."""
+def envelope_stream(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """One stream of (kind, run_id, item, outcome, page) from a Parquet table per kind, which
+    may be a folder of files or a single file."""
     parts = []
-    for kind, (folder, pattern) in paths.items():
+    for kind, path in paths.items():
         schema = KINDS[kind]
-        src = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 16)
-               .option("pathGlobFilter", pattern).parquet(folder))
+        reader = spark.readStream.schema(schema)
+        if not _is_folder(spark, path):
+            path, name = os.path.split(path)
+            reader = reader.option("pathGlobFilter", name)
         cols = {k: (F.struct(*[F.col(c) for c in schema.fieldNames()]) if k == kind
                     else F.lit(None).cast(KINDS[k])) for k in KINDS}
-        parts.append(src.select(F.lit(kind).alias("kind"), F.col("run_id"),
-                                cols["item"].alias("item"), cols["outcome"].alias("outcome"),
-                                cols["page"].alias("page")))
+        parts.append(reader.parquet(path).select(F.lit(kind).alias("kind"), F.col("run_id"),
+                                                 *[cols[k].alias(k) for k in KINDS]))
     stream = parts[0]
     for other in parts[1:]:
         stream = stream.unionByName(other)
@@ -54,7 +59,7 @@ def envelope_stream(spark: SparkSession, paths: dict[str, tuple[str, str]]) -> D
 
 
 class Staging:
-    """The landing area of a streaming job: one table per kind, partitioned by run."""
+    """The landing area of a streaming job: one table per kind, partitioned by run and batch."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -63,178 +68,152 @@ class Staging:
     def path(self, kind: str) -> str:
         return os.path.join(self.root, "staging", kind)
 
-    def land(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Append the batch's rows; return the (kind, run_id) pairs it touched."""
+    def land(self, batch: DataFrame, batch_id: int) -> None:
+        """Write the batch's rows; a batch that is replayed after a crash replaces its own."""
+        batch = batch.persist()
         for kind in KINDS:
             rows = batch.where(F.col("kind") == kind).select(f"{kind}.*")
-            (rows.withColumn("_batch", F.lit(batch_id)).write.mode("append")
-             .partitionBy("run_id").parquet(self.path(kind)))
-        return batch.select("kind", "run_id").distinct()
+            (rows.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("run_id", "_batch").parquet(self.path(kind)))
+        batch.unpersist()
 
-    def read(self, kind: str) -> DataFrame:
-        schema = KINDS[kind]
-        table = read_if_exists(self.spark, self.path(kind))
-        if table is None:
-            return self.spark.createDataFrame([], schema)
-        return table.select(*schema.fieldNames())
+    def land_all(self, paths: dict[str, str], checkpoint: str) -> None:
+        """Land every file that is there and has not landed yet."""
+        (envelope_stream(self.spark, paths).writeStream.foreachBatch(self.land)
+         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination())
+
+    def _read(self, kind: str) -> DataFrame:
+        schema = StructType([*(StructField(f.name, f.dataType, True) for f in KINDS[kind]), StructField("_batch", LongType())])
+        found = read_if_exists(self.spark, self.path(kind), schema)
+        return self.spark.createDataFrame([], schema) if found is None else found
 
+    def read(self, kind: str) -> DataFrame:
+        return self._read(kind).select(*KINDS[kind].fieldNames())
 
-def complete_runs(ledger: DataFrame) -> DataFrame:
-    return (ledger.where(F.col("finished_at").isNotNull() | F.col("fatal_error").isNotNull())
-            .select(F.col("id").alias("run_id")))
+    def complete(self, ledger: DataFrame) -> DataFrame:
+        """(run_id, batch) of the landed runs that are complete, with the last batch that brought rows."""
+        landed = None
+        for kind in KINDS:
+            runs = self._read(kind).groupBy("run_id").agg(F.max("_batch").alias("batch"))
+            landed = runs if landed is None else landed.union(runs)
+        done = ledger.where(F.col("finished_at").isNotNull() | F.col("fatal_error").isNotNull()).select(F.col("id").alias("run_id"))
+        return landed.groupBy("run_id").agg(F.max("batch").alias("batch")).join(done, "run_id", "left_semi")
 
 
-def _emitted(spark: SparkSession, path: str) -> DataFrame:
-    table = read_if_exists(spark, path)
-    if table is None:
-        return spark.createDataFrame([], "run_id bigint")
-    return table.select("run_id").distinct()
+class Progress:
+    """The store's marker: which runs are done, and the state versions that still hold."""
 
+    def __init__(self, spark: SparkSession, store: str):
+        self.spark = spark
+        self.store = store
+        self.path = os.path.join(store, "current")
+        found = read_if_exists_text(spark, self.path)
+        self.done = json.loads(found) if found else {"seen": None, "versions": []}
 
-def _runs_to_emit(spark: SparkSession, touched: DataFrame, staged_runs: DataFrame, ledger: DataFrame,
-                  out_path: str) -> list[int]:
-    """Complete runs touched by this batch or staged but not emitted yet (a list of
-    run ids: the ledger is small)."""
-    pending = staged_runs.join(_emitted(spark, out_path), "run_id", "left_anti")
-    wanted = touched.select("run_id").unionByName(pending).distinct().join(complete_runs(ledger), "run_id", "left_semi")
-    return sorted(r.run_id for r in wanted.collect())
+    def first_new(self, complete: DataFrame) -> int | None:
+        """The first complete run that is new or has got more rows since it was processed."""
+        if self.done["seen"]:
+            complete = complete.join(self.spark.read.schema(SEEN).parquet(self.done["seen"]), ["run_id", "batch"], "left_anti")
+        return complete.agg(F.min("run_id")).first()[0]
 
+    def before(self, run: int) -> list[dict]:
+        return [v for v in self.done["versions"] if v["last_run"] < run]
 
-def category_snapshot_stream(spark: SparkSession, items_path: tuple[str, str], outcomes_path: tuple[str, str],
-                             ledger: DataFrame, store: str, checkpoint: str,
-                             runs: DataFrame | None = None):
-    """Start the streaming snapshot job; returns the StreamingQuery (availableNow)."""
-    staging = Staging(spark, store)
-    out = os.path.join(store, "category_snapshots")
+    def publish(self, complete: DataFrame, versions: list[dict]) -> None:
+        seen = os.path.join(self.store, "seen", uuid.uuid4().hex[:12])
+        complete.select(F.col("run_id").cast("long"), F.col("batch").cast("long")).write.parquet(seen)
+        text = json.dumps({"seen": seen, "versions": versions})
+        self.spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(self.path)
 
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        touched = staging.land(batch, batch_id)
-        items, outcomes = staging.read("item"), staging.read("outcome")
-        todo = _runs_to_emit(spark, touched, outcomes.select("run_id").distinct(), ledger, out)
-        if not todo:
-            return
-        selected = F.col("run_id").isin(todo)
-        rows = category_snapshot(items.where(selected), outcomes.where(selected), ledger)
-        append_run_partition(rows, out)
 
-    query = (envelope_stream(spark, {"item": items_path, "outcome": outcomes_path})
-             .writeStream.foreachBatch(emit).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    return query
+def read_if_exists_text(spark: SparkSession, path: str) -> str | None:
+    rows = spark.read.text(path).take(1) if _exists(spark, path) else []
+    return rows[0][0] if rows else None
 
 
-def read_snapshots(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(store, "category_snapshots")).select(*SNAPSHOT_COLUMNS)
+def _exists(spark: SparkSession, path: str) -> bool:
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
 
 
-def deal_alerts_stream(spark: SparkSession, items_path: tuple[str, str], outcomes_path: tuple[str, str],
-                       ledger: DataFrame, state0: DataFrame, keywords: DataFrame, keyword_snapshots: DataFrame,
-                       store: str, checkpoint: str, materialize=None):
-    """Streaming deal outbox: when a run completes, its new listings are judged
-    against the keyword baselines in force when the run started."""
-    staging = Staging(spark, store)
+def category_snapshots(spark: SparkSession, paths: dict[str, str], ledger: DataFrame, store: str,
+                       checkpoint: str) -> DataFrame:
+    """Land new files, then write the snapshot rows of every run from the first new one on."""
+    staging, progress = Staging(spark, store), Progress(spark, store)
+    staging.land_all(paths, checkpoint)
+    complete = staging.complete(ledger).checkpoint()
+    first, since = progress.first_new(complete), F.col("run_id")
+    out = os.path.join(store, "category_snapshots")
+    runs = complete.where(since >= first) if first is not None else complete.limit(0)
+    rows = category_snapshot(staging.read("item").join(runs, "run_id", "left_semi"),
+                             staging.read("outcome").join(runs, "run_id", "left_semi"), ledger)
+    if first is not None:
+        write_runs(rows, out, runs)
+        progress.publish(complete, [])
+    return read_runs(spark, out, rows.schema)
+
+
+def deal_alerts(spark: SparkSession, paths: dict[str, str], ledger: DataFrame, state0: DataFrame, keywords: DataFrame,
+                keyword_snapshots: DataFrame, store: str, checkpoint: str, materialize=PL._identity) -> DataFrame:
+    """Land new files, then write the deal alerts of every run from the first new one on.
+
+    New listings are judged against the keyword baselines in force when their run started."""
+    staging, progress = Staging(spark, store), Progress(spark, store)
+    staging.land_all(paths, checkpoint)
+    complete = staging.complete(ledger).checkpoint()
+    first = progress.first_new(complete)
+    runs = complete.where(F.col("run_id") >= first) if first is not None else complete.limit(0)
+    sightings = sightings_from_items(staging.read("item").join(complete, "run_id", "left_semi"))
+    new = materialize(first_seen(state0, sightings, staging.read("outcome")).join(runs, "run_id", "left_semi"))
+    started = ledger.select(F.col("id").alias("run_id"), "started_at").join(runs, "run_id", "left_semi")
+    deals = D.deals_by_run(new.select("run_id", "listing_id", "title", "price"), keywords, keyword_snapshots, started)
+    details = new.select("run_id", "listing_id", "title", "location", "listing_url", "thumbnail_url", "seller_rating")
+    alerts = D.build_deal_alerts(deals.join(details, ["run_id", "listing_id"]), by=["run_id"])
     out = os.path.join(store, "alert_outbox")
-    marker = os.path.join(store, "alerted_runs")
-
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        touched = staging.land(batch, batch_id)
-        items, outcomes = staging.read("item"), staging.read("outcome")
-        todo = _runs_to_emit(spark, touched, outcomes.select("run_id").distinct(), ledger, marker)
-        if not todo:
-            return
-        cut = materialize or (lambda df: df)
-        sightings = sightings_from_items(items)
-        new = cut(first_seen(state0, sightings, outcomes).where(F.col("run_id").isin(todo)))
-        started = ledger.select(F.col("id").alias("run_id"), "started_at").where(F.col("run_id").isin(todo))
-        deals = D.deals_by_run(new.select("run_id", "listing_id", "title", "price"), keywords,
-                               keyword_snapshots, started)
-        details = new.select("run_id", "listing_id", "title", "location", "listing_url", "thumbnail_url",
-                             "seller_rating")
-        alerts = D.build_deal_alerts(deals.join(details, ["run_id", "listing_id"]), by=["run_id"])
-        append_run_partition(alerts, out)
-        append_run_partition(spark.createDataFrame([(r,) for r in todo], "run_id bigint")
-                             .withColumn("batch", F.lit(batch_id)), marker)
-
-    return (envelope_stream(spark, {"item": items_path, "outcome": outcomes_path})
-            .writeStream.foreachBatch(emit).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
-
-
-def track_runs(spark: SparkSession, paths: dict[str, tuple[str, str]], ledger: DataFrame, state0: DataFrame,
+    if first is not None:
+        write_runs(alerts, out, runs)
+        progress.publish(complete, [])
+    return read_runs(spark, out, alerts.schema)
+
+
+def track_runs(spark: SparkSession, paths: dict[str, str], ledger: DataFrame, state0: DataFrame,
                categories: DataFrame, keywords: DataFrame, keyword_snapshots: DataFrame,
-               store: str, checkpoint: str, materialize=None):
-    """Fold each complete run, in run order, into snapshots, listing state, alerts and
-    the ledger.  Category runs come from page items with their outcome log, or from
-    raw pages (outcomes derived from the pages); keyword runs from raw search pages.
-    Runs already applied are skipped; a category run older than the last applied one
-    arrives too late to be folded in order and is set aside in ``late_runs``."""
-    staging = Staging(spark, store)
-    applied_path = os.path.join(store, "ledger")
-    current_marker = os.path.join(store, "current")
-
-    def current_state() -> DataFrame:
-        try:
-            path = spark.read.text(current_marker).first()[0]
-        except AnalysisException:
-            return state0
-        return spark.read.parquet(path)
-
-    def fold(batch: DataFrame, batch_id: int) -> None:
-        touched = staging.land(batch, batch_id)
-        items, outcomes, pages_raw = staging.read("item"), staging.read("outcome"), staging.read("page")
-        staged = (outcomes.select("run_id").unionByName(pages_raw.select("run_id")).distinct())
-        todo = _runs_to_emit(spark, touched, staged, ledger, applied_path)
-        if not todo:
-            return
-        selected = F.col("run_id").isin(todo)
-        cut = materialize or (lambda df: df)
-        pages = cut(P.captured_pages(pages_raw.where(selected)))
-        page_outcomes = cut(P.outcomes_from_pages(pages, categories, keywords))
-        kw_snaps, kw_ledger = PL.keyword_runs_from_captured(pages, page_outcomes, ledger)
-        append_run_partition(kw_snaps, os.path.join(store, "search_snapshots"))
-        append_run_partition(kw_ledger, applied_path)
-        all_kw = keyword_snapshots.unionByName(
-            _store_table(spark, os.path.join(store, "search_snapshots"))
-            .select(F.lit(None).cast("bigint").alias("id"), "keyword_id", "scraped_at", "result_count",
-                    "avg_price_sample"))
-        cat_outcomes = (outcomes.where(selected).unionByName(page_outcomes)
-                        .where(F.col("target_type") == "category"))
-        cat_runs = sorted(r.run_id for r in cat_outcomes.select("run_id").distinct().collect())
-        last = _last_applied_category_run(spark, applied_path)
-        late = [r for r in cat_runs if last is not None and r <= last]
-        if late:
-            append_run_partition(spark.createDataFrame([(r,) for r in late], "run_id bigint")
-                                 .withColumn("batch", F.lit(batch_id)), os.path.join(store, "late_runs"))
-        fresh = [r for r in cat_runs if r not in late]
-        if not fresh:
-            return
-        keep = F.col("run_id").isin(fresh)
-        run_items = items.where(keep).unionByName(P.page_items_from_pages(pages).where(keep))
-        outputs = PL.fold_category_runs(current_state(), run_items, cat_outcomes.where(keep), categories,
-                                        keywords, all_kw, ledger, P.extract_result_counts(pages), cut)
-        state_path = PL.write_outputs(outputs, store, f"{batch_id}-{uuid.uuid4().hex[:8]}")
-        PL.publish(spark, store, state_path)
-
-    return (envelope_stream(spark, paths).writeStream.foreachBatch(fold)
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-
-
-def _store_table(spark: SparkSession, path: str) -> DataFrame:
-    table = read_if_exists(spark, path)
-    if table is not None:
-        return table
-    return spark.createDataFrame([], "run_id bigint, keyword_id bigint, scraped_at timestamp, "
-                                     "result_count int, avg_price_sample decimal(10,2)")
-
-
-def _last_applied_category_run(spark: SparkSession, ledger_path: str) -> int | None:
-    table = read_if_exists(spark, ledger_path)
-    if table is None:
-        return None
-    row = table.where(F.col("run_type") == "categories").agg(F.max("run_id")).first()
-    return None if row[0] is None else int(row[0])
+               store: str, checkpoint: str, materialize=PL._identity) -> DataFrame:
+    """Land new files, then fold every complete run from the first new one on, in run order,
+    into snapshots, listing state, alerts and the ledger; returns the listing state.
+
+    Category runs come from page items with their outcome log, or from raw pages (outcomes
+    derived from the pages); keyword runs from raw search pages."""
+    staging, progress = Staging(spark, store), Progress(spark, store)
+    staging.land_all(paths, checkpoint)
+    complete = staging.complete(ledger).checkpoint()
+    first = progress.first_new(complete)
+    if first is None:
+        return published_state(spark, store) if progress.done["versions"] else state0
+    versions = progress.before(first)
+    base = spark.read.schema(state0.schema).parquet(versions[-1]["path"]) if versions else state0
+    runs = complete.where(F.col("run_id") > versions[-1]["last_run"]) if versions else complete
+
+    pages = materialize(P.captured_pages(staging.read("page").join(runs, "run_id", "left_semi")))
+    page_outcomes = materialize(P.outcomes_from_pages(pages, categories, keywords))
+    kw_snaps, kw_ledger = PL.keyword_runs_from_captured(pages, page_outcomes, ledger)
+    snapshots_path = os.path.join(store, "search_snapshots")
+    write_runs(kw_snaps, snapshots_path, runs)
+    write_runs(kw_ledger, os.path.join(store, "ledger"))
+    known = keyword_snapshots.unionByName(read_runs(spark, snapshots_path, kw_snaps.schema)
+                                          .select(F.lit(None).cast("bigint").alias("id"), "keyword_id", "scraped_at",
+                                                  "result_count", "avg_price_sample"))
+    outcomes = (staging.read("outcome").join(runs, "run_id", "left_semi").unionByName(page_outcomes)
+                .where(F.col("target_type") == "category"))
+    items = staging.read("item").join(runs, "run_id", "left_semi").unionByName(P.page_items_from_pages(pages))
+    last = outcomes.agg(F.max("run_id")).first()[0]
+    if last is not None:
+        outputs = PL.fold_category_runs(base, items, outcomes, categories, keywords, known, ledger,
+                                        P.extract_result_counts(pages), materialize)
+        versions = [*versions, {"last_run": last, "path": PL.write_outputs(outputs, store, uuid.uuid4().hex[:12])}]
+    progress.publish(complete, versions)
+    return published_state(spark, store) if versions else state0
 
 
 def published_state(spark: SparkSession, store: str) -> DataFrame:
-    path = spark.read.text(os.path.join(store, "current")).first()[0]
-    return spark.read.parquet(path)
+    return spark.read.parquet(Progress(spark, store).done["versions"][-1]["path"])

@@ -76,16 +76,21 @@ def test_truncation_and_failures(spark):
         page(1, "category", 3, 1, "<html><body></body></html>"),
         page(1, "category", 4, 3, full), page(1, "category", 4, 4, "<html></html>"), page(1, "category", 4, 5, full),
         page(1, "category", 5, 1, full), page(1, "category", 5, 1, None, "late copy", seconds=5),
+        page(1, "category", 6, 1, full), page(1, "category", 6, 3, full), page(1, "category", 6, 4, full),
+        page(1, "category", 7, 1, full), page(1, "category", 7, 3, None, "HTTP 500"), page(1, "category", 7, 4, full),
     ]
     pages = P.captured_pages(raw(spark, rows))
     got = {r.target_id: (r.first_page, r.kept_pages, r.stop_reason, r.target_ok)
            for r in P.truncate_pages(pages).collect()}
     assert got == {1: (1, 2, "failed", True), 2: (1, 0, "failed", False), 3: (1, 0, "empty", True),
-                   4: (3, 1, "empty", True), 5: (1, 1, "end", True)}
+                   4: (3, 1, "empty", True), 5: (1, 1, "end", True), 6: (1, 3, "end", True),
+                   7: (1, 1, "failed", True)}
     failed = {(r.target_id, r.page_num): (r.error, r.fails_target) for r in P.failed_captures(pages).collect()}
-    assert failed == {(1, 3): ("HTTP 503", False), (2, 1): ("timeout\nline two", True)}
+    assert failed == {(1, 3): ("HTTP 503", False), (7, 3): ("HTTP 500", False), (2, 1): ("timeout\nline two", True)}
     kept = {(r.category_id, r.page_num) for r in P.page_items_from_pages(pages).collect()}
-    assert kept == {(1, 1), (1, 2), (4, 3), (5, 1)}
+    assert kept == {(1, 1), (1, 2), (4, 3), (5, 1), (6, 1), (6, 3), (6, 4), (7, 1)}
+    log = P.failed_captures(P.capture_log(raw(spark, rows)))
+    assert sorted(log.collect()) == sorted(P.failed_captures(pages).collect())
 
 
 def test_plans(spark):

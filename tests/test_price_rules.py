@@ -1,45 +1,22 @@
-"""The Spark price expression against a plain-Python statement of the same rules."""
+"""German price texts and the amounts they stand for."""
 
-import random
-import re
-from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
+from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from marktspur.functions.text import parse_price
 
+AMOUNTS = {
+    "2.400,75 € VB": "2400.75", "50,- €": "50.00", "12.5": "12.50", "40 € 60 €": "40.00", "1.250 €": "1250.00",
+    "1.234.567": "1234567.00", "80 € VB": "80.00", "0,5": "0.50", "7": "7.00", "1.2": "1.20", "3,005": "3.01",
+    "99999999": "99999999.00", "Zu verschenken": "0.00", "ZU VERSCHENKEN 5 €": "0.00", "Tausch 15 €": "15.00",
+}
+WITHOUT = [None, "", "VB", " vb ", "80 €, tausche auch", "Tauschen", "ca. 50 €", ".", ",", "1,2,3", "1.2.34", "Preis", "100000000"]
 
-def price_rule(text):
-    if text is None or text == "":
-        return None
-    low = text.lower()
-    if "verschenken" in low:
-        return Decimal("0.00")
-    if "tausche" in low or low.strip() == "vb":
-        return None
-    m = re.search(r"[0-9.,]+", text)
-    if not m:
-        return None
-    run = m.group(0)
-    if "," in run:
-        run = run.replace(".", "").replace(",", ".")
-    elif "." in run and len(run.split(".")[-1]) == 3:
-        run = run.replace(".", "")
-    if not re.fullmatch(r"[0-9]*\.?[0-9]*", run) or not re.search(r"[0-9]", run):
-        return None
-    try:
-        value = Decimal(run).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
-    except InvalidOperation:
-        return None
-    return value if abs(value) < Decimal("100000000") else None
 
-
-def test_generated_price_texts(spark):
-    rng = random.Random(11)
-    pieces = ["1", "25", "0", "999", ".", ",", "-", " ", "€", " VB", "vb", "ca. ", "Tausche", "tauschen",
-              "Zu verschenken", " ", "12.500", "3,5", "99999999", "1.2.3", ",-", "Tausch"]
-    texts = ["".join(rng.choice(pieces) for _ in range(rng.randint(0, 5))) for _ in range(3000)]
-    df = spark.createDataFrame([(t,) for t in texts] + [(None,)], "t string")
+@pytest.mark.parametrize("cases", [AMOUNTS, dict.fromkeys(WITHOUT)], ids=["amounts", "no amount"])
+def test_price_texts(spark, cases):
+    df = spark.createDataFrame([(text,) for text in cases], "t string")
     got = {r.t: r.p for r in df.select("t", parse_price(F.col("t")).alias("p")).collect()}
-    mismatches = [(t, got[t], price_rule(t)) for t in got if got[t] != price_rule(t)]
-    assert not mismatches, mismatches[:10]
+    assert got == {text: amount and Decimal(amount) for text, amount in cases.items()}

@@ -8,6 +8,7 @@ from marktspur.operators import pages as P
 from marktspur.operators import replay as RP
 from marktspur.operators.sightings import sightings_from_items
 from marktspur.plans import run_jobs, stream_jobs
+from marktspur.schemas import TABLES
 from marktspur.sources.tables import Tables
 
 
@@ -15,6 +16,15 @@ def same(a, b):
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+def in_many_files(spark, location, copy, files=40):
+    """The tables with the streamed ones as folders of many files."""
+    for name in TABLES:
+        rows = spark.read.parquet(f"{location}/{name}.parquet")
+        split = name in ("page_items", "target_outcomes", "raw_pages")
+        (rows.repartition(files) if split else rows.coalesce(1)).write.parquet(f"{copy}/{name}.parquet")
+    return copy
+
+
 def test_snapshot_stream_equals_batch_and_restarts(spark, data_dir, tmp_path):
     location = f"{data_dir}/sf0.001"
     store = str(tmp_path / "store")
@@ -26,7 +36,7 @@ def test_snapshot_stream_equals_batch_and_restarts(spark, data_dir, tmp_path):
 
 
 def test_track_runs_equals_batch_fold(spark, data_dir, tmp_path):
-    location = f"{data_dir}/sf0.001"
+    location = in_many_files(spark, f"{data_dir}/sf0.001", str(tmp_path / "tables"))
     t = Tables(spark, location)
     store = str(tmp_path / "tracker")
     streamed = stream_jobs.track_runs_stream(spark, location, store)
