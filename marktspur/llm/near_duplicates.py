@@ -32,6 +32,7 @@ SHINGLE_WORDS = 5
 BANDS, ROWS = 20, 4
 REGISTERS = BANDS * ROWS
 BLOCK = 500
+SLICE = 1 << 20  # bytes of text whose shingles are in memory at once
 GOLDEN, PRIME = np.uint64(0x9E3779B97F4A7C15), np.uint64(1_099_511_628_211)
 
 
@@ -93,7 +94,7 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     salt = np.arange(BANDS, dtype=np.uint64) * GOLDEN
     for batch in batches:
         start = 0
-        for some in slices(batch["text"]):
+        for some in slices(batch["text"], SLICE):
             owner, element, times = shingles(some)
             register = signatures(owner, element, 1 + np.log(times), len(some))
             bucket = np.broadcast_to(salt, (len(some), BANDS)).copy()
@@ -111,7 +112,7 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         start = 0
-        for some in slices(batch["text"]):
+        for some in slices(batch["text"], SLICE):
             owner, element, _ = shingles(some)
             offsets = np.searchsorted(owner, np.arange(len(some) + 1))
             lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array((element >> np.uint64(32)).astype(np.uint32).view(np.int32)))
