@@ -59,24 +59,29 @@ def unit_vectors(vector: Column) -> Column:
     return unit(vector)
 
 
-def _nearest_edges(node: np.ndarray, units: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(from, to, similarity): for each of some nodes its nearest ``most`` among the others."""
+def _nearest_edges(node: np.ndarray, units: np.ndarray, worst: np.ndarray,
+                   most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(from, to, similarity): for each of some nodes those of its nearest ``most`` among the
+    others that are nearer than the ``worst`` neighbour it has."""
     close = units @ units.T
     np.fill_diagonal(close, -2)
     most = min(most, len(node) - 1)
     to = np.argpartition(-close, most - 1, axis=1)[:, :most]
-    return np.repeat(node, most), node[to.ravel()], np.take_along_axis(close, to, axis=1).ravel()
+    close = np.take_along_axis(close, to, axis=1)
+    nearer = close > worst[:, None]
+    return np.repeat(node, nearer.sum(axis=1)), node[to[nearer]], close[nearer]
 
 
 def _introduce(most: int):
-    """Compare the members of each group (rows sorted by group: group, node, vector) and return edges."""
+    """Compare the members of each group (rows sorted by group: group, node, vector, worst) and return edges."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def edges(rows: pa.Table) -> pa.RecordBatch:
             group = rows["group"].to_numpy()
             node, units = rows["node"].to_numpy(), _matrix(rows["vector"].combine_chunks())
+            worst = rows["worst"].to_numpy()
             cuts = [0, *(np.flatnonzero(group[1:] != group[:-1]) + 1), len(group)]
-            found = [_nearest_edges(node[a:b], units[a:b], most) for a, b in zip(cuts, cuts[1:]) if b - a > 1]
+            found = [_nearest_edges(node[a:b], units[a:b], worst[a:b], most) for a, b in zip(cuts, cuts[1:]) if b - a > 1]
             parts = [np.concatenate(x) for x in zip(*found)] if found else [np.zeros(0, np.int64)] * 2 + [np.zeros(0)]
             return pa.RecordBatch.from_arrays([pa.array(parts[0]), pa.array(parts[1]), pa.array(parts[2], pa.float32())],
                                               ["node", "to", "close"])
@@ -117,7 +122,8 @@ def neighbour_graph(nodes: DataFrame, neighbours: int = NEIGHBOURS, most_rounds:
         along = F.aggregate(F.zip_with("vector", F.lit(direction.tolist()), lambda x, y: x * y), F.lit(0.0), lambda a, b: a + b)
         # Rows are numbered along the direction, from a new start in each partition.
         blocks = (nodes.withColumn("along", along).repartitionByRange("along").sortWithinPartitions("along")
-                  .select(F.expr(f"monotonically_increasing_id() div {BLOCK}").alias("group"), "node", "vector"))
+                  .select(F.expr(f"monotonically_increasing_id() div {BLOCK}").alias("group"), "node", "vector",
+                          F.lit(-2.0).cast("float").alias("worst")))
         found = blocks.mapInArrow(_introduce(neighbours), EDGES)
         edges = found if edges is None else edges.union(found)
     graph = stored(_keep_nearest(edges, neighbours), "neighbours")
@@ -127,7 +133,9 @@ def neighbour_graph(nodes: DataFrame, neighbours: int = NEIGHBOURS, most_rounds:
                    .select(F.col("to").alias("group"), "node"))
         around = (graph.select(F.col("node").alias("group"), F.col("to").alias("node")).union(reverse)
                   .union(nodes.select(F.col("node").alias("group"), "node")).distinct())
-        met = (around.join(nodes, "node").select("group", "node", "vector")
+        full = F.count("*") >= neighbours
+        worst = graph.groupBy("node").agg(F.when(full, F.min("close")).otherwise(F.lit(-2.0).cast("float")).alias("worst"))
+        met = (around.join(nodes.join(worst, "node"), "node").select("group", "node", "vector", "worst")
                .repartition("group").sortWithinPartitions("group").mapInArrow(_introduce(neighbours), EDGES))
         before = graph.select("node", "to")
         graph = stored(_keep_nearest(graph.select("node", "to", "close").union(met), neighbours), "neighbours")
