@@ -127,21 +127,14 @@ def typed_items(items: DataFrame, site_origin: str = SITE_ORIGIN,
 def with_organic_rank(sightings: DataFrame) -> DataFrame:
     """Add ``rank``: 1-based position among organic sightings of (run, category).
 
-    Top ads get NULL and take no rank; a listing seen twice uses up two ranks.  Pages
-    need not start at 1.  The rank is the running organic count inside the page plus
-    the organic count of all earlier pages of the category.
+    Top ads get NULL and take no rank; a listing seen twice uses up two ranks.  A run shows a
+    category down to its tracked depth at most, a few hundred rows, so one window over them
+    is enough.
     """
-    organic = (~F.col("is_topad")).cast("int")
-    in_page = Window.partitionBy(*PAGE).orderBy("item_idx").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = sightings.withColumn("_in_page", F.sum(organic).over(in_page))
-    per_page = ranked.groupBy(*PAGE).agg(F.sum(organic).alias("_page_organic"))
-    earlier = Window.partitionBy("run_id", "category_id").orderBy("page_num")
-    offsets = per_page.select(
-        *PAGE, (F.sum("_page_organic").over(earlier) - F.col("_page_organic")).alias("_offset"))
-    return (ranked.join(offsets, PAGE)
-            .withColumn("rank", F.when(~F.col("is_topad"),
-                                       (F.col("_offset") + F.col("_in_page")).cast("int")))
-            .drop("_in_page", "_offset"))
+    so_far = (Window.partitionBy("run_id", "category_id").orderBy("page_num", "item_idx")
+              .rowsBetween(Window.unboundedPreceding, 0))
+    organic = ~F.col("is_topad")
+    return sightings.withColumn("rank", F.when(organic, F.count_if(organic).over(so_far).cast("int")))
 
 
 def sightings_from_items(page_items: DataFrame, site_origin: str = SITE_ORIGIN,
