@@ -34,7 +34,7 @@ NEVER = float("inf")
 class PieceCodec:
     """Tables of one model, and the words encoded so far."""
 
-    def __init__(self, model: bytes, remembered_words: int = 800_000):
+    def __init__(self, model: bytes, remembered_words: int = 300_000):
         self.model = model
         self.remembered_words = remembered_words
         processor = sentencepiece.SentencePieceProcessor(model_proto=model)
@@ -53,6 +53,7 @@ class PieceCodec:
 
     def _start(self) -> None:
         self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.beside: dict[tuple[str, str], bool] = {}
         self.processor = sentencepiece.SentencePieceProcessor(model_proto=self.model)
         self.automaton = ahocorasick.Automaton()
@@ -62,7 +63,7 @@ class PieceCodec:
         self.automaton.make_automaton()
 
     def __getstate__(self) -> dict:
-        return {k: v for k, v in self.__dict__.items() if k not in ("words", "beside", "processor", "automaton")}
+        return {k: v for k, v in self.__dict__.items() if k not in ("words", "older", "beside", "processor", "automaton")}
 
     def __setstate__(self, state: dict) -> None:
         self.__dict__.update(state)
@@ -133,6 +134,8 @@ class PieceCodec:
     def encode_word(self, word: str) -> bytes:
         """Ids of one word with its leading space marks, packed as int32."""
         found = self.words.get(word)
+        if found is None and (found := self.older.get(word)) is not None:
+            self.words[word] = found
         if found is None:
             # Runs of space marks have equal scores, so position decides; those are merged directly.
             tokens = self._merge(word)[0] if SPACE * 2 in word else self._by_prefix_table(word)
@@ -142,9 +145,9 @@ class PieceCodec:
                     ids.append(self.ids[token])
                 else:
                     ids.extend(self.byte_ids[b] for b in token.encode())
-            if len(self.words) >= self.remembered_words:
-                self.words.clear()
-            if len(self.beside) >= 4 * self.remembered_words:
+            if len(self.words) >= self.remembered_words:  # keep the words of late, drop the others
+                self.older, self.words = self.words, {}
+            if len(self.beside) >= self.remembered_words:
                 self.beside.clear()
             found = array("i", ids).tobytes()
             if len(word) <= 64:

@@ -11,6 +11,7 @@ number per n-gram; whole texts are then scored in Arrow batches inside the tasks
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -75,9 +76,9 @@ class ToxicityModel:
         return np.concatenate(scores) if scores else np.zeros(0)
 
 
-def _gram_shares(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(text, bucket, share in the text's average) of every n-gram of every text."""
-    found, start = [], 0
+def _gram_shares(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(text, bucket, share in the text's average) of every n-gram of every text, some texts at a time."""
+    start = 0
     for some in slices(texts, 1 << 20):
         owner, codes, words = _text_words(some)
         word, bucket = ngram_buckets(words)
@@ -87,11 +88,8 @@ def _gram_shares(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         at = np.arange(counts.sum()) + np.repeat((np.cumsum(grams) - grams)[codes] - np.cumsum(counts) + counts, counts)
         share = np.repeat(1 / (np.bincount(owner, minlength=len(some)) + NEUTRAL_WORDS)[owner] / np.maximum(counts, 1), counts)
         pair, where = np.unique((np.repeat(owner, counts) << BUCKET_BITS) + bucket[at], return_inverse=True)
-        found.append(((start + (pair >> BUCKET_BITS)).astype(np.int32), (pair & ((1 << BUCKET_BITS) - 1)).astype(np.int32),
-                      np.bincount(where, share, len(pair)).astype(np.float32)))
+        yield start + (pair >> BUCKET_BITS), pair & ((1 << BUCKET_BITS) - 1), np.bincount(where, share, len(pair))
         start += len(some)
-    text, gram, value = (np.concatenate(x) for x in zip(*found))
-    return text, gram, value
 
 
 def train(texts: list[str], labels: list[int], dimensions: int = 8, steps: int = 150, rate: float = 0.1,
@@ -106,17 +104,22 @@ def train(texts: list[str], labels: list[int], dimensions: int = 8, steps: int =
     nothing = ToxicityModel(np.zeros(1 << BUCKET_BITS), -30.0)
     if len(set(labels)) < 2:
         return nothing
-    text, gram, value = _gram_shares(pa.array(texts, pa.string()))
+    column = pa.array(texts, pa.string())
     n_toxic, n_clean = truth.sum(), (1 - truth).sum()
-    toxic = np.bincount(gram[truth[text] == 1], minlength=1 << BUCKET_BITS)
-    clean = np.bincount(gram[truth[text] == 0], minlength=1 << BUCKET_BITS)
+    toxic, clean = np.zeros(1 << BUCKET_BITS), np.zeros(1 << BUCKET_BITS)
+    for text, gram, _ in _gram_shares(column):
+        toxic += np.bincount(gram[truth[text] == 1], minlength=1 << BUCKET_BITS)
+        clean += np.bincount(gram[truth[text] == 0], minlength=1 << BUCKET_BITS)
     overall = (toxic + clean) / len(texts)
     error = np.sqrt(overall * (1 - overall) * (1 / n_toxic + 1 / n_clean)) + 1e-12
-    telling = (np.abs(toxic / n_toxic - clean / n_clean) >= least_z * error)[gram]
+    telling = np.abs(toxic / n_toxic - clean / n_clean) >= least_z * error
     if not telling.any():
         return nothing
-    text, value = text[telling], SCALE * value[telling]
-    used, gram = np.unique(gram[telling], return_inverse=True)
+    # A second reading keeps the few telling n-grams, so that memory never holds all of them.
+    kept = [(text[telling[gram]], gram[telling[gram]], value[telling[gram]]) for text, gram, value in _gram_shares(column)]
+    text, gram, value = (np.concatenate(part) for part in zip(*kept))
+    value = SCALE * value
+    used, gram = np.unique(gram, return_inverse=True)
 
     rng = np.random.default_rng(seed)
     state = [rng.normal(0, 0.01, (len(used), dimensions)), rng.normal(0, 1, (dimensions, 2)), np.zeros(2)]
