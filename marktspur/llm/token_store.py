@@ -68,18 +68,18 @@ class WordEncoder:
     def _encode_words(self, words: list[str]) -> list[bytes]:
         if len(self.words) > self.remembered_words:  # keep the words of late, drop the others
             self.older, self.words = self.words, {}
-        found = [self.words.get(w) or self.older.get(w) for w in words]
-        new = [w for w, ids in zip(words, found) if ids is None]
-        edged = {w for w in new if not w or w[0].isspace() or w[-1].isspace()}
-        plain = [w for w in new if w not in edged]
+        found = list(map(self.words.get, words))
+        missing = [w for w, ids in zip(words, found) if ids is None]
+        self.words.update((w, self.older[w]) for w in missing if w in self.older)
+        new = [w for w in missing if w not in self.words]
+        edged = [w for w in new if not w or w[0].isspace() or w[-1].isspace()]
+        apart = set(edged)
+        plain = [w for w in new if w not in apart]
         for start in range(0, len(plain), 500):
             some = plain[start:start + 500]
             self.words.update(zip(some, self._encode_together(some), strict=True))
         self.words.update(zip(edged, self._encode_all([" " + w for w in edged])))
-        for word, ids in zip(words, found):
-            if ids is not None:
-                self.words[word] = ids
-        return [self.words[w] for w in words]
+        return [self.words[w] if ids is None else ids for w, ids in zip(words, found)]
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> pa.Array:
         """list<int32> of the ids of each text (null: empty), ``end_id`` after each."""
