@@ -7,6 +7,8 @@ a few dozen vectors at a time.
 
 **Search.**  Each query walks the graph from the nearest of a few entry points, always on to
 the neighbours of the best vectors found so far, until a round brings none that is nearer.
+The more vectors there are, the more of them are nearly as near as the nearest, so the number
+of best vectors that a query keeps grows with the square root of the table.
 
 Equal vectors are one node, so thousands of copies neither fill a neighbour list nor gather
 in one task; a node keeps the smallest ids that have its vector.
@@ -14,6 +16,7 @@ in one task; a node keeps the smallest ids that have its vector.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,7 +30,8 @@ NEIGHBOURS = 16
 MOST_ROUNDS = 10
 SETTLED = 0.03  # share of new neighbours below which rounds end
 ENTRY_POINTS = 512
-BEAM = 48
+BEAM = 48  # at least
+BEAM_GROWTH = 1.2  # times the square root of the number of nodes
 BLOCK = 2048
 FIRST_DIRECTIONS = 8
 EDGES = "node long, to long, close float"
@@ -144,13 +148,15 @@ def neighbour_graph(nodes: DataFrame, neighbours: int = NEIGHBOURS, most_rounds:
     return graph
 
 
-def greedy_search(queries: DataFrame, nodes: DataFrame, graph: DataFrame, beam: int = BEAM, most_steps: int = 12) -> DataFrame:
+def greedy_search(queries: DataFrame, nodes: DataFrame, graph: DataFrame, beam: int | None = None) -> DataFrame:
     """(query_id, node, close): the nearest nodes found for ``queries`` (query_id, vector).
 
-    ``beam`` nodes are kept for each query.  A step looks at the neighbours, in both
-    directions, of those not looked at yet; the search ends when no query has any left.  A
-    query whose id is that of a node starts there as well.
+    ``beam`` nodes are kept for each query, by default as many as the number of nodes asks
+    for.  A step looks at the neighbours, in both directions, of those not looked at yet;
+    the search ends when no query has any left.  A query whose id is that of a node starts
+    there as well.
     """
+    beam = beam or max(BEAM, math.ceil(BEAM_GROWTH * math.sqrt(nodes.count())))
     entries = nodes.orderBy(F.xxhash64("node")).limit(ENTRY_POINTS).collect()  # a fixed number of vectors
     if not entries:
         return queries.select("query_id", F.lit(0).cast("long").alias("node"), F.lit(0.0).cast("float").alias("close")).limit(0)
@@ -175,10 +181,7 @@ def greedy_search(queries: DataFrame, nodes: DataFrame, graph: DataFrame, beam:
     found = found.groupBy("query_id", "node").agg(F.max("close").alias("close"))
     found = stored(found.withColumn("seen", F.lit(False)), "search")
     order = Window.partitionBy("query_id").orderBy(F.desc("close"), "node")
-    for _ in range(most_steps):
-        fresh = found.filter("NOT seen")
-        if fresh.isEmpty():
-            break
+    while not (fresh := found.filter("NOT seen")).isEmpty():
         reached = (fresh.select("query_id", "node").join(either_way, "node").select("query_id", F.col("to").alias("node")).distinct()
                    .join(found.select("query_id", "node"), ["query_id", "node"], "left_anti"))
         reached = (reached.join(nodes, "node").join(queries.withColumnRenamed("vector", "sought"), "query_id")

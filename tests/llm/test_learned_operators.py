@@ -75,6 +75,19 @@ def test_nearest_vectors_match_brute_force(spark):
     assert neighbours.nearest_vectors(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_nearest_vectors_are_found_in_a_large_table(spark):
+    vectors = np.random.default_rng(4).normal(size=(20 * neighbours.BLOCK, 64)).astype(np.float32)
+    lists = pa.FixedSizeListArray.from_arrays(pa.array(vectors.ravel()), 64).cast(pa.list_(pa.float32()))
+    table = spark.createDataFrame(pa.table({"vec_id": pa.array(range(len(vectors)), pa.int64()), "embedding": lists}))
+    found = {}
+    for row in neighbours.nearest_vectors(table, F.col("vec_id") % 200 == 0).collect():
+        found.setdefault(row.query_id, set()).add(row.vec_id)
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    close = units[::200] @ units.T
+    nearest = np.argsort(-close, axis=1)[:, 1:6]  # the first is the vector itself
+    assert np.mean([len(found[200 * i] & set(row.tolist())) / 5 for i, row in enumerate(nearest)]) >= 0.9
+
+
 def test_pipeline_keeps_clean_documents_once(spark, data_dir):
     import corpus_pipeline
 
