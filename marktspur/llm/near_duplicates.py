@@ -1,10 +1,11 @@
 """Find near-duplicate texts with ProbMinHash signatures, banding and exact verification.
 
-A text is a weighted set of shingles of five words.  Each shingle sends signature registers
-arrivals of a Poisson process whose rate is its weight; a register keeps the shingle that
-arrived first.  Two texts agree in a register with the probability Jaccard similarity of
-their weighted sets.  Arrivals later than all registers' first ones can't matter, so almost
-all shingles stop after their first.
+A text is a set of shingles of five words.  Each shingle sends signature registers arrivals
+of a Poisson process whose rate is its weight; a register keeps the shingle that arrived
+first.  Two texts agree in a register with the probability Jaccard similarity of their
+weighted sets.  All shingles weigh the same here, however often a text repeats them, so
+registers estimate the very similarity that links are confirmed by.  Arrivals later than all
+registers' first ones can't matter, so almost all shingles stop after their first.
 
 Texts that agree in all registers of a band meet in a bucket.  Links are confirmed on the
 whole shingle sets, in passes, so that a bucket of any size is neither gathered in one task
@@ -16,6 +17,7 @@ members are then compared across them.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -95,8 +97,8 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         start = 0
         for some in slices(batch["text"], SLICE):
-            owner, element, times = shingles(some)
-            register = signatures(owner, element, 1 + np.log(times), len(some))
+            owner, element, _ = shingles(some)
+            register = signatures(owner, element, np.ones(len(element)), len(some))
             bucket = np.broadcast_to(salt, (len(some), BANDS)).copy()
             for k in range(ROWS):
                 bucket = _mix(bucket * PRIME + register[:, k::ROWS])
@@ -131,6 +133,16 @@ def _agreement(a: Column, b: Column) -> Column:
     return agree(a, b)
 
 
+def least_agreement(similarity: float, missed: float = 1e-6) -> float:
+    """The share of registers in which all but ``missed`` of the pairs with ``similarity`` agree at least."""
+    below = 0.0
+    for n in range(REGISTERS + 1):
+        below += comb(REGISTERS, n) * similarity ** n * (1 - similarity) ** (REGISTERS - n)
+        if below > missed:
+            return n / REGISTERS
+    return 1.0
+
+
 def _across(least: float, most: int | None):
     """Pairs of a block that lie in different components and agree in enough registers.
 
@@ -184,7 +196,7 @@ def near_duplicate_texts(texts: DataFrame, similarity: float = 0.8) -> DataFrame
     more.  At 0.8 a pair escapes all bands with a probability of 3 in 100,000, and more
     similar ones less often still.
     """
-    least = similarity - 0.13  # three standard errors of the registers' estimate
+    least = least_agreement(similarity)
     signed = stored(texts.mapInArrow(_signed, "text_key long, signature binary, buckets array<long>")
                     .dropDuplicates(["text_key"]), "signatures")
     member = signed.select("text_key", F.explode("buckets").alias("bucket"))

@@ -3,6 +3,7 @@
 import itertools
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -81,6 +82,25 @@ def test_near_duplicates_match_brute_force(spark):
     assert near_duplicates.near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_copies_that_repeat_a_block_are_near_duplicates(spark):
+    rng = random.Random(6)
+    texts = []
+    for _ in range(15):
+        source = words(rng, 150)
+        texts += [" ".join(source), " ".join(source + source[-30:] * 50)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    classes = {}
+    for row in near_duplicates.near_duplicate_classes(docs).collect():
+        classes.setdefault(row.class_id, set()).add(row.doc_id)
+    assert set(map(frozenset, classes.values())) == brute_force_classes(texts) == {frozenset((i, i + 1)) for i in range(0, 30, 2)}
+
+
+def test_hardly_any_similar_pair_agrees_in_too_few_registers():
+    agreement = np.random.default_rng(1).binomial(near_duplicates.REGISTERS, 0.8, 1_000_000) / near_duplicates.REGISTERS
+    least = near_duplicates.least_agreement(0.8)
+    assert (agreement < least).mean() < 1e-5 and least > 0.5
+
+
 def test_signatures_estimate_weighted_similarity():
     rng = random.Random(1)
     shared, left, right = (words(rng, n) for n in (4000, 500, 500))
