@@ -10,6 +10,11 @@ a closer look, which are few; positions and words are handled for those alone.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+from functools import reduce
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,11 +22,17 @@ from marktspur.llm.tables import broadcast_if_small, stored
 
 # Changes at every third, fourth or fifth word each leave one of the masks unharmed.
 MASKS = ("11011011", "1110111", "110101101")
+SHORTEST = min(map(len, MASKS))
+UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]\p{M}*)"
 
 
 def word_keys(text: Column) -> Column:
-    """Hashes of the words of a text, without case and punctuation."""
-    words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{M}\p{N}]+"), lambda w: w != "")
+    """Hashes of the words of a text, without case and punctuation.
+
+    In scripts that put no spaces between words, each character counts as a word.
+    """
+    spaced = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), UNSPACED, " $1 ")
+    words = F.filter(F.split(spaced, r"[^\p{L}\p{M}\p{N}]+"), lambda w: w != "")
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
@@ -33,10 +44,16 @@ def seed_hashes(words: Column, mask: str) -> Column:
     return F.coalesce(hashes, F.array().cast("array<bigint>"))
 
 
-def _placed(rows: DataFrame, key: str, position: str) -> DataFrame:
+def short_masks(size: int, least_agreement: float) -> list[str]:
+    """Masks over all words of an item of ``size`` words, one for each choice of words that may differ."""
+    differ = size - math.ceil(size * least_agreement - 1e-9)
+    return ["".join("0" if i in gone else "1" for i in range(size)) for gone in combinations(range(size), differ)]
+
+
+def _placed(rows: DataFrame, key: str, position: str, masks: Sequence[str]) -> DataFrame:
     """(seed, ``key``, ``position``) of every window of ``words`` under every mask."""
-    placed = [rows.select(key, F.posexplode(seed_hashes(F.col("words"), mask)).alias(position, "seed")) for mask in MASKS]
-    return placed[0].union(placed[1]).union(placed[2])
+    placed = [rows.select(key, F.posexplode(seed_hashes(F.col("words"), mask)).alias(position, "seed")) for mask in masks]
+    return reduce(DataFrame.union, placed)
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, text: str = "text", window: int = 13,
@@ -45,19 +62,25 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, text: str = "text"
 
     They overlap if, somewhere along one alignment, at least ``least_agreement`` of ``window``
     consecutive words agree (of all words, for a shorter item).  Items with fewer words than
-    the shortest mask are never found.  Null and empty texts overlap with nothing; repeated
+    the shortest mask get masks of their own length.  Null and empty texts overlap with nothing; repeated
     texts are looked at once.
     """
     items = stored(benchmark.filter("item_id IS NOT NULL").select("item_id", word_keys(F.col("text")).alias("words")), "items")
-    seeds = stored(_placed(items, "item_id", "item_at").distinct(), "seeds")
+    sizes = items.select(F.size("words").alias("n")).filter(F.col("n").between(1, SHORTEST - 1)).distinct().collect()
+    short = {row.n: short_masks(row.n, least_agreement) for row in sizes}
+    masks = [*MASKS, *(mask for some in short.values() for mask in some)]
+    seeds = _placed(items, "item_id", "item_at", MASKS)
+    for n, some in short.items():
+        seeds = seeds.union(_placed(items.filter(F.size("words") == n), "item_id", "item_at", some))
+    seeds = stored(seeds.distinct(), "seeds")
     wanted = broadcast_if_small(stored(seeds.select("seed").distinct(), "seed-hashes"))
     keyed = docs.select(F.xxhash64(text).alias("text_key"), F.col(text).alias("text")).filter("text IS NOT NULL")
     hashed = keyed.select("text_key", word_keys(F.col("text")).alias("words"))
-    met = (hashed.select("text_key", F.explode(F.concat(*(seed_hashes(F.col("words"), mask) for mask in MASKS))).alias("seed"))
+    met = (hashed.select("text_key", F.explode(F.concat(*(seed_hashes(F.col("words"), mask) for mask in masks))).alias("seed"))
            .join(wanted, "seed", "left_semi").select("text_key").distinct())
     near = stored(keyed.join(broadcast_if_small(stored(met, "met")), "text_key", "left_semi").dropDuplicates(["text_key"])
                   .select("text_key", word_keys(F.col("text")).alias("words")), "near-benchmark")
-    aligned = (_placed(near, "text_key", "text_at").join(seeds, "seed")
+    aligned = (_placed(near, "text_key", "text_at", masks).join(seeds, "seed")
                .select("text_key", "item_id", (F.col("text_at") - F.col("item_at")).alias("shift")).distinct())
     pairs = aligned.join(near, "text_key").join(items.withColumnRenamed("words", "item"), "item_id")
     length = F.least(F.size("item"), F.lit(window))

@@ -122,6 +122,14 @@ def test_substituted_benchmark_passages_are_found(spark, every):
     assert [r.item_id for r in found.collect()] == [9]
 
 
+def test_short_and_unspaced_benchmark_items_are_found(spark):
+    docs = spark.createDataFrame([(1, "They asked: who wrote Faust? Nobody knew."), (2, "他说今天的天气非常好我们去公园散步吧然后回家"),
+                                  (3, "now name the largest moon of Saturn"), (4, "who read Faust, and wrote?")], "doc_id long, text string")
+    items = [(1, "Who wrote Faust?"), (2, "今天的天气非常好我们去公园散步吧"), (3, "Name the largest planet of Saturn")]
+    found = decontamination.contaminated(docs, spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(1, 1), (2, 2), (3, 3)]
+
+
 def test_only_contaminated_rows_are_dropped(spark):
     rng = random.Random(8)
     item = " ".join(words(rng, 25))
