@@ -16,6 +16,7 @@ from marktspur.llm.tables import stored
 
 BOILERPLATE_RATIO = 0.01
 MIN_PAGES = 5
+FEWEST_PAGES = 3
 
 
 def _line_key(line: Column) -> Column:
@@ -30,7 +31,9 @@ def boilerplate_lines(docs: DataFrame, text: str = "text", site: str = "source",
 
     Pages of a site with the same text count as one page, so a page stored many times does
     not turn its own content into boilerplate.  ``min_pages`` keeps small sites, where one
-    page is already a large share, from losing lines that only a few pages have.
+    page is already a large share, from losing lines that only a few pages have; a site with
+    fewer pages loses the lines that all of them have.  Two pages are too few to tell a menu
+    from the text of a page that was revised.
     """
     pages = (docs.filter(F.col(text).isNotNull())
              .select(F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site_key"),
@@ -41,8 +44,9 @@ def boilerplate_lines(docs: DataFrame, text: str = "text", site: str = "source",
     totals = pages.groupBy("site_key").agg(F.count("*").alias("site_pages"))
     return (pages.select("site_key", F.explode("keys").alias("line_key"))
             .groupBy("site_key", "line_key").agg(F.count("*").alias("line_pages"))
-            .filter(F.col("line_pages") >= min_pages)
+            .filter(F.col("line_pages") >= min(min_pages, FEWEST_PAGES))
             .join(totals, "site_key")
+            .filter(F.col("line_pages") >= F.least(F.lit(min_pages), "site_pages"))
             .filter(F.col("line_pages") > ratio * F.col("site_pages"))
             .groupBy("site_key").agg(F.collect_set("line_key").alias("line_keys")))
 

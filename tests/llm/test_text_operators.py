@@ -32,6 +32,13 @@ def test_boilerplate_lines_go_and_rows_stay(spark):
     assert site_lines.drop_boilerplate_lines(docs.limit(0)).count() == 0
 
 
+def test_small_sites_lose_what_all_their_pages_have(spark):
+    rows = [(i, f"Menu\nown {i}" + "\nshared" * (i < 3), "small", "", "") for i in range(4)]
+    rows += [(10 + i, f"text\nversion {i}", "two", "", "") for i in range(2)]
+    got = {r.doc_id: r.text for r in site_lines.drop_boilerplate_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got == {0: "own 0\nshared", 1: "own 1\nshared", 2: "own 2\nshared", 3: "own 3", 10: "text\nversion 0", 11: "text\nversion 1"}
+
+
 def test_copies_of_one_page_are_not_boilerplate(spark):
     docs = spark.createDataFrame([(i, "same\ntext", "a", "", "") for i in range(50)], DOCS)
     assert {r.text for r in site_lines.drop_boilerplate_lines(docs).collect()} == {"same\ntext"}
