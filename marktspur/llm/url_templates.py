@@ -15,13 +15,14 @@ from __future__ import annotations
 
 import string
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marktspur.llm.tables import stored
 
-MAX_DEPTH = 4
+STORED_LEVELS = 4  # after so many levels the pages are written, which keeps plans short
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -47,17 +48,17 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
     return F.coalesce(*choices, none)
 
 
-def path_templates(pages: DataFrame, min_pages: int = 20, z: float = 2.0, max_depth: int = MAX_DEPTH) -> DataFrame:
+def path_templates(pages: DataFrame, min_pages: int = 20, z: float = 2.0) -> DataFrame:
     """``pages`` (host, path, bad, any others) with the ``template`` of each page's path.
 
     ``bad`` is 1 or 0 for a labelled page, else null.  A segment stays literal if at least
     ``min_pages`` pages of its branch have it and the share of bad pages among its labelled
-    ones lies ``z`` standard errors or more from the branch's.  Segments below ``max_depth``
-    merge into one final wildcard, ``**``.
+    ones lies ``z`` standard errors or more from the branch's.  Levels go on until no branch
+    has enough pages to split; what lies deeper merges into one final wildcard, ``**``.
     """
     segments = F.filter(F.split("path", "/"), lambda s: s != "")
     pages = pages.withColumns({"segments": segments, "template": F.lit("")})
-    for depth in range(max_depth):
+    for depth in count():
         segment = F.try_element_at("segments", F.lit(depth + 1))
         pages = pages.withColumn("segment", segment)
         branch = ["host", "template", "segment"]
@@ -65,7 +66,9 @@ def path_templates(pages: DataFrame, min_pages: int = 20, z: float = 2.0, max_de
                   .agg(F.count("*").alias("n"), F.count("bad").alias("labelled"), F.sum("bad").alias("n_bad")))
         counts = stored(counts, "url-branches")
         whole = (counts.groupBy("host", "template")
-                 .agg(F.sum("labelled").alias("all_labelled"), F.sum("n_bad").alias("all_bad")))
+                 .agg(F.sum("n").alias("all_pages"), F.sum("labelled").alias("all_labelled"), F.sum("n_bad").alias("all_bad")))
+        if whole.filter(F.col("all_pages") >= min_pages).isEmpty():
+            break
         share = F.col("all_bad") / F.col("all_labelled")
         error = F.sqrt(F.greatest(share * (1 - share), F.lit(0.01)) / F.col("labelled"))
         literal = (counts.filter((F.col("n") >= min_pages) & (F.col("labelled") > 0))
@@ -77,7 +80,9 @@ def path_templates(pages: DataFrame, min_pages: int = 20, z: float = 2.0, max_de
                              .otherwise(F.concat("template", F.lit("/"),
                                                  F.when(F.col("literal"), F.col("segment")).otherwise("*"))))
                  .drop("literal"))
-    deeper = F.size("segments") > max_depth
+        if depth % STORED_LEVELS == STORED_LEVELS - 1:
+            pages = stored(pages, "url-levels")
+    deeper = F.size("segments") > depth
     return (pages.withColumn("template", F.when(deeper, F.concat("template", F.lit("/**"))).otherwise(F.col("template")))
             .drop("segments", "segment"))
 

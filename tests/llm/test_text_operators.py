@@ -164,3 +164,11 @@ def test_url_rules_and_templates(spark):
     assert (by_id[1].host, by_id[1].path, by_id[3].host, by_id[4].path, by_id[8].host) == ("shop.example.com", "/en/1", "", "", "Àb.org")
     assert {by_id[100 + i].verdict for i in range(60)} == {"block"} and {by_id[200 + i].verdict for i in range(60)} == {"allow"}
     assert by_id[101].template == "/spam/*"
+
+
+def test_branches_that_differ_deep_down_are_told_apart(spark):
+    pages = [(i, f"http://h.org/a/b/c/d/e/{'spam' if i % 3 == 0 else 'news'}/{i}") for i in range(180)]
+    labels = [(url, int("spam" in url)) for _, url in pages[::2]]
+    got = url_templates.judge_urls(spark.createDataFrame(pages, "page_id long, url string"),
+                                   spark.createDataFrame(labels, "url string, bad int"), [])
+    assert {r.page_id for r in got.filter("verdict = 'block'").collect()} == set(range(0, 180, 3))
