@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marktspur.llm import (decontamination, near_duplicates, neighbours, piece_codec, quality, site_lines, token_store,
-                           toxicity, url_templates, warc)
+from marktspur.llm import (byte_pairs, decontamination, near_duplicates, neighbours, piece_codec, quality, site_lines,
+                           token_store, toxicity, url_templates, warc)
 from marktspur.llm.tables import read_table, stored
 from marktspur.session import scratch_path
 
@@ -57,6 +57,15 @@ def piece_round_trip(spark: SparkSession, location: str, model: str = "piece_bpe
                     F.sha2(decode("ids"), 256).alias("decoded_sha256")))
 
 
+def byte_pair_round_trip(spark: SparkSession, location: str, ranks: str = "byte_bpe_50k.tiktoken") -> DataFrame:
+    """Every document encoded to byte-pair ids and decoded again, with digests of both."""
+    codec = byte_pairs.codec_for(spark, os.path.join(os.environ["TOKENIZER_DIR"], ranks))
+    docs = byte_pairs.encode_texts(read_table(spark, location, "documents").select("doc_id", "text"), codec)
+    return docs.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                       byte_pairs.packed_ids_digest(docs["ids"]).alias("ids_sha256"),
+                       F.sha2(byte_pairs.decode_ids(docs["ids"], codec), 256).alias("decoded_sha256"))
+
+
 def token_files(spark: SparkSession, location: str, tokenizer: str = "byte_bpe_50k.json") -> DataFrame:
     """Every document's ids written to ORC files in doc_id order, then read back: place, length, checksum."""
     folder = scratch_path(spark, "tokens")
