@@ -8,7 +8,6 @@ vocabulary knows.  Decoding joins ids to their bytes and puts them together in o
 from __future__ import annotations
 
 import base64
-import hashlib
 from collections.abc import Callable, Iterator
 
 import duckdb
@@ -18,7 +17,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from marktspur.llm.tables import kept_by_workers
 from marktspur.llm.words import int_lists, slices, split_words, spread
@@ -128,8 +127,6 @@ class BytePairCodec:
 
     def _learn(self, words: list[str]) -> None:
         """Add the ids of ``words``, packed as int32, to the known ones."""
-        if len(self.known) > self.remembered_words:  # keep the words of late, drop the others
-            self.older, self.known = self.known, {}
         short, as_bytes = [], []
         for word in words:
             data = word.encode()
@@ -146,16 +143,20 @@ class BytePairCodec:
             stop = start + WORDS_A_QUERY
             self.known.update(zip(short[start:stop], self._merge_short(as_bytes[start:stop]), strict=True))
 
-    def _encode_all(self, texts: list[str]) -> list[bytes]:
-        cut = [self.cut(text) for text in texts]
-        new = {word for words in cut for word in words if word not in self.known}
-        if new:
-            before = self.known
-            self._learn(list(new))
-            if before is not self.known:  # some words were dropped
-                self._learn(list({word for words in cut for word in words if word not in self.known}))
+    def _encode_all(self, texts: list[str], keep: bool) -> list[bytes]:
+        """Packed ids of each text; ``keep`` remembers them, as is done for single words."""
+        if len(self.known) > self.remembered_words:  # keep the words of late, drop the others
+            self.older, self.known = self.known, {}
+        found = list(map(self.known.get, texts))
+        new = [text for text, ids in zip(texts, found) if ids is None]
+        cut = [self.cut(text) for text in new]
+        self._learn(list({word for words in cut for word in words if word not in self.known}))
         known = self.known
-        return [known[words[0]] if len(words) == 1 else b"".join([known[word] for word in words]) for words in cut]
+        ids_of_new = [known[words[0]] if len(words) == 1 else b"".join([known[word] for word in words]) for words in cut]
+        if keep:
+            known.update(zip(new, ids_of_new))
+        rest = iter(ids_of_new)
+        return [next(rest) if ids is None else ids for ids in found]
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """list<int32> of the ids of each text (null: empty).
@@ -168,8 +169,8 @@ class BytePairCodec:
             whole = pc.match_substring_regex(some, r"[\s\v\x1c-\x1f\x{85}\pZ] ")
             offsets, codes, pieces = split_words(pc.if_else(whole, "", some))
             heads = pieces.take(pa.array(codes[offsets[:-1]]))
-            values = self._encode_all([" " + piece for piece in pieces.to_pylist()]
-                                      + pc.if_else(whole, some, heads).to_pylist())
+            values = self._encode_all([" " + piece for piece in pieces.to_pylist()], keep=True)
+            values += self._encode_all(pc.if_else(whole, some, heads).to_pylist(), keep=False)
             codes[offsets[:-1]] = len(pieces) + np.arange(len(some))
             parts.append(spread(offsets, codes, values))
         return int_lists(parts)
@@ -205,41 +206,44 @@ def codec_for(spark: SparkSession, ranks_path: str) -> Callable[[], BytePairCode
     return kept_by_workers(spark, BytePairCodec(read_ranks(ranks_path)))
 
 
-def encode_texts(docs: DataFrame, codec: Callable[[], BytePairCodec], text: str = "text", ids: str = "ids") -> DataFrame:
-    """``docs`` with the column ``ids`` (array<int>) in place of ``text``.
+def encode_texts(docs: DataFrame, codec: Callable[[], BytePairCodec], text: str = "text", ids: str = "ids",
+                 decoded: str | None = None) -> DataFrame:
+    """``docs`` with its ids in place of ``text``: binary, little-endian 32-bit integers, as token files hold them.
 
-    Null and empty texts have no ids.  Other columns stay; one named like ``ids`` is replaced.
+    ``decoded`` names one more column, of the bytes that those ids stand for.  Null and empty texts
+    have no ids.  Other columns stay, but for those that carry the new names.
     """
-    rows = docs.drop(ids) if ids != text else docs
+    rows = docs.drop(*{ids, decoded or ids} - {text})
     names = [ids if name == text else name for name in rows.columns]
-    schema = StructType([StructField(name, ArrayType(IntegerType()) if name == ids else field.dataType)
-                         for name, field in zip(names, rows.schema)])
+    fields = [StructField(name, BinaryType() if name == ids else field.dataType) for name, field in zip(names, rows.schema)]
+    if decoded:
+        fields.append(StructField(decoded, BinaryType()))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [codec().encode(column) if name == ids else column for name, column in zip(names, batch.columns)], names)
+            start = 0
+            for some in slices(batch.column(names.index(ids))):
+                found = codec().encode(some)
+                columns = [packed(found) if name == ids else column.slice(start, len(some)) for name, column in zip(names, batch.columns)]
+                start += len(some)
+                more = [codec().decode(found)] if decoded else []
+                yield pa.RecordBatch.from_arrays(columns + more, names + [decoded] * len(more))
+
+    return rows.mapInArrow(encoded, StructType(fields))
 
-    return rows.mapInArrow(encoded, schema)
+
+def packed(ids: pa.Array) -> pa.Array:
+    """Each list of ids as bytes."""
+    offsets = pa.array(np.asarray(ids.offsets) * 4, pa.int32())
+    return pa.Array.from_buffers(pa.binary(), len(ids), [None, offsets.buffers()[1], ids.values.buffers()[1]])
 
 
 def decode_ids(ids: Column, codec: Callable[[], BytePairCodec]) -> Column:
-    """The bytes that ``ids`` stand for; no bytes for null or no ids."""
+    """The bytes that packed ``ids`` stand for; no bytes for null or no ids."""
 
     @F.arrow_udf("binary")
-    def decode(lists: pa.Array) -> pa.Array:
-        return codec().decode(lists)
+    def decode(some: pa.Array) -> pa.Array:
+        lists = [np.frombuffer(data or b"", "<i4") for data in some.to_pylist()]
+        return codec().decode(pa.array(lists, pa.list_(pa.int32())))
 
     return decode(ids)
-
-
-def packed_ids_digest(ids: Column) -> Column:
-    """Lower-case hex SHA-256 of the ids as little-endian 32-bit integers."""
-
-    @F.arrow_udf("string")
-    def digest(lists: pa.Array) -> pa.Array:
-        offsets = (lists.offsets.to_numpy() * 4).tolist()
-        data = memoryview(np.ascontiguousarray(lists.values.to_numpy(), "<i4")).cast("B")
-        return pa.array([hashlib.sha256(data[a:b]).hexdigest() for a, b in zip(offsets, offsets[1:])], pa.string())
-
-    return digest(ids)

@@ -60,10 +60,10 @@ def piece_round_trip(spark: SparkSession, location: str, model: str = "piece_bpe
 def byte_pair_round_trip(spark: SparkSession, location: str, ranks: str = "byte_bpe_50k.tiktoken") -> DataFrame:
     """Every document encoded to byte-pair ids and decoded again, with digests of both."""
     codec = byte_pairs.codec_for(spark, os.path.join(os.environ["TOKENIZER_DIR"], ranks))
-    docs = byte_pairs.encode_texts(read_table(spark, location, "documents").select("doc_id", "text"), codec)
-    return docs.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                       byte_pairs.packed_ids_digest(docs["ids"]).alias("ids_sha256"),
-                       F.sha2(byte_pairs.decode_ids(docs["ids"], codec), 256).alias("decoded_sha256"))
+    docs = read_table(spark, location, "documents").select("doc_id", "text")
+    return (byte_pairs.encode_texts(docs, codec, decoded="decoded")
+            .select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                    F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")))
 
 
 def token_files(spark: SparkSession, location: str, tokenizer: str = "byte_bpe_50k.json") -> DataFrame:

@@ -1,6 +1,5 @@
 """Byte-pair ids by recursive SQL against the library that the vocabulary belongs to."""
 
-import hashlib
 import os
 import random
 
@@ -40,12 +39,11 @@ def test_documents_with_odd_columns(spark, ranks_path, library):
     docs = spark.createDataFrame([(1, "one two", "x", 5), (1, "one two", "x", 5), (None, None, None, None), (2, "", "y", 6)],
                                  "doc_id long, text string, ids string, value int")
     codec = B.codec_for(spark, ranks_path)
-    encoded = B.encode_texts(docs, codec)
+    encoded = B.encode_texts(docs, codec, decoded="value")
     assert encoded.columns == ["doc_id", "ids", "value"]
-    got = encoded.select("doc_id", "ids", B.packed_ids_digest(encoded["ids"]).alias("digest"),
-                         B.decode_ids(encoded["ids"], codec).alias("back")).collect()
-    ids = library.encode_ordinary("one two")
-    assert sorted((r.doc_id or 0, r.ids, bytes(r.back)) for r in got) == [
-        (0, [], b""), (1, ids, b"one two"), (1, ids, b"one two"), (2, [], b"")]
-    assert {r.digest for r in got if r.ids} == {hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest()}
+    got = encoded.withColumn("back", B.decode_ids(encoded["ids"], codec)).collect()
+    ids = np.array(library.encode_ordinary("one two"), "<u4").tobytes()
+    assert sorted((r.doc_id or 0, bytes(r.ids), bytes(r.value)) for r in got) == [
+        (0, b"", b""), (1, ids, b"one two"), (1, ids, b"one two"), (2, b"", b"")]
+    assert all(r.back == r.value for r in got)
     assert B.encode_texts(docs.limit(0), codec).count() == 0
