@@ -119,27 +119,48 @@ def containers(root: Element) -> list[Element]:
     return [el for el in root.descendants() if _matches(el, "li", "aditem")]
 
 
-def container_fields(item: Element) -> dict:
-    """Raw field texts of one listing container."""
-    title_el = None
+def title_link(item: Element) -> Element | None:
     for anc_class_or_tag, tag in TITLE_SELECTORS:
         if anc_class_or_tag.startswith("."):
             cls = anc_class_or_tag[1:]
-            title_el = _first(item, lambda e, c=cls: e.tag == tag and e.has_ancestor(lambda a: a.has_class(c)))
+            found = _first(item, lambda e: e.tag == tag and e.has_ancestor(lambda a: a.has_class(cls)))
         else:
-            title_el = _first(item, lambda e, t=anc_class_or_tag: e.tag == tag and e.has_ancestor(lambda a: a.tag == t))
-        if title_el is not None:
-            break
-    price_el = None
-    for cls in PRICE_CLASSES:
-        price_el = _first(item, lambda e, c=cls: e.has_class(c))
-        if price_el is not None:
-            break
-    loc_el = None
-    for cls in LOCATION_CLASSES:
-        loc_el = _first(item, lambda e, c=cls: e.has_class(c))
-        if loc_el is not None:
-            break
+            found = _first(item, lambda e: e.tag == tag and e.has_ancestor(lambda a: a.tag == anc_class_or_tag))
+        if found is not None:
+            return found
+    return None
+
+
+def first_of_classes(item: Element, classes: list[str]) -> Element | None:
+    """The first element of the first class that has any."""
+    for cls in classes:
+        found = _first(item, lambda e: e.has_class(cls))
+        if found is not None:
+            return found
+    return None
+
+
+def page_yield(html: str, with_counts: bool) -> dict:
+    """How many containers of a page still hold each field, without the fields' texts."""
+    root = parse_tree(html)
+    items = containers(root)
+    return {
+        "containers": len(items),
+        "with_adid": sum(bool(item.attrs.get("data-adid")) for item in items),
+        "with_title": sum(title_link(item) is not None for item in items),
+        "with_price": sum(first_of_classes(item, PRICE_CLASSES) is not None for item in items),
+        "with_location": sum(first_of_classes(item, LOCATION_CLASSES) is not None for item in items),
+        "with_image": sum(_first(item, lambda e: e.tag == "img") is not None for item in items),
+        "count_texts": count_texts(root) if with_counts else None,
+        "page_text": root.text() if with_counts else None,
+    }
+
+
+def container_fields(item: Element) -> dict:
+    """Raw field texts of one listing container."""
+    title_el = title_link(item)
+    price_el = first_of_classes(item, PRICE_CLASSES)
+    loc_el = first_of_classes(item, LOCATION_CLASSES)
     img = _first(item, lambda e: e.tag == "img" and e.has_ancestor(lambda a: a.has_class("aditem-image")))
     if img is None:
         img = _first(item, lambda e: e.tag == "img")

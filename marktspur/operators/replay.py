@@ -49,13 +49,18 @@ class Replay:
     state: DataFrame      # final listing state, LISTING_COLUMNS
     verdicts: DataFrame   # run_id, listing_id, category_id, status, reposted_as_id
     new: DataFrame        # listings first seen per run, with their row after that run
+    captured: DataFrame   # run_id, category_id: successful captures
+    seen: DataFrame       # run_id, listing_id: sightings that refreshed a listing
 
 
 def replay_runs(state0: DataFrame, sightings: DataFrame, outcomes: DataFrame,
                 categories: DataFrame, runs: DataFrame | None = None,
-                materialize=None) -> Replay:
+                materialize=None, judging: DataFrame | None = None) -> Replay:
     """Apply the runs in ``runs`` (default: every run with sightings), in run order.
 
+    ``judging`` (run_id, category_id) names the successful captures that may classify listings
+    they did not see; by default all.  The others still add and refresh listings.
+
     ``sightings``: output of ``sightings_from_items`` (all categories, ok or not).
     ``materialize``: callable DataFrame -> DataFrame that stores the shared
     intermediate tables once; by default a reliable checkpoint when the session has a
@@ -91,7 +96,8 @@ def replay_runs(state0: DataFrame, sightings: DataFrame, outcomes: DataFrame,
 
     # Next successful run of the listing's category after each event's run.
     probes = events.select("h", "run_id").distinct().withColumn("kind", F.lit(1))
-    ok_rows = ok.select(F.col("category_id").alias("h"), "run_id").withColumn("kind", F.lit(0))
+    judges = ok if judging is None else ok.join(judging, ["run_id", "category_id"], "left_semi")
+    ok_rows = judges.select(F.col("category_id").alias("h"), "run_id").withColumn("kind", F.lit(0))
     after = (Window.partitionBy("h").orderBy("run_id", "kind")
              .rowsBetween(1, Window.unboundedFollowing))
     next_ok = (probes.unionByName(ok_rows)
@@ -137,7 +143,8 @@ def replay_runs(state0: DataFrame, sightings: DataFrame, outcomes: DataFrame,
     depths = categories.select(F.col("id").alias("category_id"), (F.col("max_pages") * PAGE_SIZE).alias("depth"))
     verdicts = cut(decide(missing, thumb, attr, counts, depths, by=["run_id"]))
 
-    return Replay(state=_final_state(state0, collapsed, segments, verdicts, home), verdicts=verdicts, new=new)
+    return Replay(state=_final_state(state0, collapsed, segments, verdicts, home), verdicts=verdicts, new=new,
+                  captured=ok, seen=collapsed.select("run_id", "listing_id"))
 
 
 def new_listings_by_run(collapsed: DataFrame, first_runs: DataFrame) -> DataFrame:
@@ -202,6 +209,32 @@ def _final_state(state0: DataFrame, collapsed: DataFrame, segments: DataFrame,
                     last("seller_rating").alias("seller_rating")))
 
 
+def category_depth_pressure(replay: Replay, categories: DataFrame) -> DataFrame:
+    """Per replayed capture: new posts against the tracked depth, and how many vanished listings were classed sold."""
+    key = ["run_id", "category_id"]
+    vanished = replay.verdicts.groupBy(*key).agg(F.count("*").alias("vanished"), F.count_if(F.col("status") == "sold").alias("sold"))
+    depths = categories.select(F.col("id").alias("category_id"), (F.col("max_pages") * PAGE_SIZE).cast("int").alias("depth"))
+    count = lambda name: F.coalesce(name, F.lit(0)).cast("bigint")
+    return (count_new_organic(replay.new, replay.captured, by=["run_id"])
+            .join(vanished, key, "left").join(depths, "category_id", "left")
+            .select(*key, "new_count", "depth", F.try_divide("new_count", "depth").alias("pressure"),
+                    count("vanished").alias("vanished"), count("sold").alias("sold"), F.try_divide("sold", "vanished").alias("sold_share")))
+
+
+def lifecycle_verdict_accuracy(replay: Replay, completeness: DataFrame) -> DataFrame:
+    """How many verdicts of each kind were followed by a return of the listing, by completeness of the capture that judged.
+
+    ``completeness``: output of ``capture_completeness``.  A listing's last sighting decides for all
+    its verdicts, so no verdict is paired with every later sighting.
+    """
+    last = replay.seen.groupBy("listing_id").agg(F.max("run_id").alias("last_run"))
+    complete = completeness.select("run_id", "category_id", "complete")
+    return (replay.verdicts.join(last, "listing_id", "left").join(complete, ["run_id", "category_id"], "left")
+            .groupBy("category_id", "status", F.coalesce("complete", F.lit(False)).alias("complete"))
+            .agg(F.count("*").alias("verdicts"), F.count_if(F.col("last_run") > F.col("run_id")).alias("seen_again"))
+            .withColumn("seen_again_share", F.col("seen_again") / F.col("verdicts")))
+
+
 def vanished_listing_outcomes(verdicts: DataFrame, runs: DataFrame) -> DataFrame:
     """Per replayed run: listings that vanished, by verdict."""
     counts = verdicts.groupBy("run_id").agg(

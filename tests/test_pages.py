@@ -142,3 +142,19 @@ def test_parse_runs_without_the_package_on_workers(tmp_path):
                          text=True, timeout=300)
     assert out.returncode == 0, out.stderr[-2000:]
     assert int(out.stdout.strip().splitlines()[-1]) > 0
+
+
+def test_extraction_yield_with_each_field_missing_in_turn(spark):
+    # Made-up containers: the first has every field, each of the others lacks one.
+    fields = {"with_title": '<h2><a href="/x">T</a></h2>', "with_price": '<p class="aditem-detail-price"></p>',
+              "with_location": '<p class="new aditem-details"></p>', "with_image": "<img>"}
+    box = lambda adid, left_out=None: f'<li class="aditem"{adid}>{"".join(v for k, v in fields.items() if k != left_out)}</li>'
+    adid = ' data-adid="5"'
+    html = "<h1>9 Anzeigen</h1>" + box(adid) + box(' data-adid=""') + box("") + "".join(box(adid, name) for name in fields)
+    got = P.extraction_yield(raw(spark, [
+        page(1, "category", 7, 1, html), page(1, "category", 7, 1, "<p>a later copy</p>", seconds=9),
+        page(1, "category", 7, 2, '<li class="aditem-new"><img></li>'), page(1, "category", 7, 3, None, "timeout"),
+        page(1, "keyword", 7, 1, '<article class="aditem"></article>' + html.replace("9 A", "A")), page(2, "category", 7, 1, None)])).collect()
+    assert {tuple(r)[:2]: tuple(r)[2:] for r in got} == {
+        (1, "category"): (2, 1, 1, 1, 7, 5, 6, 6, 6, 6), (1, "keyword"): (1, 1, 0, 0, 1, 0, 0, 0, 0, 0)}
+    assert P.extraction_yield(raw(spark, [])).count() == 0

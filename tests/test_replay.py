@@ -1,5 +1,6 @@
 """The one-pass replay equals applying the runs one at a time."""
 
+from collections import Counter
 from functools import reduce
 
 import pytest
@@ -9,27 +10,62 @@ from pyspark.sql import functions as F
 from marktspur.operators import lifecycle as L
 from marktspur.operators import replay as RP
 from marktspur.operators.sightings import sightings_from_items
+from marktspur.plans import replay_jobs as J
 from marktspur.sources.tables import Tables
 
 
-@pytest.mark.parametrize("scale", ["sf0.001"])
-def test_replay_equals_run_by_run(spark, data_dir, scale):
-    t = Tables(spark, f"{data_dir}/{scale}")
-    sightings = sightings_from_items(t.page_items).checkpoint()
-    result = RP.replay_runs(t.listings, sightings, t.target_outcomes, t.categories,
-                            materialize=lambda df: df.checkpoint())
-    state = t.listings
-    verdicts = []
+def run_by_run(t, sightings, complete):
+    """Final state, verdicts, K per category and refreshed listings, one run after another."""
+    state, verdicts, counts, seen = t.listings, [], [], []
     for run_id in sorted(r.run_id for r in t.page_items.select("run_id").distinct().collect()):
         run = L.prepare_run(state, sightings, t.target_outcomes, t.categories, run_id)
-        v = L.infer_lifecycle(run).withColumn("run_id", F.lit(run_id).cast("bigint")).checkpoint()
-        verdicts.append(v)
-        state = L.apply_category_run(run, v.drop("run_id")).checkpoint()
-    loop = reduce(lambda a, b: a.unionByName(b), verdicts)
+        found = L.infer_lifecycle_full(run) if complete is None else L.infer_lifecycle_full(run).join(
+            complete.where(F.col("run_id") == run_id), "category_id", "left_semi")
+        found = found.withColumn("run_id", F.lit(run_id).cast("bigint")).checkpoint()
+        verdicts.append(found)
+        counts += [(run_id, r.category_id, r.new_count) for r in L.new_listing_counts(run).collect()]
+        seen += [(r.listing_id, run_id) for r in run.collapsed.select("listing_id").collect()]
+        state = L.apply_category_run(run, found).checkpoint()
+    return state, reduce(lambda a, b: a.unionByName(b), verdicts), counts, seen
+
+
+@pytest.mark.parametrize("scale, guarded", [("sf0.001", False), ("sf0.001", True)])
+def test_replay_equals_run_by_run(spark, data_dir, scale, guarded):
+    location = f"{data_dir}/{scale}"
+    t = Tables(spark, location)
+    sightings = sightings_from_items(t.page_items).checkpoint()
+    completeness = L.capture_completeness(t.page_items, t.target_outcomes, t.categories).checkpoint()
+    complete = completeness.where("complete").select("run_id", "category_id") if guarded else None
+    state, loop, counts, seen = run_by_run(t, sightings, complete)
+    result = RP.replay_runs(t.listings, sightings, t.target_outcomes, t.categories,
+                            materialize=lambda df: df.checkpoint(), judging=complete)
     got = result.verdicts.select(*loop.columns)
     assert got.exceptAll(loop).count() == 0 and loop.exceptAll(got).count() == 0
     assert result.state.exceptAll(state).count() == 0 and state.exceptAll(result.state).count() == 0
     assert loop.count() > 0
+    if guarded:
+        stored = J.guarded_listing_state(spark, location)
+        assert stored.exceptAll(state).count() == 0 and stored.count() == state.count()
+        return
+    # The reports over the replay, counted by hand from the loop.
+    rows, last = loop.collect(), dict(sorted(seen, key=lambda s: s[1]))
+    vanished = Counter((r.run_id, r.category_id) for r in rows)
+    sold = Counter((r.run_id, r.category_id) for r in rows if r.status == "sold")
+    depth = {c.id: c.max_pages * 25 for c in t.categories.collect()}
+    pressure = {(r.run_id, r.category_id): r for r in J.category_depth_pressure(spark, location).collect()}
+    assert len(pressure) == len(counts)
+    for run, category, new in counts:
+        row, key = pressure[run, category], (run, category)
+        assert (row.new_count, row.depth, row.vanished, row.sold) == (new, depth.get(category), vanished[key], sold[key])
+        assert row.sold_share == (sold[key] / vanished[key] if vanished[key] else None)
+    whole = {(r.run_id, r.category_id) for r in completeness.where("complete").collect()}
+    verdicts, again = Counter(), Counter()
+    for r in rows:
+        key = r.category_id, r.status, (r.run_id, r.category_id) in whole
+        verdicts[key] += 1
+        again[key] += last.get(r.listing_id, -1) > r.run_id
+    accuracy = J.lifecycle_verdict_accuracy(spark, location).collect()
+    assert {tuple(r)[:3]: (r.verdicts, r.seen_again) for r in accuracy} == {k: (n, again[k]) for k, n in verdicts.items()}
 
 
 def test_reactivation_keeps_link(spark):
