@@ -49,12 +49,11 @@ def url_verdicts(spark: SparkSession, location: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, location: str, model: str = "piece_bpe_32k.model") -> DataFrame:
     """Every document encoded to SentencePiece ids and decoded again, with digests of both."""
-    encode, decode = piece_codec.piece_functions(spark, os.path.join(os.environ["TOKENIZER_DIR"], model))
     docs = read_table(spark, location, "documents")
-    return (docs.select("doc_id", encode("text").alias("ids"))
-            .select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                    piece_codec.ids_digest(F.col("ids")).alias("ids_sha256"),
-                    F.sha2(decode("ids"), 256).alias("decoded_sha256")))
+    trip = piece_codec.round_trip(docs["text"], spark, os.path.join(os.environ["TOKENIZER_DIR"], model))
+    return (docs.select("doc_id", trip.alias("trip"))
+            .select("doc_id", F.size("trip.ids").cast("long").alias("n_tokens"),
+                    piece_codec.ids_digest(F.col("trip.ids")).alias("ids_sha256"), F.sha2("trip.text", 256).alias("decoded_sha256")))
 
 
 def byte_pair_round_trip(spark: SparkSession, location: str, ranks: str = "byte_bpe_50k.tiktoken") -> DataFrame:

@@ -202,6 +202,19 @@ def piece_functions(spark: SparkSession, model_path: str):
     return encode, decode
 
 
+def round_trip(texts: Column, spark: SparkSession, model_path: str) -> Column:
+    """struct<ids, text>: the ids of each text and what they decode to, both from one encoding."""
+    with open(model_path, "rb") as file:
+        codec = kept_by_workers(spark, PieceCodec(file.read()))
+
+    @F.arrow_udf("struct<ids: array<int>, text: string>")
+    def there_and_back(some: pa.Array) -> pa.Array:
+        ids = codec().encode(some)
+        return pa.StructArray.from_arrays([ids, codec().decode(ids)], ["ids", "text"])
+
+    return there_and_back(texts)
+
+
 def ids_digest(ids: Column) -> Column:
     """Lower-case hex SHA-256 of the decimal ids joined by commas."""
     return F.sha2(F.array_join(ids.cast("array<string>"), ","), 256)
