@@ -2,7 +2,7 @@
 
 The tracker's database enforced keys and foreign keys; Parquet does not, so the same
 rules run here as jobs: deletes cascade by anti-joins, and ``validate_tables`` reports
-every row that breaks a key, not-null or reference rule so it can be kept out of
+every row that breaks a key, not-null, reference or length rule so it can be kept out of
 downstream jobs.  State is always written as a new version, never in place.
 
 New dimension ids continue after the current maximum in the order of the new keys.
@@ -17,17 +17,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marktspur.operators.lifecycle import LISTING_COLUMNS
-from marktspur.schemas import KEYS, REFERENCES, TABLES
+from marktspur.schemas import KEYS, LENGTHS, REFERENCES, ROW_IDS, TABLES
 
 VALIDATION_COLUMNS = ["table_name", "rule", "column_name", "row_key"]
 
-# Columns naming a row in violation reports, for tables without a single key.
-ROW_KEY_COLUMNS = {
-    "page_items": ["run_id", "category_id", "page_num", "item_idx"],
-    "raw_pages": ["run_id", "target_id", "page_num"],
-    "target_outcomes": ["run_id", "target_id"],
-}
-
 
 def _max_id(df: DataFrame) -> int:
     value = df.agg(F.max("id")).first()[0]
@@ -140,13 +133,13 @@ def backfill_listings(rows: DataFrame) -> DataFrame:
 
 
 def _row_key(table: str) -> F.Column:
-    if table in ROW_KEY_COLUMNS:
-        return F.concat_ws("/", *[F.col(c).cast("string") for c in ROW_KEY_COLUMNS[table]])
+    if table in ROW_IDS:
+        return F.concat_ws("/", *[F.col(c).cast("string") for c in ROW_IDS[table]])
     return F.col(KEYS[table][0]).cast("string")
 
 
 def validate_tables(tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per violation: duplicate_key, not_null or orphan.  A row that was stored
+    """One row per violation: duplicate_key, not_null, orphan or too_long.  A row that was stored
     twice is reported once."""
     parts = []
     for name, keys in KEYS.items():
@@ -166,6 +159,11 @@ def validate_tables(tables: dict[str, DataFrame]) -> DataFrame:
                      .where(F.col("column_name").isNotNull())
                      .select(F.lit(name).alias("table_name"), F.lit("not_null").alias("rule"),
                              "column_name", "row_key"))
+    for name, lengths in LENGTHS.items():
+        if name in tables:
+            flags = F.array(*[F.when(F.char_length(c) > most, F.lit(c)) for c, most in lengths.items()])
+            parts.append(tables[name].select(F.lit(name).alias("table_name"), F.lit("too_long").alias("rule"),
+                                             F.explode(F.array_compact(flags)).alias("column_name"), _row_key(name).alias("row_key")))
     for child, column, parent, parent_column in REFERENCES:
         if child not in tables or parent not in tables:
             continue
@@ -191,6 +189,6 @@ def without_violations(tables: dict[str, DataFrame], violations: DataFrame) -> d
             repeated = found.where((F.col("rule") == "duplicate_key") & (F.col("column_name") == key))
             clean = clean.join(repeated.select(F.col("row_key").alias("_bad")),
                                F.col(key).cast("string") == F.col("_bad"), "left_anti")
-        orphans = found.where(F.col("rule") == "orphan").select(F.col("row_key").alias("_bad"))
-        out[name] = clean.join(orphans, _row_key(name) == F.col("_bad"), "left_anti")
+        single = found.where(F.col("rule").isin("orphan", "too_long")).select(F.col("row_key").alias("_bad"))
+        out[name] = clean.join(single, _row_key(name) == F.col("_bad"), "left_anti")
     return out

@@ -1,25 +1,18 @@
 """DuckDB statement of the row-validation rules, an independent check for the tests.
 
 Built from the declared schemas: duplicate declared keys, nulls in required columns,
-and foreign keys without a parent.
+foreign keys without a parent, and texts that are too long.
 """
 
-from marktspur.schemas import KEYS, REFERENCES, TABLES
-
-ROW_KEYS = {
-    "page_items": ["run_id", "category_id", "page_num", "item_idx"],
-    "raw_pages": ["run_id", "target_id", "page_num"],
-    "target_outcomes": ["run_id", "target_id"],
-}
-
+from marktspur.schemas import KEYS, LENGTHS, REFERENCES, ROW_IDS, TABLES
 
 def _source(table: str) -> str:
-    return f"(SELECT DISTINCT * FROM {table})" if table in ("page_items", "target_outcomes") else table
+    return f"(SELECT DISTINCT * FROM {table})" if table in ("page_items", "target_outcomes", "keyword_items") else table
 
 
 def _row_key(table: str) -> str:
-    if table in ROW_KEYS:
-        return "concat_ws('/', " + ", ".join(f"{c}::VARCHAR" for c in ROW_KEYS[table]) + ")"
+    if table in ROW_IDS:
+        return "concat_ws('/', " + ", ".join(f"{c}::VARCHAR" for c in ROW_IDS[table]) + ")"
     return f"{KEYS[table][0]}::VARCHAR"
 
 
@@ -39,6 +32,9 @@ def _validation_sql() -> str:
         parts.append(f"SELECT '{child}', 'orphan', '{column}', {_row_key(child)} FROM {_source(child)} c "
                      f"WHERE c.{column} IS NOT NULL AND c.{column} NOT IN "
                      f"(SELECT {parent_column} FROM {parent} WHERE {parent_column} IS NOT NULL)")
+    for table, lengths in LENGTHS.items():
+        parts += [f"SELECT '{table}', 'too_long', '{column}', {_row_key(table)} FROM {table} WHERE length({column}) > {most}"
+                  for column, most in lengths.items()]
     return "SELECT DISTINCT * FROM (\n" + "\nUNION ALL\n".join(parts) + "\n)"
 
 

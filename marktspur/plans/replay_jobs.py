@@ -30,17 +30,19 @@ def replay(spark: SparkSession, location: str) -> RP.Replay:
     return RP.replay_runs(t.listings, sightings, t.target_outcomes, t.categories, runs, materialize=cut)
 
 
-def replay_all_runs(spark: SparkSession, location: str, guarded: bool = False) -> tuple[RP.Replay, DataFrame]:
+def replay_all_runs(spark: SparkSession, location: str, guarded: bool = False,
+                    tables: dict[str, DataFrame] | None = None) -> tuple[RP.Replay, DataFrame]:
     """Every run with page items applied to the listings, and how complete each capture was.
 
     ``guarded``: incomplete captures do not judge listings that they did not show.
+    ``tables`` take the place of those at ``location``.
     """
-    t = Tables(spark, location)
+    t = tables or Tables(spark, location)
     cut = checkpointed(spark)
-    completeness = cut(capture_completeness(t.page_items, t.target_outcomes, t.categories))
+    completeness = cut(capture_completeness(t["page_items"], t["target_outcomes"], t["categories"]))
     judging = completeness.where("complete").select("run_id", "category_id") if guarded else None
-    done = RP.replay_runs(t.listings, cut(sightings_from_items(t.page_items)), t.target_outcomes, t.categories,
-                          t.page_items.select("run_id").distinct(), materialize=cut, judging=judging)
+    done = RP.replay_runs(t["listings"], cut(sightings_from_items(t["page_items"])), t["target_outcomes"], t["categories"],
+                          t["page_items"].select("run_id").distinct(), materialize=cut, judging=judging)
     return done, completeness
 
 

@@ -101,7 +101,7 @@ def best_time_to_post_top10(spark: SparkSession, location: str) -> DataFrame:
 
 
 def load_validated_tables(spark: SparkSession, location: str, store: str | None = None) -> DataFrame:
-    """Every row of the tracker tables that breaks a key, not-null or reference rule,
+    """Every row of the tracker tables that breaks a key, not-null, reference or length rule,
     written as a violations table (``validated_tables`` then leaves those rows out)."""
     from marktspur.operators.maintenance import validate_tables
     from marktspur.schemas import TABLES

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marktspur.operators.snapshots import category_snapshot as snapshot_rows
 from marktspur.plans import pipeline as PL
-from marktspur.plans.replay_jobs import checkpointed
+from marktspur.plans.replay_jobs import checkpointed, replay_all_runs
+from marktspur.plans.report_jobs import load_validated_tables, validated_tables
 from marktspur.session import scratch_path
 from marktspur.sources.tables import Tables, read_runs, write_and_read, write_runs
 
@@ -24,13 +25,15 @@ def category_snapshot(spark: SparkSession, location: str, store: str | None = No
 
 
 def category_run_from_pages(spark: SparkSession, location: str, store: str | None = None) -> DataFrame:
-    """Run the category job over the captured HTML pages, starting from the listings
-    table; writes snapshots, verdicts, alerts, ledger and a new state version to the
-    store and returns the ledger rows of those runs."""
-    t = Tables(spark, location)
+    """Run the category job over the captured HTML pages, on the listing state that the runs
+    before them leave.  Rows that break a rule of the tables take no part.  Writes violations,
+    snapshots, verdicts, alerts, ledger and a new state version to the store and returns the
+    ledger rows of those runs."""
     store = store or scratch_path(spark, "category-runs")
-    outputs = PL.category_runs_from_pages(t.raw_pages, t.categories, t.search_keywords, t.listings,
-                                          t.search_snapshots, t.scrape_runs, checkpointed(spark))
+    t = validated_tables(spark, location, load_validated_tables(spark, location, os.path.join(store, "violations")))
+    state = checkpointed(spark)(replay_all_runs(spark, location, tables=t)[0].state)
+    outputs = PL.category_runs_from_pages(t["raw_pages"], t["categories"], t["search_keywords"], state,
+                                          t["search_snapshots"], t["scrape_runs"], checkpointed(spark))
     PL.write_outputs(outputs, store, uuid.uuid4().hex[:12])
     return read_runs(spark, os.path.join(store, "ledger"), outputs.ledger.schema).select(
         "run_id", "run_type", "started_at", "finished_at", "status", "items_processed", "error_message")

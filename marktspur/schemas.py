@@ -70,6 +70,10 @@ SEARCH_SNAPSHOTS = _schema(
     ("scraped_at", TimestampType(), False), ("result_count", IntegerType(), False),
     ("avg_price_sample", PRICE, True))
 
+KEYWORD_ITEMS = _schema(
+    ("run_id", LongType(), False), ("keyword_id", LongType(), False), ("item_idx", IntegerType(), False),
+    ("observed_at", TimestampType(), False), ("price_text", StringType(), True))
+
 TABLES: dict[str, StructType] = {
     "categories": CATEGORIES,
     "search_keywords": SEARCH_KEYWORDS,
@@ -80,6 +84,7 @@ TABLES: dict[str, StructType] = {
     "listings": LISTINGS,
     "category_snapshots": CATEGORY_SNAPSHOTS,
     "search_snapshots": SEARCH_SNAPSHOTS,
+    "keyword_items": KEYWORD_ITEMS,
 }
 
 # Declared keys: one value per row.
@@ -97,6 +102,15 @@ ROW_IDS: dict[str, list[str]] = {
     "target_outcomes": ["run_id", "target_type", "target_id"],
     "raw_pages": ["run_id", "target_type", "target_id", "page_num"],
     "page_items": ["run_id", "category_id", "page_num", "item_idx"],
+    "keyword_items": ["run_id", "keyword_id", "item_idx"],
+}
+
+# Most characters that a column may hold.
+LENGTHS: dict[str, dict[str, int]] = {
+    "categories": {"category_code": 50, "category_name": 100},
+    "search_keywords": {"keyword": 100},
+    "scrape_runs": {"run_type": 50},
+    "listings": {"listing_id": 50, "reposted_as_id": 50, "seller_rating": 50, "status": 20},
 }
 
 # Foreign keys: (child table, child column, parent table, parent column).
@@ -109,4 +123,6 @@ REFERENCES: list[tuple[str, str, str, str]] = [
     ("page_items", "run_id", "scrape_runs", "id"),
     ("raw_pages", "run_id", "scrape_runs", "id"),
     ("target_outcomes", "run_id", "scrape_runs", "id"),
+    ("keyword_items", "keyword_id", "search_keywords", "id"),
+    ("keyword_items", "run_id", "scrape_runs", "id"),
 ]

@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TRACKER_TABLES = ["categories", "search_keywords", "scrape_runs", "target_outcomes", "raw_pages",
-                  "page_items", "listings", "category_snapshots", "search_snapshots"]
+                  "page_items", "listings", "category_snapshots", "search_snapshots", "keyword_items"]
 
 
 def duck(location: str) -> duckdb.DuckDBPyConnection:
