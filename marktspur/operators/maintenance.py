@@ -100,9 +100,10 @@ def cascade_delete(tables: dict[str, DataFrame], category_ids: DataFrame,
     dropped = listings.join(category_ids.select(F.col("id").alias("category_id")), "category_id", "left_semi")
     kept = listings.join(dropped.select("listing_id"), "listing_id", "left_anti")
     gone = dropped.select(F.col("listing_id").alias("reposted_as_id"), F.lit(True).alias("_gone"))
-    relinked = kept.join(gone, "reposted_as_id", "left")
-    new_listings = relinked.withColumn(
-        "reposted_as_id", F.when(F.col("_gone").isNull(), F.col("reposted_as_id"))).select(*LISTING_COLUMNS)
+    linked = F.col("reposted_as_id").isNotNull()  # most listings have no link and take no part in the join
+    relinked = kept.where(linked).join(gone, "reposted_as_id", "left")
+    new_listings = (relinked.withColumn("reposted_as_id", F.when(F.col("_gone").isNull(), F.col("reposted_as_id")))
+                    .select(*LISTING_COLUMNS).unionByName(kept.where(~linked).select(*LISTING_COLUMNS)))
     cleared = relinked.where(F.col("_gone").isNotNull()).count()
     out = {"categories": cats, "category_snapshots": cat_snaps, "listings": new_listings,
            "search_keywords": kws, "search_snapshots": kw_snaps}
@@ -179,16 +180,22 @@ def without_violations(tables: dict[str, DataFrame], violations: DataFrame) -> d
     """The tables without the rows that ``violations`` reports.
 
     A repeated key takes out the rows that share it, found by the column that the report
-    names; a missing required value takes out its row even if that has no key.
+    names; a missing required value takes out its row even if that has no key.  A rule that
+    nothing in a table breaks costs nothing there: a sound table stays a plain scan.
     """
+    broken = {tuple(r) for r in violations.select("table_name", "rule", "column_name").distinct().collect()}
     out = {}
-    for name, df in tables.items():
-        clean = df.dropna(subset=[f.name for f in TABLES[name].fields if not f.nullable])
+    for name, clean in tables.items():
+        missing = [column for table, rule, column in broken if (table, rule) == (name, "not_null")]
+        clean = clean.dropna(subset=missing) if missing else clean
         found = violations.where(F.col("table_name") == name)
         for key in KEYS.get(name, []):
-            repeated = found.where((F.col("rule") == "duplicate_key") & (F.col("column_name") == key))
-            clean = clean.join(repeated.select(F.col("row_key").alias("_bad")),
-                               F.col(key).cast("string") == F.col("_bad"), "left_anti")
-        single = found.where(F.col("rule").isin("orphan", "too_long")).select(F.col("row_key").alias("_bad"))
-        out[name] = clean.join(single, _row_key(name) == F.col("_bad"), "left_anti")
+            if (name, "duplicate_key", key) in broken:
+                repeated = found.where((F.col("rule") == "duplicate_key") & (F.col("column_name") == key))
+                clean = clean.join(repeated.select(F.col("row_key").alias("_bad")),
+                                   F.col(key).cast("string") == F.col("_bad"), "left_anti")
+        if any(table == name and rule in ("orphan", "too_long") for table, rule, _ in broken):
+            single = found.where(F.col("rule").isin("orphan", "too_long")).select(F.col("row_key").alias("_bad"))
+            clean = clean.join(single, _row_key(name) == F.col("_bad"), "left_anti")
+        out[name] = clean
     return out

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from marktspur.schemas import TABLES
+from marktspur.session import scratch_path
 
 
 def table_path(location: str, name: str) -> str:
@@ -58,8 +59,13 @@ def write_runs(df: DataFrame, path: str, runs: DataFrame | None = None) -> None:
     """Write ``df`` one ``run_id`` partition at a time; a rewritten run replaces only its own rows.
 
     ``runs`` (run_id) names the runs that ``df`` speaks for.  One that has no rows any more
-    is written as an empty partition, so its earlier rows don't stay.
+    is written as an empty partition, so its earlier rows don't stay.  ``df`` is computed once:
+    which runs it lacks is read from a staged copy.
     """
+    if runs is not None:
+        staged = scratch_path(df.sparkSession, "run-rows")
+        df.write.parquet(staged)
+        df = df.sparkSession.read.schema(df.schema).parquet(staged)
     rows = df.withColumn("_present", F.lit(True))
     if runs is not None:
         absent = runs.select(F.col("run_id").cast("long").alias("run_id")).distinct().join(df.select("run_id"), "run_id", "left_anti")

@@ -21,6 +21,19 @@ def test_run_partitions_keep_types_and_forget_withdrawn_rows(spark, tmp_path):
     assert read_runs(spark, nothing, rows.schema).count() == 0
 
 
+def test_rows_of_runs_are_computed_once(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(40).selectExpr("id % 3 AS run_id", "id").mapInArrow(count, "run_id long, id long")
+    write_runs(rows, str(tmp_path / "rows"), spark.range(5).toDF("run_id"))
+    assert computed.value == 40 and read_runs(spark, str(tmp_path / "rows"), rows.schema).count() == 40
+
+
 def test_exactly_the_violating_rows_go(spark):
     loose = lambda schema: ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema)
     categories = spark.createDataFrame(
