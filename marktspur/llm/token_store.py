@@ -23,7 +23,8 @@ from marktspur.llm.words import int_lists, slices, split_words, spread
 
 SPACE = "Ġ"  # a space, in the alphabet of byte-level tokens
 ORC_OPTIONS = {"orc.stripe.size": str(32 << 20), "orc.row.index.stride": "2000", "orc.create.index": "true",
-               "orc.bloom.filter.columns": "doc_id", "orc.bloom.filter.fpp": "0.01", "compression": "zstd"}
+               "orc.bloom.filter.columns": "doc_id", "orc.bloom.filter.fpp": "0.01", "compression": "zstd",
+               "maxRecordsPerFile": "0"}  # places are counted per task, so a task must not start a second file
 
 
 class WordEncoder:

@@ -51,7 +51,9 @@ def test_word_encoder_equals_the_library(tokenizers_dir):
 def test_token_store_places_documents(spark, tokenizers_dir):
     rows = [(5, "five"), (1, "one two"), (3, None), (3, "again"), (None, "no id"), (9, "")]
     docs, folder = spark.createDataFrame(rows, "doc_id long, text string"), scratch_path(spark, "tokens")
-    token_store.write_token_store(docs, os.path.join(tokenizers_dir, "byte_bpe_50k.json"), folder, partitions=3)
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", 2)  # must not cut a task's file in two
+    token_store.write_token_store(docs, os.path.join(tokenizers_dir, "byte_bpe_50k.json"), folder, partitions=2)
+    spark.conf.unset("spark.sql.files.maxRecordsPerFile")
     got = sorted(token_store.read_token_store(spark, folder).withColumn("crc", token_store.ids_crc32("ids")).collect(),
                  key=lambda r: r.start)
     assert [r.doc_id for r in got] == [None, 1, 3, 3, 5, 9]
