@@ -39,9 +39,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     classes = near_duplicates.near_duplicate_classes(docs)
     keep = stored(classes.groupBy("class_id").agg(F.min(F.struct("doc_id", "text_key")).alias("first"))
                   .select("first.*"), "kept-documents")
-    rows = docs.withColumn("text_key", F.xxhash64(F.coalesce("text", F.lit(""))))
-    kept = rows.join(keep, rows["doc_id"].eqNullSafe(keep["doc_id"]) & (rows["text_key"] == keep["text_key"]), "left_semi")
-    return kept.drop("text_key").dropDuplicates(["doc_id", "text"])
+    same_text = F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == keep["text_key"]
+    return docs.join(keep, docs["doc_id"].eqNullSafe(keep["doc_id"]) & same_text, "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
