@@ -7,23 +7,22 @@ weighted sets.  All shingles weigh the same here, however often a text repeats t
 registers estimate the very similarity that links are confirmed by.  Arrivals later than all
 registers' first ones can't matter, so almost all shingles stop after their first.
 
-Texts that agree in all registers of a band meet in a bucket.  Links are confirmed on the
-whole shingle sets, in passes, so that a bucket of any size is neither gathered in one task
-nor expanded into all its pairs: each text is first compared with a few others of its
-buckets, which joins up most of a group; where a bucket still holds several components, its
-members are then compared across them.
+Texts that agree in all registers of a band meet in a bucket.  The shingle sets of a bucket
+are then laid side by side in blocks of bounded size, where one matrix product counts what
+every two of them share.  A block returns only which components it joins, never its pairs.
+A bucket of more than one block is dealt into blocks twice, in different ways, which joins up
+most of a large group; what is still apart is then compared with the rest of its bucket.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import comb
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marktspur.llm.components import connected_components
@@ -33,7 +32,9 @@ from marktspur.llm.words import slices, split_words
 SHINGLE_WORDS = 5
 BANDS, ROWS = 20, 4
 REGISTERS = BANDS * ROWS
-BLOCK = 500
+BLOCK = 500  # texts that are compared with one another at once
+BLOCK_SHINGLES = 4_000_000  # and their shingles
+COLUMNS = 4096  # shingles in a matrix
 SLICE = 1 << 20  # bytes of text whose shingles are in memory at once
 GOLDEN, PRIME = np.uint64(0x9E3779B97F4A7C15), np.uint64(1_099_511_628_211)
 
@@ -91,8 +92,8 @@ def signatures(owner: np.ndarray, element: np.ndarray, weight: np.ndarray, n: in
     return register.reshape(n, REGISTERS)
 
 
-def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """text_key, signature and the bucket of each band, for each text with words."""
+def _bucketed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """text_key and the bucket of each band, for each text with words."""
     salt = np.arange(BANDS, dtype=np.uint64) * GOLDEN
     for batch in batches:
         start = 0
@@ -105,10 +106,8 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             known = np.bincount(owner, minlength=len(some)) > 0
             keys = batch["text_key"].slice(start, len(some)).filter(pa.array(known))
             start += len(some)
-            yield pa.RecordBatch.from_arrays(
-                [keys, pa.array([r.tobytes() for r in register[known]], pa.binary()),
-                 pa.FixedSizeListArray.from_arrays(pa.array(bucket[known].view(np.int64).ravel()), BANDS).cast(pa.list_(pa.int64()))],
-                ["text_key", "signature", "buckets"])
+            lists = pa.FixedSizeListArray.from_arrays(pa.array(bucket[known].view(np.int64).ravel()), BANDS)
+            yield pa.RecordBatch.from_arrays([keys, lists.cast(pa.list_(pa.int64()))], ["text_key", "buckets"])
 
 
 def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,69 +121,67 @@ def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             start += len(some)
 
 
-def _agreement(a: Column, b: Column) -> Column:
-    """Share of registers in which two signatures agree."""
-
-    @F.arrow_udf("double")
-    def agree(left: pa.Array, right: pa.Array) -> pa.Array:
-        x, y = (np.frombuffer(b"".join(s.to_pylist()), np.uint32).reshape(-1, REGISTERS) for s in (left, right))
-        return pa.array((x == y).mean(axis=1), pa.float64())
-
-    return agree(a, b)
-
-
-def least_agreement(similarity: float, missed: float = 1e-6) -> float:
-    """The share of registers in which all but ``missed`` of the pairs with ``similarity`` agree at least."""
-    below = 0.0
-    for n in range(REGISTERS + 1):
-        below += comb(REGISTERS, n) * similarity ** n * (1 - similarity) ** (REGISTERS - n)
-        if below > missed:
-            return n / REGISTERS
-    return 1.0
-
-
-def _across(least: float, most: int | None):
-    """Pairs of a block that lie in different components and agree in enough registers.
-
-    ``most`` limits the partners, most similar first, that each member names.
-    """
-
-    def pairs(members: list[tuple]) -> Iterator[tuple[int, int]]:
-        keys = np.array([m[0] for m in members])
-        component = np.array([m[1] for m in members])
-        part = np.array([m[2] for m in members])
-        register = np.frombuffer(b"".join(m[3] for m in members), np.uint32).reshape(-1, REGISTERS)
-        between = part.min() != part.max()
-        for i in range(len(keys)):
-            differ = component != component[i]
-            if between:  # pairs inside a part are met in that part's own block
-                differ &= part != part[i]
-            at = np.flatnonzero(differ)
-            if len(at):
-                agreement = (register[at] == register[i]).mean(axis=1)
-                best = np.argsort(-agreement, kind="stable")[:most]
-                for j in at[best[agreement[best] >= least]]:
-                    if most or i < j:
-                        yield min(keys[i], keys[j]), max(keys[i], keys[j])
+def shared_counts(member: np.ndarray, shingle: np.ndarray, n: int) -> np.ndarray:
+    """How many shingles every two of ``n`` sets share, from all (member, shingle) pairs."""
+    _, code, times = np.unique(shingle, return_inverse=True, return_counts=True)
+    common = times[code] > 1
+    member, code = member[common], (np.cumsum(times > 1) - 1)[code[common]]
+    order = np.argsort(code, kind="stable")
+    member, code = member[order], code[order]
+    shared = np.zeros((n, n), np.float32)
+    for start in range(0, int((times > 1).sum()), COLUMNS):
+        here = slice(*np.searchsorted(code, [start, start + COLUMNS]))
+        holds = np.zeros((n, COLUMNS if n > 16 else code[here][-1] - start + 1), np.float32)
+        holds[member[here], code[here] - start] = 1
+        shared += holds @ holds.T
+    return shared
+
+
+def _joined(block: pa.RecordBatch, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """The components of a block that similar texts join, and for each the least one it is joined with."""
+    names, component = np.unique(np.asarray(block["component"]), return_inverse=True)
+    if len(names) < 2:
+        return names[:0], names[:0]
+    sizes = np.asarray(block["shingles"].value_lengths(), dtype=np.int64)
+    shared = shared_counts(np.repeat(np.arange(len(sizes)), sizes), np.asarray(block["shingles"].flatten()), len(sizes))
+    one, other = np.nonzero((shared >= similarity * (sizes[:, None] + sizes - shared)) & (component[:, None] != component))
+    one, other = component[one], component[other]
+    least = np.arange(len(names))
+    while True:
+        before = least.copy()
+        np.minimum.at(least, one, before[other])
+        least = least[least]
+        if (least == before).all():
+            moved = least != np.arange(len(names))
+            return names[moved], names[least[moved]]
+
+
+def _joined_components(similarity: float):
+    """Task code: links (a, b) between components, from rows sorted by block (bucket, low, high)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, members, found = None, [], []
+        name, held = None, []
 
-        def packed() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array([int(p[k]) for p in found], pa.int64()) for k in (0, 1)], ["a", "b"])
+        def finished() -> tuple[np.ndarray, np.ndarray]:
+            whole = held[0] if len(held) == 1 else pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+            return _joined(whole, similarity)
 
         for batch in batches:
-            columns = [batch[c].to_pylist() for c in ("bucket", "low", "high", "text_key", "component", "part", "signature")]
-            for *name, key, component, part, signature in zip(*columns):
-                if name != block:
-                    found += pairs(members) if len(members) > 1 else ()
-                    block, members = name, []
-                members.append((key, component, part, signature))
-            if len(found) > 10_000:
-                yield packed()
-                found = []
-        found += pairs(members) if len(members) > 1 else ()
-        yield packed()
+            if not len(batch):
+                continue
+            found = []
+            names = np.stack([np.asarray(batch[c], dtype=np.int64) for c in ("bucket", "low", "high")], axis=1)
+            edges = [0, *(np.flatnonzero((names[1:] != names[:-1]).any(axis=1)) + 1).tolist(), len(names)]
+            for start, stop in zip(edges, edges[1:]):
+                if held and tuple(names[start]) != name:
+                    found.append(finished())
+                    held = []
+                name = tuple(names[start])
+                held.append(batch.slice(start, stop - start))
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(side), pa.int64()) for side in zip(*found)], ["a", "b"])
+        if held:
+            yield pa.RecordBatch.from_arrays([pa.array(side, pa.int64()) for side in finished()], ["a", "b"])
 
     return run
 
@@ -196,58 +193,59 @@ def near_duplicate_texts(texts: DataFrame, similarity: float = 0.8) -> DataFrame
     more.  At 0.8 a pair escapes all bands with a probability of 3 in 100,000, and more
     similar ones less often still.
     """
-    least = least_agreement(similarity)
-    signed = stored(texts.mapInArrow(_signed, "text_key long, signature binary, buckets array<long>")
-                    .dropDuplicates(["text_key"]), "signatures")
-    member = signed.select("text_key", F.explode("buckets").alias("bucket"))
-    shared = member.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
-    member = stored(member.join(shared, "bucket"), "buckets")
-    parts = F.ceil(F.col("size") / BLOCK).cast("int")
-    member = member.withColumn("part", F.pmod(F.xxhash64("text_key"), parts).cast("int"))
-    marks = signed.select("text_key", "signature")
-
-    # Shingle sets of the texts that met another one, read once.
+    member = stored(texts.mapInArrow(_bucketed, "text_key long, buckets array<long>").dropDuplicates(["text_key"])
+                    .select("text_key", F.explode("buckets").alias("bucket")), "bands")
+    # Texts that meet in several bands are compared once: buckets with the same members count as one.
+    shared = (member.groupBy("bucket").agg(F.count("*").alias("size"), F.min("text_key").alias("first"),
+                                           F.bit_xor(F.xxhash64("text_key")).alias("members"))
+              .filter("size > 1").groupBy("size", "first", "members").agg(F.min("bucket").alias("bucket")))
+    member = stored(member.join(stored(shared.select("bucket"), "buckets"), "bucket"), "members")
+
+    # Shingle sets of the texts that met another one.
     wanted = broadcast_if_small(stored(member.select("text_key").distinct(), "met"))
     sets = stored(texts.join(wanted, "text_key", "left_semi").mapInArrow(_shingled, "text_key long, shingles array<int>")
                   .dropDuplicates(["text_key"]), "shingles")
+    sizes = member.join(sets.select("text_key", F.size("shingles").alias("n")), "text_key")
+    parts = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n") / BLOCK_SHINGLES)).cast("int")
+    member = stored(member.join(sizes.groupBy("bucket").agg(parts.alias("parts")), "bucket"), "members")
 
-    def compared(pairs: DataFrame) -> DataFrame:
-        """The pairs (a, b) whose whole shingle sets are similar enough."""
-        both = (pairs.join(sets.withColumnsRenamed({"text_key": "a", "shingles": "of_a"}), "a")
-                .join(sets.withColumnsRenamed({"text_key": "b", "shingles": "of_b"}), "b"))
-        shared = F.size(F.array_intersect("of_a", "of_b"))
-        return stored(both.filter(shared >= similarity * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b"), "links")
-
-    # Pass 1: the next text in a bucket's random order, and the first one of the bucket's part.
-    turn = Window.partitionBy("bucket", "part").orderBy(F.xxhash64("text_key", "bucket"), "text_key")
-    near = (member.select("text_key", F.array(F.lead("text_key").over(turn), F.first("text_key").over(turn)).alias("others"))
-            .select("text_key", F.explode("others").alias("other"))
-            .filter("text_key != other")
-            .select(F.least("text_key", "other").alias("a"), F.greatest("text_key", "other").alias("b")).distinct())
-    near = (near.join(marks.withColumnsRenamed({"text_key": "a", "signature": "of_a"}), "a")
-            .join(marks.withColumnsRenamed({"text_key": "b", "signature": "of_b"}), "b")
-            .withColumn("agreement", _agreement(F.col("of_a"), F.col("of_b"))).filter(F.col("agreement") >= least))
-    # Each text's three most similar partners; later passes look after all other links.
-    best = near.groupBy("a").agg(F.expr("slice(sort_array(collect_list(struct(agreement, b)), false), 1, 3)").alias("best"))
-    links = compared(best.select("a", F.explode("best.b").alias("b")))
-
-    # Buckets that still hold several components, in blocks of bounded size.  A text first
-    # tries its most similar partners elsewhere, which joins up what belongs together; the
-    # last pass tries all that are left.
-    for most in (3, 30, None):
-        found = connected_components(links)
-        placed = (member.join(found.withColumnRenamed("node", "text_key"), "text_key", "left")
-                  .withColumn("component", F.coalesce("component", "text_key")))
-        placed = stored(placed, "members")
-        divided = (placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                   .filter("low < high").select("bucket"))
-        blocks = (placed.join(stored(divided, "divided"), "bucket").join(marks, "text_key")
-                  .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-                  .select("bucket", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
-                          "text_key", "component", "part", "signature")
+    def joined(placed: DataFrame) -> DataFrame:
+        """Links between the components of ``placed`` (text_key, component, bucket, low, high)."""
+        blocks = (placed.join(sets, "text_key").select("bucket", "low", "high", "component", "shingles")
                   .repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high"))
-        links = stored(links.union(compared(blocks.mapInArrow(_across(least, most), "a long, b long").distinct())), "links")
-    return connected_components(links).withColumnRenamed("node", "text_key")
+        return stored(blocks.mapInArrow(_joined_components(similarity), "a long, b long").distinct(), "links")
+
+    def dealt(rows: DataFrame, turn: int) -> DataFrame:
+        part = F.pmod(F.xxhash64("text_key", "bucket", F.lit(turn)), "parts").cast("int")
+        return rows.withColumn("low", part).withColumn("high", part)
+
+    links = joined(dealt(member.withColumn("component", F.col("text_key")), 0))
+    found = connected_components(links)
+    large = stored(member.filter("parts > 1"), "large-buckets")
+    if large.isEmpty():
+        return found.withColumnRenamed("node", "text_key")
+
+    def placed() -> DataFrame:
+        """Members of large buckets that hold several components, and whether theirs is the bucket's main one."""
+        now = stored(large.join(found.withColumnRenamed("node", "text_key"), "text_key", "left")
+                     .withColumn("component", F.coalesce("component", "text_key")), "placed")
+        main = (now.groupBy("bucket", "component").agg(F.count("*").alias("n")).groupBy("bucket")
+                .agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.sum("n").alias("size"),
+                     F.max("n").alias("in_main")).filter("in_main < size"))
+        return now.join(stored(main, "divided"), "bucket")
+
+    links = links.union(joined(dealt(placed(), 1)))
+    found = connected_components(links)
+    # Members outside the main component fill the first parts and meet all parts; those of the
+    # main one meet the first parts only.
+    rest = F.ceil(F.col("parts") * (F.col("size") - F.col("in_main")) / F.col("size")).cast("int")
+    last = placed().withColumn("rest", rest).withColumn("all", F.col("rest") + F.ceil(F.col("parts") * F.col("in_main") / F.col("size")).cast("int"))
+    outside = F.col("component") != F.col("main")
+    turn = F.xxhash64("text_key", "bucket", F.lit(2))
+    last = (last.withColumn("part", F.when(outside, F.pmod(turn, "rest")).otherwise(F.col("rest") + F.pmod(turn, F.col("all") - F.col("rest"))).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(outside, F.col("all")).otherwise(F.col("rest")) - 1)))
+            .withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other")))
+    return connected_components(links.union(joined(last))).withColumnRenamed("node", "text_key")
 
 
 def near_duplicate_classes(docs: DataFrame, text: str = "text", similarity: float = 0.8) -> DataFrame:

@@ -102,10 +102,35 @@ def test_copies_that_repeat_a_block_are_near_duplicates(spark):
     assert set(map(frozenset, classes.values())) == brute_force_classes(texts) == {frozenset((i, i + 1)) for i in range(0, 30, 2)}
 
 
-def test_hardly_any_similar_pair_agrees_in_too_few_registers():
-    agreement = np.random.default_rng(1).binomial(near_duplicates.REGISTERS, 0.8, 1_000_000) / near_duplicates.REGISTERS
-    least = near_duplicates.least_agreement(0.8)
-    assert (agreement < least).mean() < 1e-5 and least > 0.5
+@pytest.mark.parametrize("block", [8, 500])
+def test_large_groups_match_brute_force_however_they_are_dealt(spark, monkeypatch, block):
+    rng = random.Random(block)
+    base, texts = words(rng, 120), []
+    for _ in range(250):  # copies of one text: some near each other, some only near the original
+        copy = list(base)
+        for at in rng.sample(range(120), rng.choice([0, 1, 2, 3, 4])):
+            copy[at] = rng.choice("xyz") * 3
+        texts.append(" ".join(copy))
+    chain = words(rng, 120)
+    for i in range(0, 120, 2):  # each is near the next few only
+        chain[i] = f"changed{i}"
+        texts.append(" ".join(chain))
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {}
+    for row in near_duplicates.near_duplicate_classes(docs).collect():
+        found.setdefault(row.class_id, set()).add(row.doc_id)
+    assert sorted(map(sorted, found.values())) == sorted(map(sorted, brute_force_classes(texts)))
+
+
+def test_shared_shingles_are_counted_over_all_columns(monkeypatch):
+    monkeypatch.setattr(near_duplicates, "COLUMNS", 7)
+    rng = np.random.default_rng(3)
+    sets = [set(rng.choice(60, n, replace=False).tolist()) for n in rng.integers(0, 40, 30)]
+    member = np.repeat(np.arange(30), [len(s) for s in sets])
+    got = near_duplicates.shared_counts(member, np.array([x for s in sets for x in s]), 30)
+    off = ~np.eye(30, dtype=bool)
+    assert (got == [[len(a & b) for b in sets] for a in sets])[off].all()
 
 
 def test_signatures_estimate_weighted_similarity():
