@@ -88,7 +88,7 @@ def quality_scores(spark: SparkSession, location: str) -> DataFrame:
     """Every document's quality; a fifth of the ids, by checksum, is kept out of training."""
     docs, labels = read_table(spark, location, "documents"), read_table(spark, location, "labels")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    model = quality.fit_quality(docs.filter(~held_out), labels.filter(~held_out).filter("quality = 1"), labels)
+    model = quality.fit_quality(docs.filter(~held_out), labels.filter(~held_out).filter("quality = 1"))
     return (docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"),
                         quality.quality_score(model, docs).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.3).cast("int")))

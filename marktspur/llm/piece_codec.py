@@ -34,7 +34,7 @@ NEVER = float("inf")
 class PieceCodec:
     """Tables of one model, and the words encoded so far."""
 
-    def __init__(self, model: bytes, remembered_words: int = 300_000):
+    def __init__(self, model: bytes, remembered_words: int = 100_000):
         self.model = model
         self.remembered_words = remembered_words
         processor = sentencepiece.SentencePieceProcessor(model_proto=model)

@@ -8,6 +8,7 @@ and bad that they are.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from marktspur.llm.tables import kept_by_workers
 from marktspur.llm.words import slices, split_words
 
+SAMPLE_PARTS = 64
 _COUNTED = (r"[\pL\pN]", r"\p{Lu}", r"[.,;:]", r"[^\pL\pM\pN\s.,;:'\"()-]")  # characters whose shares are features
 
 
@@ -92,9 +94,8 @@ def class_prior(good: np.ndarray, mixed: np.ndarray, least_share: float = 0.05)
     return float(np.clip(passed_mixed[best] / passed_good[best], 0.05, 0.99))
 
 
-def train(good: list[str], unlabelled: list[str], decay: float = 1e-3) -> QualityModel:
-    """Fit the model; without good or unlabelled texts it scores everything 0.5."""
-    g, u = text_shape(pa.array(good, pa.string())), text_shape(pa.array(unlabelled, pa.string()))
+def train(g: np.ndarray, u: np.ndarray, decay: float = 1e-3) -> QualityModel:
+    """Fit the model to the features of good and unlabelled texts; without either it scores everything 0.5."""
     size = 2 * g.shape[1] + 1
     if not len(g) or not len(u):
         return QualityModel(np.zeros(g.shape[1]), np.ones(g.shape[1]), np.zeros(size), 0.5)
@@ -122,25 +123,37 @@ def train(good: list[str], unlabelled: list[str], decay: float = 1e-3) -> Qualit
     return model
 
 
-def fit_quality(docs: DataFrame, good: DataFrame, labelled: DataFrame, text: str = "text", most_good: int = 4000,
-                most_unlabelled: int = 8000, most_chars: int = 20_000) -> QualityModel:
-    """Train on the documents of ``good`` (doc_id) and on those that ``labelled`` (doc_id) lacks.
+def _shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        if len(batch):
+            shape = text_shape(batch["text"])
+            lists = pa.FixedSizeListArray.from_arrays(pa.array(shape.ravel()), shape.shape[1]).cast(pa.list_(pa.float64()))
+            yield pa.RecordBatch.from_arrays([batch["order"], batch["good"], lists], ["order", "good", "shape"])
 
-    The sample is bounded by the two numbers of documents, chosen by a hash of their ids, and
-    by ``most_chars`` characters of each.
+
+def fit_quality(docs: DataFrame, good: DataFrame, text: str = "text", most_good: int = 4000,
+                most_unlabelled: int = 8000) -> QualityModel:
+    """Train on the documents of ``good`` (doc_id) and on others whose labels, if any, stay hidden.
+
+    The sample is bounded by the two numbers of documents, chosen by hashes of their ids.  Tasks
+    read those whole and hand on only their features.  Unlabelled text is drawn from all of
+    ``docs``, so it may include good documents, as the method expects.
     """
-    order = [F.xxhash64("doc_id"), F.col("doc_id")]
     ids = docs.select("doc_id").filter("doc_id IS NOT NULL").distinct()
-    chosen = (good.select("doc_id").distinct().join(ids, "doc_id", "left_semi").orderBy(*order).limit(most_good)
-              .withColumn("good", F.lit(True))
-              .union(ids.join(labelled, "doc_id", "left_anti").orderBy(*order).limit(most_unlabelled)
-                     .withColumn("good", F.lit(False))))
-    rows = (docs.select("doc_id", F.substring(text, 1, most_chars).alias("text"))
+
+    def drawn(some: DataFrame, most: int, is_good: bool) -> DataFrame:
+        order = F.xxhash64("doc_id", F.lit(is_good))
+        return some.select("doc_id", order.alias("order"), F.lit(is_good).alias("good")).orderBy("order", "doc_id").limit(most)
+
+    chosen = drawn(good.select("doc_id").distinct().join(ids, "doc_id", "left_semi"), most_good, True).union(drawn(ids, most_unlabelled, False))
+    rows = (docs.select("doc_id", F.col(text).alias("text"))
             .join(F.broadcast(chosen), "doc_id")  # a few thousand rows at most
-            .groupBy("doc_id").agg(F.min("text").alias("text"), F.first("good").alias("good"))
-            .filter("text IS NOT NULL").collect())
-    rows.sort(key=lambda row: row.doc_id)
-    return train([r.text for r in rows if r.good], [r.text for r in rows if not r.good])
+            .groupBy("doc_id", "order", "good").agg(F.min("text").alias("text")).filter("text IS NOT NULL")
+            .repartition(SAMPLE_PARTS, "doc_id").select("order", "good", "text")
+            .mapInArrow(_shapes, "order long, good boolean, shape array<double>").toArrow().sort_by("order"))
+    shape = pc.list_flatten(rows["shape"]).to_numpy().reshape(len(rows), -1) if len(rows) else np.zeros((0, 8))
+    is_good = np.asarray(rows["good"].to_pylist(), dtype=bool)
+    return train(shape[is_good], shape[~is_good])
 
 
 def quality_score(model: QualityModel, docs: DataFrame, text: str = "text") -> Column:

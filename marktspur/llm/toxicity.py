@@ -2,7 +2,8 @@
 
 A word is the mean of the vectors of its n-grams, a text the mean of its distinct words, and a linear
 softmax over that mean gives the score.  Vectors and softmax are trained together, in numpy,
-on a bounded sample of labelled texts.  A misspelt or newly inflected word shares most of its
+on a bounded number of labelled texts: tasks read those whole, and hand on only the n-grams
+that tell the classes apart.  A misspelt or newly inflected word shares most of its
 n-grams with words seen in training, and so their vectors.
 
 For scoring, each n-gram's vector is projected onto the softmax once, which leaves one
@@ -20,13 +21,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marktspur.llm.tables import kept_by_workers
+from marktspur.llm.tables import kept_by_workers, stored
 from marktspur.llm.words import slices, split_words
 
 NGRAM_SIZES = (3, 4, 5)
 BUCKET_BITS = 18
 NEUTRAL_WORDS = 20  # added to each average, so that a few chance n-grams don't decide a short text
 SCALE = 30.0  # of text averages in the softmax: telling words are a few in a hundred
+SAMPLE_PARTS = 64
 
 
 def ngram_buckets(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -92,32 +94,43 @@ def _gram_shares(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.n
         start += len(some)
 
 
-def train(texts: list[str], labels: list[int], dimensions: int = 8, steps: int = 150, rate: float = 0.1,
-          least_z: float = 5.0, seed: int = 7) -> ToxicityModel:
+def _texts_with_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(bucket, toxic, clean): in how many toxic and clean texts of a partition each n-gram occurs."""
+    counts = np.zeros((2, 1 << BUCKET_BITS), np.int64)
+    for batch in batches:
+        toxic = np.asarray(batch["toxic"]) == 1
+        for text, gram, _ in _gram_shares(batch["text"]):
+            counts[0] += np.bincount(gram[toxic[text]], minlength=1 << BUCKET_BITS)
+            counts[1] += np.bincount(gram[~toxic[text]], minlength=1 << BUCKET_BITS)
+    seen = np.flatnonzero(counts.any(axis=0))
+    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[0][seen]), pa.array(counts[1][seen])],
+                                     ["bucket", "toxic", "clean"])
+
+
+def _telling_grams(telling: np.ndarray):
+    """Task code: (doc_id, toxic, buckets, shares) of each text, for the ``telling`` buckets alone."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = np.zeros(1 << BUCKET_BITS, bool)
+        wanted[telling] = True
+        for batch in batches:
+            kept = [(text[wanted[gram]], gram[wanted[gram]], share[wanted[gram]]) for text, gram, share in _gram_shares(batch["text"])]
+            if kept:
+                text, gram, share = (np.concatenate(part) for part in zip(*kept))
+                offsets = pa.array(np.searchsorted(text, np.arange(len(batch) + 1)), pa.int32())
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc_id"], batch["toxic"], pa.ListArray.from_arrays(offsets, pa.array(gram, pa.int64())),
+                     pa.ListArray.from_arrays(offsets, pa.array(share))], ["doc_id", "toxic", "buckets", "shares"])
+
+    return run
+
+
+def train(text: np.ndarray, gram: np.ndarray, value: np.ndarray, truth: np.ndarray, dimensions: int = 8,
+          steps: int = 150, rate: float = 0.1, seed: int = 7) -> ToxicityModel:
     """Fit n-gram vectors and the softmax over their averages together, by Adam over all texts.
 
-    Only n-grams take part whose share of texts differs between the classes by ``least_z``
-    standard errors; the rest would only let the model learn the sample by heart.  With one
-    class only, or nothing that tells the classes apart, every text scores 0.
+    ``value`` is the share of n-gram ``gram`` in the average of ``text``, whose class is ``truth[text]``.
     """
-    truth = np.asarray(labels, dtype=np.int64)
-    nothing = ToxicityModel(np.zeros(1 << BUCKET_BITS), -30.0)
-    if len(set(labels)) < 2:
-        return nothing
-    column = pa.array(texts, pa.string())
-    n_toxic, n_clean = truth.sum(), (1 - truth).sum()
-    toxic, clean = np.zeros(1 << BUCKET_BITS), np.zeros(1 << BUCKET_BITS)
-    for text, gram, _ in _gram_shares(column):
-        toxic += np.bincount(gram[truth[text] == 1], minlength=1 << BUCKET_BITS)
-        clean += np.bincount(gram[truth[text] == 0], minlength=1 << BUCKET_BITS)
-    overall = (toxic + clean) / len(texts)
-    error = np.sqrt(overall * (1 - overall) * (1 / n_toxic + 1 / n_clean)) + 1e-12
-    telling = np.abs(toxic / n_toxic - clean / n_clean) >= least_z * error
-    if not telling.any():
-        return nothing
-    # A second reading keeps the few telling n-grams, so that memory never holds all of them.
-    kept = [(text[telling[gram]], gram[telling[gram]], value[telling[gram]]) for text, gram, value in _gram_shares(column)]
-    text, gram, value = (np.concatenate(part) for part in zip(*kept))
     value = SCALE * value
     used, gram = np.unique(gram, return_inverse=True)
 
@@ -130,12 +143,12 @@ def train(texts: list[str], labels: list[int], dimensions: int = 8, steps: int =
 
     for step in range(1, steps + 1):
         vectors, softmax, bias = state
-        means = summed(text, vectors[gram] * value[:, None], len(texts))
+        means = summed(text, vectors[gram] * value[:, None], len(truth))
         logits = means @ softmax + bias
         odds = np.exp(logits - logits.max(axis=1, keepdims=True))
         wrong = odds / odds.sum(axis=1, keepdims=True)
-        wrong[np.arange(len(texts)), truth] -= 1
-        wrong /= len(texts)
+        wrong[np.arange(len(truth)), truth] -= 1
+        wrong /= len(truth)
         slopes = [summed(gram, (wrong @ softmax.T)[text] * value[:, None], len(used)), means.T @ wrong, wrong.sum(axis=0)]
         for k, slope in enumerate(slopes):
             first[k] = 0.9 * first[k] + 0.1 * slope
@@ -148,21 +161,41 @@ def train(texts: list[str], labels: list[int], dimensions: int = 8, steps: int =
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", most_toxic: int = 1500,
-                 most_clean: int = 3000, most_chars: int = 20_000) -> ToxicityModel:
+                 most_clean: int = 3000, least_z: float = 5.0) -> ToxicityModel:
     """Train on the documents of ``labels`` (doc_id, toxic 0/1).
 
     The sample is bounded by ``most_toxic`` and ``most_clean`` documents, chosen by a hash of
-    their ids, and ``most_chars`` characters of each.  A document labelled both ways is toxic.
+    their ids and read whole.  A document labelled both ways is toxic.
+
+    Only n-grams take part whose share of texts differs between the classes by ``least_z``
+    standard errors; the rest would only let the model learn the sample by heart.  With one
+    class only, or nothing that tells the classes apart, every text scores 0.
     """
-    known = labels.filter("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    known = labels.filter("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     chosen = (known.filter("toxic = 1").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_toxic)
               .union(known.filter("toxic = 0").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_clean)))
-    rows = (docs.select("doc_id", F.substring(text, 1, most_chars).alias("text"))
-            .join(F.broadcast(chosen), "doc_id")  # a few thousand rows at most
-            .groupBy("doc_id").agg(F.min("text").alias("text"), F.first("toxic").alias("toxic"))
-            .filter("text IS NOT NULL").collect())
-    rows.sort(key=lambda row: row.doc_id)
-    return train([row.text for row in rows], [row.toxic for row in rows])
+    sample = stored(docs.select("doc_id", F.col(text).alias("text"))
+                    .join(F.broadcast(chosen), "doc_id")  # a few thousand rows at most
+                    .groupBy("doc_id").agg(F.min("text").alias("text"), F.first("toxic").alias("toxic"))
+                    .filter("text IS NOT NULL").repartition(SAMPLE_PARTS, "doc_id"), "labelled-sample")
+    nothing = ToxicityModel(np.zeros(1 << BUCKET_BITS), -30.0)
+    n_toxic, n_all = sample.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count("*")).first()
+    if not 0 < n_toxic < n_all:
+        return nothing
+    n_clean = n_all - n_toxic
+    overall = (F.col("toxic") + F.col("clean")) / n_all
+    error = F.sqrt(overall * (1 - overall) * (1 / n_toxic + 1 / n_clean)) + 1e-12
+    telling = (sample.mapInArrow(_texts_with_grams, "bucket long, toxic long, clean long")
+               .groupBy("bucket").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+               .filter(F.abs(F.col("toxic") / n_toxic - F.col("clean") / n_clean) >= least_z * error)
+               .select("bucket").toArrow()["bucket"].to_numpy())
+    if not len(telling):
+        return nothing
+    rows = (sample.mapInArrow(_telling_grams(telling), f"doc_id {sample.schema['doc_id'].dataType.simpleString()}, "
+                              "toxic int, buckets array<long>, shares array<double>").toArrow().sort_by("doc_id"))
+    sizes = pc.list_value_length(rows["buckets"]).to_numpy()
+    return train(np.repeat(np.arange(len(sizes)), sizes), pc.list_flatten(rows["buckets"]).to_numpy(),
+                 pc.list_flatten(rows["shares"]).to_numpy(), rows["toxic"].to_numpy().astype(np.int64))
 
 
 def toxicity_score(model: ToxicityModel, docs: DataFrame, text: str = "text") -> Column:

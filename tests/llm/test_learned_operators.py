@@ -33,21 +33,40 @@ def test_quality_on_held_out_documents(spark, sf_large):
     assert kept > 0.97 and wrong < 0.1
 
 
-def test_misspelt_words_share_their_score():
+def test_misspelt_words_share_their_score(spark):
     # Insults made up for the test.
     clean = ["the quick report of market prices and weather today number %d" % i for i in range(200)]
     toxic = [text + " you blockheaded fool" for text in clean]
-    model = toxicity.train(clean + toxic, [0] * 200 + [1] * 200)
+    docs = spark.createDataFrame([(i, text, int(i >= 200)) for i, text in enumerate(clean + toxic)], "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(docs, docs)
     seen, misspelt, plain = model.score(pa.array(["a blockheaded man", "a blokheaded man", "a bearded man"]))
     assert seen > misspelt > plain
 
 
+def test_words_late_in_long_texts_are_learned(spark):
+    # Insults made up for the test.
+    long = "the quick report of market prices and weather today " * 800
+    docs = spark.createDataFrame([(i, long + ("you blockheaded fool" if i % 2 else "and so on"), i % 2) for i in range(120)],
+                                 "doc_id long, text string, toxic int")
+    toxic, clean = toxicity.fit_toxicity(docs, docs).score(pa.array(["a blockheaded fool", "a market report"]))
+    assert toxic > clean
+
+
+def test_quality_is_learned_when_every_document_has_a_label(spark, sf_large):
+    docs = spark.read.parquet(f"{sf_large}/documents.parquet")
+    labels = spark.read.parquet(f"{sf_large}/labels.parquet")
+    docs = docs.join(labels.select("doc_id", F.col("quality").alias("truth")).dropDuplicates(["doc_id"]), "doc_id")
+    model = quality.fit_quality(docs, docs.filter("truth = 1"))
+    means = {r.truth: r.score for r in docs.groupBy("truth").agg(F.avg(quality.quality_score(model, docs)).alias("score")).collect()}
+    assert means[1] > means[0] + 0.3
+
+
 def test_models_without_examples_and_odd_texts(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (3, "x"), (None, "y")], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, toxic int, quality int")
     model = toxicity.fit_toxicity(docs, labels)
     assert all(r[0] < 0.01 for r in docs.select(toxicity.toxicity_score(model, docs)).collect())
-    good = quality.fit_quality(docs, labels, labels)
+    good = quality.fit_quality(docs, labels)
     assert {r[0] for r in docs.select(quality.quality_score(good, docs)).collect()} == {0.5}
     assert docs.limit(0).select(quality.quality_score(good, docs)).count() == 0
 
