@@ -27,6 +27,8 @@ from marktspur.llm.tables import stored
 
 VERSION_LINE = b"WARC/1.1\r\n"
 MEMBER_START = b"\x1f\x8b\x08"
+RECORD_START = re.compile(re.escape(MEMBER_START) + b"|WARC/")
+PIECE = 1 << 14  # bytes of an archive that are unpacked at once
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD_SCHEMA = ("archive string, position long, record_type string, record_id string, refers_to string, "
                  "target_uri string, payload_digest string, payload_bytes long, payload binary, "
@@ -136,12 +138,14 @@ def _record_row(fields: dict, with_payload: bool) -> dict:
 
 def _unpack(data: bytes, start: int) -> tuple[bytes | None, int]:
     """The gzip member at ``start``, checksum verified, and the position after it."""
-    unpacker = zlib.decompressobj(31)
-    try:
-        content = unpacker.decompress(memoryview(data)[start:])
-    except zlib.error:
-        return None, start
-    return (content, len(data) - len(unpacker.unused_data)) if unpacker.eof else (None, start)
+    unpacker, content, at = zlib.decompressobj(31), [], start
+    while not unpacker.eof and at < len(data):  # in pieces: what follows the member is copied
+        try:
+            content.append(unpacker.decompress(data[at:at + PIECE]))
+        except zlib.error:
+            return None, start
+        at = min(at + PIECE, len(data))
+    return (b"".join(content), at - len(unpacker.unused_data)) if unpacker.eof else (None, start)
 
 
 def salvage(data: bytes, with_payload: bool = True) -> Iterator[dict]:
@@ -179,8 +183,8 @@ def salvage(data: bytes, with_payload: bool = True) -> Iterator[dict]:
             continue
         if lost_from is None:
             lost_from, problem = at, why
-        starts = [x for x in (data.find(MEMBER_START, at + 1), data.find(b"WARC/", at + 1)) if x >= 0]
-        at = min(starts, default=len(data))
+        following = RECORD_START.search(data, at + 1)
+        at = following.start() if following else len(data)
     if lost_from is not None:
         yield {"position": lost_from, "gap_bytes": len(data) - lost_from, "problem": problem}
 

@@ -3,6 +3,7 @@
 import gzip
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -107,3 +108,16 @@ def test_archives_round_trip(spark):
     assert bytes(got["<urn:page:2>"].payload).decode() == long and got["<urn:page:4>"].payload_bytes == 200
     assert got["<urn:page:4>"].payload_digest == got["<urn:page:2>"].payload_digest
     assert bytes(got["<urn:page:5>"].payload) == b""
+
+
+def test_large_archives_are_read_in_proportion_to_their_size():
+    html = np.random.default_rng(8).bytes(6000).hex()
+    row = {"page_id": 1, "url": "http://a/", "html": html, "payload_digest": "", "payload_bytes": 12000, "refers_to": None}
+    packer = zlib.compressobj(6, zlib.DEFLATED, 31)
+    member = packer.compress(warc.warc_record(**row)) + packer.flush()
+    seconds = []
+    for copies in (1000, 8000):
+        start = time.process_time()
+        assert sum(1 for _ in warc.salvage(member * copies)) == copies
+        seconds.append(time.process_time() - start)
+    assert seconds[1] < 20 * seconds[0]
