@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from marktspur.llm.tables import broadcast_if_small, stored
 
-# Changes at every third, fourth or fifth word each leave one of the masks unharmed.
-MASKS = ("11011011", "1110111", "110101101")
-SHORTEST = min(map(len, MASKS))
+# In 7 to 13 words of which a fifth may differ, one of these always finds a place without a changed word.
+MASKS = ("110111", "11001011", "11111", "111011")
+SHORTEST = 7  # shorter items get masks of their own
 UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]\p{M}*)"
 
 
@@ -31,7 +31,8 @@ def word_keys(text: Column) -> Column:
 
     In scripts that put no spaces between words, each character counts as a word.
     """
-    spaced = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), UNSPACED, " $1 ")
+    lower = F.lower(F.coalesce(text, F.lit("")))
+    spaced = F.when(F.octet_length(text) == F.length(text), lower).otherwise(F.regexp_replace(lower, UNSPACED, " $1 "))
     words = F.filter(F.split(spaced, r"[^\p{L}\p{M}\p{N}]+"), lambda w: w != "")
     return F.transform(words, lambda w: F.xxhash64(w))
 
@@ -61,8 +62,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, text: str = "text"
     """(text_key, item_id, agreement) for each text of ``docs`` and benchmark item that overlap.
 
     They overlap if, somewhere along one alignment, at least ``least_agreement`` of ``window``
-    consecutive words agree (of all words, for a shorter item).  Items with fewer words than
-    the shortest mask get masks of their own length.  Null and empty texts overlap with nothing; repeated
+    consecutive words agree (of all words, for a shorter item).  Items of fewer than seven
+    words get masks of their own length.  Null and empty texts overlap with nothing; repeated
     texts are looked at once.
     """
     items = stored(benchmark.filter("item_id IS NOT NULL").select("item_id", word_keys(F.col("text")).alias("words")), "items")

@@ -154,6 +154,14 @@ def test_substituted_benchmark_passages_are_found(spark, every):
     assert [r.item_id for r in found.collect()] == [9]
 
 
+def test_some_mask_avoids_every_allowed_choice_of_changed_words():
+    for size in range(1, 14):
+        masks = decontamination.MASKS if size >= decontamination.SHORTEST else decontamination.short_masks(size, 0.8)
+        looks = [{start + i for i, bit in enumerate(mask) if bit == "1"} for mask in masks for start in range(size - len(mask) + 1)]
+        for changed in itertools.combinations(range(size), size // 5):
+            assert any(look.isdisjoint(changed) for look in looks), (size, changed)
+
+
 def test_short_and_unspaced_benchmark_items_are_found(spark):
     docs = spark.createDataFrame([(1, "They asked: who wrote Faust? Nobody knew."), (2, "他说今天的天气非常好我们去公园散步吧然后回家"),
                                   (3, "now name the largest moon of Saturn"), (4, "who read Faust, and wrote?")], "doc_id long, text string")
