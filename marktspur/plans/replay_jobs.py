@@ -11,14 +11,14 @@ from marktspur.operators import replay as RP
 from marktspur.operators.lifecycle import capture_completeness
 from marktspur.operators.sightings import sightings_from_items
 from marktspur.session import scratch_path, shared_root
-from marktspur.sources.tables import Tables, write_version
+from marktspur.sources.tables import Tables, write_and_read, write_version
 
 
 def checkpointed(spark: SparkSession):
-    """Reliable checkpoint into the shared checkpoint folder (cuts lineage, survives
-    lost executors)."""
+    """Store a table once in the shared checkpoint folder and read it back (cuts lineage,
+    survives lost executors).  Parquet keeps it small, and later steps read only the columns they use."""
     shared_root(spark)
-    return lambda df: df.checkpoint(eager=True)
+    return lambda df: write_and_read(spark, df, scratch_path(spark, "step"))
 
 
 def replay(spark: SparkSession, location: str) -> RP.Replay:

@@ -68,7 +68,7 @@ def test_replay_equals_run_by_run(spark, data_dir, scale, guarded):
     assert {tuple(r)[:3]: (r.verdicts, r.seen_again) for r in accuracy} == {k: (n, again[k]) for k, n in verdicts.items()}
 
 
-def test_reactivation_keeps_link(spark):
+def replay_of_one_run(spark):
     # Made-up state: listing 1 was reposted as 9 earlier and shows up again.
     state = spark.createDataFrame(
         [("1", 5, "Sofa", None, None, "u1", "2026-01-01 00:00:00", "2026-01-01 00:00:00", "reposted", 3, False,
@@ -90,8 +90,17 @@ def test_reactivation_keeps_link(spark):
                                      "run_id long, target_type string, target_id long, target_name string, ok boolean, error string")
     cats = spark.createDataFrame([(5, "c", "C", "u", 1)],
                                  "id long, category_code string, category_name string, category_url string, max_pages int")
-    result = RP.replay_runs(state, sightings, outcomes, cats)
+    return RP.replay_runs(state, sightings, outcomes, cats)
+
+
+def test_reactivation_keeps_link(spark):
+    result = replay_of_one_run(spark)
     rows = {r.listing_id: r for r in result.state.collect()}
     assert rows["1"].status == "active" and rows["1"].reposted_as_id == "9"
     # Listing 2 vanished at position 1 with K = 0 within depth 25: sold.
     assert rows["2"].status == "sold"
+
+
+def test_listings_are_not_broadcast(spark):
+    """Tables with a row per listing outgrow the driver, however small their files look."""
+    assert "BroadcastHashJoin" not in replay_of_one_run(spark).state._jdf.queryExecution().sparkPlan().toString()
