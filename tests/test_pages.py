@@ -178,3 +178,9 @@ def test_a_worker_holds_few_pages_at_once(spark):
     assert len(captures) == 1
     sizes = [batch.num_rows for batch in P._parse_batches(captures)]
     assert sum(sizes) == 120 and max(sizes) == P.PAGES_PER_BATCH
+
+
+def test_many_pages_are_parsed_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(P, "PAGES_PER_TASK", 2)
+    captures = raw(spark, [page(run, "category", 7, 1, SAMPLE) for run in range(60)]).repartition(8)
+    assert P.parse_pages(captures).rdd.getNumPartitions() == 30
