@@ -1,7 +1,7 @@
 """Streaming forms of the tracker: streams land captured files, complete runs are folded after.
 
-Captured data arrives as files: page items, outcome-log rows and raw pages.  One stream (one
-checkpoint) lands new rows in a staging area partitioned by run.  Only when all files there
+Captured data arrives as files: page items, outcome-log rows and raw pages.  A stream for each
+of them lands new rows in a staging area partitioned by run.  Only when all files there
 are have landed does a job process the runs that the ledger marks complete (finish time or
 fatal error set), so it does not matter over how many files or batches a run is spread.
 
@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 import os
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,24 +39,13 @@ def _is_folder(spark: SparkSession, path: str) -> bool:
     return place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory()
 
 
-def envelope_stream(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
-    """One stream of (kind, run_id, item, outcome, page) from a Parquet table per kind, which
-    may be a folder of files or a single file."""
-    parts = []
-    for kind, path in paths.items():
-        schema = KINDS[kind]
-        reader = spark.readStream.schema(schema)
-        if not _is_folder(spark, path):
-            path, name = os.path.split(path)
-            reader = reader.option("pathGlobFilter", name)
-        cols = {k: (F.struct(*[F.col(c) for c in schema.fieldNames()]) if k == kind
-                    else F.lit(None).cast(KINDS[k])) for k in KINDS}
-        parts.append(reader.parquet(path).select(F.lit(kind).alias("kind"), F.col("run_id"),
-                                                 *[cols[k].alias(k) for k in KINDS]))
-    stream = parts[0]
-    for other in parts[1:]:
-        stream = stream.unionByName(other)
-    return stream
+def file_stream(spark: SparkSession, kind: str, path: str) -> DataFrame:
+    """The rows of a Parquet table, which may be a folder of files or a single file, as a stream."""
+    reader = spark.readStream.schema(KINDS[kind])
+    if not _is_folder(spark, path):
+        path, name = os.path.split(path)
+        reader = reader.option("pathGlobFilter", name)
+    return reader.parquet(path)
 
 
 class Staging:
@@ -68,19 +58,17 @@ class Staging:
     def path(self, kind: str) -> str:
         return os.path.join(self.root, "staging", kind)
 
-    def land(self, batch: DataFrame, batch_id: int) -> None:
+    def land(self, kind: str, batch: DataFrame, batch_id: int) -> None:
         """Write the batch's rows; a batch that is replayed after a crash replaces its own."""
-        batch = batch.persist()
-        for kind in KINDS:
-            rows = batch.where(F.col("kind") == kind).select(f"{kind}.*")
-            (rows.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("run_id", "_batch").parquet(self.path(kind)))
-        batch.unpersist()
+        (batch.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("run_id", "_batch").parquet(self.path(kind)))
 
     def land_all(self, paths: dict[str, str], checkpoint: str) -> None:
-        """Land every file that is there and has not landed yet."""
-        (envelope_stream(self.spark, paths).writeStream.foreachBatch(self.land)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination())
+        """Land every file that is there and has not landed yet.  Rows go from their file to the
+        staging area in one step, so no task holds more than its share of a file."""
+        for kind, path in paths.items():
+            (file_stream(self.spark, kind, path).writeStream.foreachBatch(partial(self.land, kind))
+             .option("checkpointLocation", os.path.join(checkpoint, kind)).trigger(availableNow=True).start().awaitTermination())
 
     def _read(self, kind: str) -> DataFrame:
         schema = StructType([*(StructField(f.name, f.dataType, True) for f in KINDS[kind]), StructField("_batch", LongType())])
@@ -91,13 +79,14 @@ class Staging:
         return self._read(kind).select(*KINDS[kind].fieldNames())
 
     def complete(self, ledger: DataFrame) -> DataFrame:
-        """(run_id, batch) of the landed runs that are complete, with the last batch that brought rows."""
+        """(run_id, batch) of the landed runs that are complete.  ``batch`` adds up the last batches of
+        all kinds that brought rows of the run, so it grows with every one that does."""
         landed = None
         for kind in KINDS:
-            runs = self._read(kind).groupBy("run_id").agg(F.max("_batch").alias("batch"))
+            runs = self._read(kind).groupBy("run_id").agg((F.max("_batch") + 1).alias("batch"))
             landed = runs if landed is None else landed.union(runs)
         done = ledger.where(F.col("finished_at").isNotNull() | F.col("fatal_error").isNotNull()).select(F.col("id").alias("run_id"))
-        return landed.groupBy("run_id").agg(F.max("batch").alias("batch")).join(done, "run_id", "left_semi")
+        return landed.groupBy("run_id").agg(F.sum("batch").alias("batch")).join(done, "run_id", "left_semi")
 
 
 class Progress:

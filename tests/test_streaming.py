@@ -9,7 +9,8 @@ from marktspur.operators import replay as RP
 from marktspur.operators.sightings import sightings_from_items
 from marktspur.plans import run_jobs, stream_jobs
 from marktspur.schemas import TABLES
-from marktspur.sources.tables import Tables
+from marktspur.sources.tables import Tables, table_path
+from marktspur.streaming.tracker import Staging
 
 
 def same(a, b):
@@ -65,3 +66,25 @@ def test_alert_stream_equals_batch_fold(spark, data_dir, tmp_path):
     cols = ["run_id", "listing_id", "channel", "savings", "discount_pct", "rating_label", "has_image", "payload"]
     assert batch.count() > 0
     assert same(streamed.select(*cols), batch.select(*cols))
+
+
+def test_rows_land_without_a_copy_in_memory(spark, data_dir, tmp_path, monkeypatch):
+    location, held = f"{data_dir}/sf0.001", []
+    monkeypatch.setattr(type(spark.range(1)), "persist", lambda df, *level: held.append(df) or df)
+    staging = Staging(spark, str(tmp_path / "store"))
+    staging.land_all({"item": table_path(location, "page_items"), "outcome": table_path(location, "target_outcomes")},
+                     str(tmp_path / "checkpoint"))
+    t = Tables(spark, location)
+    assert not held
+    assert same(staging.read("item").select(*t.page_items.columns), t.page_items)
+    assert same(staging.read("outcome").select(*t.target_outcomes.columns), t.target_outcomes)
+
+
+def test_later_rows_of_any_table_are_noticed(spark, data_dir, tmp_path):
+    t, staging = Tables(spark, f"{data_dir}/sf0.001"), Staging(spark, str(tmp_path / "store"))
+    run = t.page_items.agg(F.min("run_id")).first()[0]
+    batches = []
+    for kind, rows, number in [("item", t.page_items, 0), ("item", t.page_items, 1), ("outcome", t.target_outcomes, 0)]:
+        staging.land(kind, rows.where(F.col("run_id") == run), number)
+        batches.append(staging.complete(t.scrape_runs).first().batch)
+    assert batches == sorted(set(batches))
