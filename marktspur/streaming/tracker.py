@@ -133,7 +133,7 @@ def category_snapshots(spark: SparkSession, paths: dict[str, str], ledger: DataF
     complete = staging.complete(ledger).checkpoint()
     first, since = progress.first_new(complete), F.col("run_id")
     out = os.path.join(store, "category_snapshots")
-    runs = complete.where(since >= first) if first is not None else complete.limit(0)
+    runs = F.broadcast(complete.where(since >= first) if first is not None else complete.limit(0))  # a row per run
     rows = category_snapshot(staging.read("item").join(runs, "run_id", "left_semi"),
                              staging.read("outcome").join(runs, "run_id", "left_semi"), ledger)
     if first is not None:
@@ -151,8 +151,8 @@ def deal_alerts(spark: SparkSession, paths: dict[str, str], ledger: DataFrame, s
     staging.land_all(paths, checkpoint)
     complete = staging.complete(ledger).checkpoint()
     first = progress.first_new(complete)
-    runs = complete.where(F.col("run_id") >= first) if first is not None else complete.limit(0)
-    sightings = sightings_from_items(staging.read("item").join(complete, "run_id", "left_semi"))
+    runs = F.broadcast(complete.where(F.col("run_id") >= first) if first is not None else complete.limit(0))  # a row per run
+    sightings = sightings_from_items(staging.read("item").join(F.broadcast(complete), "run_id", "left_semi"))
     new = materialize(first_seen(state0, sightings, staging.read("outcome")).join(runs, "run_id", "left_semi"))
     started = ledger.select(F.col("id").alias("run_id"), "started_at").join(runs, "run_id", "left_semi")
     deals = D.deals_by_run(new.select("run_id", "listing_id", "title", "price"), keywords, keyword_snapshots, started)
@@ -181,7 +181,7 @@ def track_runs(spark: SparkSession, paths: dict[str, str], ledger: DataFrame, st
         return published_state(spark, store) if progress.done["versions"] else state0
     versions = progress.before(first)
     base = spark.read.schema(state0.schema).parquet(versions[-1]["path"]) if versions else state0
-    runs = complete.where(F.col("run_id") > versions[-1]["last_run"]) if versions else complete
+    runs = F.broadcast(complete.where(F.col("run_id") > versions[-1]["last_run"]) if versions else complete)  # a row per run
 
     pages = materialize(P.captured_pages(staging.read("page").join(runs, "run_id", "left_semi")))
     page_outcomes = materialize(P.outcomes_from_pages(pages, categories, keywords))
