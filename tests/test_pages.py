@@ -5,6 +5,7 @@ import gc
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from marktspur.functions.html import parse_page
 from marktspur.operators import pages as P
@@ -184,3 +185,22 @@ def test_many_pages_are_parsed_in_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(P, "PAGES_PER_TASK", 2)
     captures = raw(spark, [page(run, "category", 7, 1, SAMPLE) for run in range(60)]).repartition(8)
     assert P.parse_pages(captures).rdd.getNumPartitions() == 30
+
+
+def test_one_row_group_is_parsed_in_many_tasks(spark, monkeypatch, tmp_path):
+    """A file is cut by its size, but one of the cuts gets all rows of a row group."""
+    monkeypatch.setattr(P, "PAGES_PER_TASK", 10)
+    path = str(tmp_path / "pages")
+    raw(spark, [page(run, "category", 7, 1, SAMPLE) for run in range(60)]).coalesce(1).write.parquet(path)
+    cuts = {"spark.sql.files.maxPartitionBytes": "200", "spark.sql.files.openCostInBytes": "0"}
+    before = {name: spark.conf.get(name) for name in cuts}
+    try:
+        for name, value in cuts.items():
+            spark.conf.set(name, value)
+        captures = spark.read.parquet(path)
+        assert captures.rdd.getNumPartitions() > 6
+        pages = P.parse_pages(captures).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(r["count"] for r in pages) == 60 and max(r["count"] for r in pages) <= 10
