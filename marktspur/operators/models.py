@@ -24,11 +24,13 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marktspur.functions.partitions import spread_rows
 from marktspur.functions.timecalc import MICROS_PER_HOUR, micros_between, utc_day_of_week, utc_hour
 from marktspur.operators.reports import NATURAL_EXPIRATION_HOURS, QUICK_DELETION_HOURS
 
 SETTLED = ["sold", "reposted", "pushed_out"]
 SEED = 7
+ROWS_PER_TASK = 100_000  # training rows that one task keeps in memory, about 30 MB
 
 
 def listing_features(listings: DataFrame) -> DataFrame:
@@ -76,7 +78,7 @@ def fit_sale_outcome(listings: DataFrame, holdout: float = 0.2) -> Fitted:
     train, test = settled.randomSplit([1 - holdout, holdout], seed=SEED)
     pipeline = Pipeline(stages=_encoders(SALE_FEATURES) + [
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)])
-    model = pipeline.fit(train)
+    model = pipeline.fit(spread_rows(train, ROWS_PER_TASK))
     auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(model.transform(test))
     return Fitted(model=model, metric=auc, baseline=0.5)
 
@@ -105,7 +107,7 @@ def fit_time_to_sell(listings: DataFrame, holdout: float = 0.2) -> Fitted:
     pipeline = Pipeline(stages=_encoders(TIME_FEATURES) + [
         GBTRegressor(featuresCol="features", labelCol="label", lossType="absolute", maxIter=20, maxDepth=2,
                      stepSize=0.1, minInstancesPerNode=20, seed=SEED)])
-    model = pipeline.fit(train)
+    model = pipeline.fit(spread_rows(train, ROWS_PER_TASK))
     mae = RegressionEvaluator(labelCol="label", metricName="mae").evaluate(model.transform(test))
     median = train.agg(F.percentile_approx("label", 0.5, 10_000)).first()[0] or 0.0
     base = test.agg(F.avg(F.abs(F.col("label") - F.lit(median)))).first()[0] or 0.0

@@ -2,6 +2,8 @@
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from marktspur.operators import models as MD
 from marktspur.sources.tables import Tables
 
@@ -24,3 +26,14 @@ def test_time_to_sell_close_to_best_constant(spark, data_dir):
     assert fitted.metric <= fitted.baseline * 1.05
     scored = MD.score_time_to_sell(fitted, t.listings)
     assert scored.where("predicted_hours < 0").count() == 0
+
+
+@pytest.mark.parametrize("fit", [MD.fit_sale_outcome, MD.fit_time_to_sell])
+def test_no_task_trains_on_very_many_listings(spark, data_dir, monkeypatch, fit):
+    trained = []
+    train = MD.Pipeline.fit
+    monkeypatch.setattr(MD, "ROWS_PER_TASK", 100, raising=False)
+    monkeypatch.setattr(MD.Pipeline, "fit", lambda self, rows: trained.append(rows) or train(self, rows))
+    fit(Tables(spark, f"{data_dir}/sf0.01").listings)
+    sizes = [r["count"] for r in trained[0].groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) > 1 and max(sizes) <= 110
