@@ -6,10 +6,9 @@ sometimes stores a page twice, so items are first made distinct on their positio
 parsed, top ads and seller ratings tagged, and each organic sighting ranked across the
 pages of its category.
 
-Partitioning: everything after the de-duplication is keyed by (run_id, category_id,
-page_num).  A category's result list is split by page, so a category that holds a third
-of all rows still spreads over many tasks; the organic rank is a per-page running count
-plus an offset computed over the (few) pages of the category.
+Partitioning: one exchange by (run_id, category_id) serves the de-duplication and the
+organic rank.  A run shows a category down to its tracked depth at most, so a category that
+holds a third of all rows still spreads over many tasks, run by run.
 """
 
 from __future__ import annotations
@@ -26,7 +25,7 @@ SITE_ORIGIN = "https://www.markt.example"
 RATING_WORDS = ("zufriedenheit", "freundlich", "zuverlässig", "top", "ok", "naja")
 
 POSITION = ["run_id", "category_id", "page_num", "item_idx"]
-PAGE = ["run_id", "category_id", "page_num"]
+CAPTURE = ["run_id", "category_id"]
 
 
 def dedupe_page_items(page_items: DataFrame) -> DataFrame:
@@ -43,9 +42,9 @@ def distinct_items(page_items: DataFrame) -> DataFrame:
     """Page items with copies stored by the capture removed.
 
     Copies share their position, so the position is the de-duplication key.  The
-    exchange is on the page, which the ranking window and the per-page joins reuse.
+    exchange is on the capture of a category, which the ranking window reuses.
     """
-    return page_items.repartition(*PAGE).dropDuplicates(POSITION)
+    return page_items.repartition(*CAPTURE).dropDuplicates(POSITION)
 
 
 def listing_id_expr(ad_id: Column, link: Column) -> Column:
@@ -131,7 +130,7 @@ def with_organic_rank(sightings: DataFrame) -> DataFrame:
     category down to its tracked depth at most, a few hundred rows, so one window over them
     is enough.
     """
-    so_far = (Window.partitionBy("run_id", "category_id").orderBy("page_num", "item_idx")
+    so_far = (Window.partitionBy(*CAPTURE).orderBy("page_num", "item_idx")
               .rowsBetween(Window.unboundedPreceding, 0))
     organic = ~F.col("is_topad")
     return sightings.withColumn("rank", F.when(organic, F.count_if(organic).over(so_far).cast("int")))

@@ -104,3 +104,9 @@ def test_reactivation_keeps_link(spark):
 def test_listings_are_not_broadcast(spark):
     """Tables with a row per listing outgrow the driver, however small their files look."""
     assert "BroadcastHashJoin" not in replay_of_one_run(spark).state._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_sightings_are_exchanged_once(spark, data_dir):
+    """Removing copies and ranking share one exchange of all page items."""
+    plan = sightings_from_items(Tables(spark, f"{data_dir}/sf0.001").page_items)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
