@@ -68,7 +68,7 @@ def test_replay_equals_run_by_run(spark, data_dir, scale, guarded):
     assert {tuple(r)[:3]: (r.verdicts, r.seen_again) for r in accuracy} == {k: (n, again[k]) for k, n in verdicts.items()}
 
 
-def replay_of_one_run(spark):
+def replay_of_one_run(spark, materialize=None):
     # Made-up state: listing 1 was reposted as 9 earlier and shows up again.
     state = spark.createDataFrame(
         [("1", 5, "Sofa", None, None, "u1", "2026-01-01 00:00:00", "2026-01-01 00:00:00", "reposted", 3, False,
@@ -90,7 +90,7 @@ def replay_of_one_run(spark):
                                      "run_id long, target_type string, target_id long, target_name string, ok boolean, error string")
     cats = spark.createDataFrame([(5, "c", "C", "u", 1)],
                                  "id long, category_code string, category_name string, category_url string, max_pages int")
-    return RP.replay_runs(state, sightings, outcomes, cats)
+    return RP.replay_runs(state, sightings, outcomes, cats, materialize=materialize)
 
 
 def test_reactivation_keeps_link(spark):
@@ -106,6 +106,13 @@ def test_listings_are_not_broadcast(spark):
     assert "BroadcastHashJoin" not in replay_of_one_run(spark).state._jdf.queryExecution().sparkPlan().toString()
 
 
+def test_whole_listings_are_stored_once(spark):
+    """All later steps read one table of whole rows; the other shared tables hold ids and verdicts."""
+    stored = []
+    replay_of_one_run(spark, lambda df: stored.append(df.schema.simpleString()) or df.checkpoint())
+    assert sum("thumbnail_url" in columns for columns in stored) == 1
+
+
 def test_sightings_are_exchanged_once(spark, data_dir):
     """Removing copies and ranking share one exchange of all page items."""
     plan = sightings_from_items(Tables(spark, f"{data_dir}/sf0.001").page_items)._jdf.queryExecution().executedPlan().toString()
