@@ -1,14 +1,16 @@
-"""Approximate nearest neighbours by cosine: a neighbour graph, and greedy search on it.
+"""Approximate nearest neighbours by cosine: neighbour graphs, and greedy search on them.
+
+The vectors are dealt at random to blocks of some thousands, and each block is one task's work:
 
 **Index.**  NN-descent: from rough first neighbours, each round introduces the neighbours of
-every vector to each other, since neighbours of neighbours are likely neighbours.  A round
-is a Spark join that brings the vectors around each node together; the comparing is numpy on
-a few dozen vectors at a time.
+the vectors around a vector to it, since neighbours of neighbours are likely neighbours.
 
 **Search.**  Each query walks the graph from the nearest of a few entry points, always on to
-the neighbours of the best vectors found so far, until a round brings none that is nearer.
-The more vectors there are, the more of them are nearly as near as the nearest, so the number
-of best vectors that a query keeps grows with the square root of the table.
+the neighbours of the best vectors found so far, until none of them is left to look at.
+
+Every query visits every block, and the nearest of all blocks are its answer.  A block's size does
+not grow with the table, so neither does the number of vectors that a query must keep in it to
+find its nearest ones.  Queries stream past the graph, so a task holds one block and some of them.
 
 Equal vectors are one node, so thousands of copies neither fill a neighbour list nor gather
 in one task; a node keeps the smallest ids that have its vector.
@@ -16,7 +18,6 @@ in one task; a node keeps the smallest ids that have its vector.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,17 +25,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marktspur.llm.tables import kept_by_workers, stored
+from marktspur.llm.tables import stored
 
+BLOCK = 8192  # vectors in a graph, about
 NEIGHBOURS = 16
 MOST_ROUNDS = 10
 SETTLED = 0.03  # share of new neighbours below which rounds end
+FIRST_DIRECTIONS = 4
+FIRST_GROUP = 2048
 ENTRY_POINTS = 512
-BEAM = 48  # at least
-BEAM_GROWTH = 1.2  # times the square root of the number of nodes
-BLOCK = 2048
-FIRST_DIRECTIONS = 8
-EDGES = "node long, to long, close float"
+BEAM = 96
+STEP = 8  # vectors whose neighbours a query looks at together
+AT_ONCE = 128  # vectors or queries compared in one go, which bounds memory
 
 
 def usable_vectors(vectors: DataFrame, vector: str = "embedding") -> DataFrame:
@@ -63,132 +65,136 @@ def unit_vectors(vector: Column) -> Column:
     return unit(vector)
 
 
-def _nearest_edges(node: np.ndarray, units: np.ndarray, worst: np.ndarray,
-                   most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(from, to, similarity): for each of some nodes those of its nearest ``most`` among the
-    others that are nearer than the ``worst`` neighbour it has."""
-    close = units @ units.T
-    np.fill_diagonal(close, -2)
-    most = min(most, len(node) - 1)
-    to = np.argpartition(-close, most - 1, axis=1)[:, :most]
-    close = np.take_along_axis(close, to, axis=1)
-    nearer = close > worst[:, None]
-    return np.repeat(node, nearer.sum(axis=1)), node[to[nearer]], close[nearer]
+def _distinct_nearest(rows: np.ndarray, close: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of each line of row numbers the ``most`` nearest, their closeness, and their places in the line.
 
+    A row counts where it stands first; its repeats have a closeness of -2."""
+    order = np.argsort(rows, axis=1, kind="stable")
+    ordered = np.take_along_axis(rows, order, axis=1)
+    close = np.take_along_axis(close, order, axis=1)
+    close[:, 1:][ordered[:, 1:] == ordered[:, :-1]] = -2
+    best = np.argpartition(-close, most - 1, axis=1)[:, :most]
+    return tuple(np.take_along_axis(x, best, axis=1) for x in (ordered, close, order))
 
-def _introduce(most: int):
-    """Compare the members of each group (rows sorted by group: group, node, vector, worst) and return edges."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def edges(rows: pa.Table) -> pa.RecordBatch:
-            group = rows["group"].to_numpy()
-            node, units = rows["node"].to_numpy(), _matrix(rows["vector"].combine_chunks())
-            worst = rows["worst"].to_numpy()
-            cuts = [0, *(np.flatnonzero(group[1:] != group[:-1]) + 1), len(group)]
-            found = [_nearest_edges(node[a:b], units[a:b], worst[a:b], most) for a, b in zip(cuts, cuts[1:]) if b - a > 1]
-            parts = [np.concatenate(x) for x in zip(*found)] if found else [np.zeros(0, np.int64)] * 2 + [np.zeros(0)]
-            return pa.RecordBatch.from_arrays([pa.array(parts[0]), pa.array(parts[1]), pa.array(parts[2], pa.float32())],
-                                              ["node", "to", "close"])
-
-        held = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            held = table if held is None else pa.concat_tables([held, table])
-            group = held["group"].to_numpy()
-            last = int(np.searchsorted(group[::-1] != group[-1], True)) if len(group) else 0
-            whole = len(group) - last  # the last group may go on in the next batch
-            if whole:
-                yield edges(held.slice(0, whole))
-                held = held.slice(whole)
-        if held is not None and len(held):
-            yield edges(held)
+def _closeness(sought: np.ndarray, units: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    return np.matmul(units[rows], sought[:, :, None])[:, :, 0]
 
-    return run
+
+def _first_neighbours(units: np.ndarray, most: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """The nearest among the vectors that lie next to each other along some random directions."""
+    found = []
+    for direction in np.random.default_rng(seed).normal(size=(FIRST_DIRECTIONS, units.shape[1])):
+        to, close = np.empty((len(units), most), np.int64), np.empty((len(units), most), np.float32)
+        for group in np.array_split(np.argsort(units @ direction), max(1, len(units) // FIRST_GROUP)):
+            near = units[group] @ units[group].T
+            np.fill_diagonal(near, -2)
+            best = np.argpartition(-near, most - 1, axis=1)[:, :most]
+            to[group], close[group] = group[best], np.take_along_axis(near, best, axis=1)
+        found.append((to, close))
+    return _distinct_nearest(*(np.hstack(x) for x in zip(*found)), most)[:2]
 
 
-def _keep_nearest(edges: DataFrame, most: int) -> DataFrame:
-    """The nearest ``most`` distinct neighbours of each node; a node has a bounded number of edges."""
-    order = Window.partitionBy("node").orderBy(F.desc("close"), "to")
-    return (edges.groupBy("node", "to").agg(F.max("close").alias("close"))
-            .withColumn("place", F.row_number().over(order)).filter(F.col("place") <= most))
+def _either_way(to: np.ndarray, close: np.ndarray) -> np.ndarray:
+    """Each row's neighbours and, of the rows that have it as theirs, as many of the nearest (else itself)."""
+    count, most = to.shape
+    order = np.lexsort((-close.ravel(), to.ravel()))
+    target = to.ravel()[order]
+    place = np.arange(len(target)) - np.searchsorted(target, target)
+    back = np.repeat(np.arange(count)[:, None], most, axis=1)
+    kept = place < most
+    back[target[kept], place[kept]] = order[kept] // most
+    return np.hstack([to, back])
 
 
-def neighbour_graph(nodes: DataFrame, neighbours: int = NEIGHBOURS, most_rounds: int = MOST_ROUNDS, seed: int = 11) -> DataFrame:
-    """(node, to, close, place) for ``nodes`` (node, vector), unit vectors of one length.
+def neighbour_graph(units: np.ndarray, neighbours: int = NEIGHBOURS, most_rounds: int = MOST_ROUNDS, seed: int = 11) -> np.ndarray:
+    """For each of some unit vectors the rows of its neighbours, and of vectors whose neighbour it is.
 
-    First neighbours come from blocks of vectors that lie next to each other along random
-    directions.  In each round a node meets its neighbours and, of those that have it as
-    theirs, as many of the nearest.  Rounds go on until hardly any neighbours are new.
+    In each round a vector meets the neighbours of all these.  Rounds go on until hardly any
+    neighbours are new.
     """
-    some = nodes.select(F.size("vector").alias("n")).first()
-    edges = None
-    for direction in np.random.default_rng(seed).normal(size=(FIRST_DIRECTIONS, some.n if some else 1)):
-        along = F.aggregate(F.zip_with("vector", F.lit(direction.tolist()), lambda x, y: x * y), F.lit(0.0), lambda a, b: a + b)
-        # Rows are numbered along the direction, from a new start in each partition.
-        blocks = (nodes.withColumn("along", along).repartitionByRange("along").sortWithinPartitions("along")
-                  .select(F.expr(f"monotonically_increasing_id() div {BLOCK}").alias("group"), "node", "vector",
-                          F.lit(-2.0).cast("float").alias("worst")))
-        found = blocks.mapInArrow(_introduce(neighbours), EDGES)
-        edges = found if edges is None else edges.union(found)
-    graph = stored(_keep_nearest(edges, neighbours), "neighbours")
+    most = min(neighbours, len(units) - 1)
+    if most < 1:
+        return np.zeros((len(units), 1), np.int64)
+    to, close = _first_neighbours(units, most, seed)
     for _ in range(most_rounds):
-        back = Window.partitionBy("to").orderBy(F.desc("close"), "node")
-        reverse = (graph.withColumn("back", F.row_number().over(back)).filter(F.col("back") <= neighbours)
-                   .select(F.col("to").alias("group"), "node"))
-        around = (graph.select(F.col("node").alias("group"), F.col("to").alias("node")).union(reverse)
-                  .union(nodes.select(F.col("node").alias("group"), "node")).distinct())
-        full = F.count("*") >= neighbours
-        worst = graph.groupBy("node").agg(F.when(full, F.min("close")).otherwise(F.lit(-2.0).cast("float")).alias("worst"))
-        met = (around.join(nodes.join(worst, "node"), "node").select("group", "node", "vector", "worst")
-               .repartition("group").sortWithinPartitions("group").mapInArrow(_introduce(neighbours), EDGES))
-        before = graph.select("node", "to")
-        graph = stored(_keep_nearest(graph.select("node", "to", "close").union(met), neighbours), "neighbours")
-        if graph.join(before, ["node", "to"], "left_anti").count() <= SETTLED * graph.count():
+        around, new = _either_way(to, close), 0
+        before = to.copy()
+        for a in range(0, len(units), AT_ONCE):
+            own = np.arange(a, min(a + AT_ONCE, len(units)))
+            met = before[around[own]].reshape(len(own), -1)
+            near = _closeness(units[own], units, met)
+            near[met == own[:, None]] = -2
+            to[own], close[own], place = _distinct_nearest(np.hstack([before[own], met]), np.hstack([close[own], near]), most)
+            new += np.count_nonzero(place >= most)
+        if new <= SETTLED * to.size:
             break
-    return graph
+    return _either_way(to, close)
 
 
-def greedy_search(queries: DataFrame, nodes: DataFrame, graph: DataFrame, beam: int | None = None) -> DataFrame:
-    """(query_id, node, close): the nearest nodes found for ``queries`` (query_id, vector).
+def greedy_search(sought: np.ndarray, units: np.ndarray, graph: np.ndarray, beam: int = BEAM) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of the nearest ``units`` found for each vector of ``sought``, and how close they are (-2: none).
 
-    ``beam`` nodes are kept for each query, by default as many as the number of nodes asks
-    for.  A step looks at the neighbours, in both directions, of those not looked at yet;
-    the search ends when no query has any left.  A query whose id is that of a node starts
-    there as well.
+    ``beam`` of them are kept for each query.  A step looks at the neighbours of the nearest not
+    looked at yet; the search ends when no query has any left.
     """
-    beam = beam or max(BEAM, math.ceil(BEAM_GROWTH * math.sqrt(nodes.count())))
-    entries = nodes.orderBy(F.xxhash64("node")).limit(ENTRY_POINTS).collect()  # a fixed number of vectors
-    if not entries:
-        return queries.select("query_id", F.lit(0).cast("long").alias("node"), F.lit(0.0).cast("float").alias("close")).limit(0)
-    start = kept_by_workers(nodes.sparkSession, (np.array([e.node for e in entries]), np.array([e.vector for e in entries], np.float32)))
-
-    @F.arrow_udf("array<struct<node:bigint,close:float>>")
-    def enter(vectors: pa.Array) -> pa.Array:
-        ids, units = start()
-        close = _matrix(vectors) @ units.T
-        best = np.argsort(-close, axis=1)[:, :beam]
-        return pa.array([[{"node": int(ids[j]), "close": float(row[j])} for j in js] for js, row in zip(best, close)],
-                        pa.list_(pa.struct([("node", pa.int64()), ("close", pa.float32())])))
-
-    @F.arrow_udf("float")
-    def closeness(left: pa.Array, right: pa.Array) -> pa.Array:
-        return pa.array((_matrix(left) * _matrix(right)).sum(axis=1), pa.float32())
-
-    either_way = stored(graph.select("node", "to").union(graph.select("to", "node")).distinct(), "graph")
-    found = (queries.select("query_id", F.explode(enter("vector")).alias("at")).select("query_id", "at.*")
-             .union(queries.join(nodes.select("node"), F.col("query_id") == F.col("node"))
-                    .select("query_id", "node", F.lit(1.0).cast("float"))))
-    found = found.groupBy("query_id", "node").agg(F.max("close").alias("close"))
-    found = stored(found.withColumn("seen", F.lit(False)), "search")
-    order = Window.partitionBy("query_id").orderBy(F.desc("close"), "node")
-    while not (fresh := found.filter("NOT seen")).isEmpty():
-        reached = (fresh.select("query_id", "node").join(either_way, "node").select("query_id", F.col("to").alias("node")).distinct()
-                   .join(found.select("query_id", "node"), ["query_id", "node"], "left_anti"))
-        reached = (reached.join(nodes, "node").join(queries.withColumnRenamed("vector", "sought"), "query_id")
-                   .select("query_id", "node", closeness("vector", "sought").alias("close"), F.lit(False).alias("seen")))
-        found = stored(found.withColumn("seen", F.lit(True)).union(reached)
-                       .withColumn("place", F.row_number().over(order)).filter(F.col("place") <= beam).drop("place"), "search")
-    return found.select("query_id", "node", "close")
+    beam = min(beam, len(units))
+    close = sought @ units[:ENTRY_POINTS].T
+    at = np.argpartition(-close, beam - 1, axis=1)[:, :beam]
+    close, seen = np.take_along_axis(close, at, axis=1), np.zeros(at.shape, bool)
+    while (~seen & (close > -2)).any():
+        following = np.argsort(np.where(seen, 3, -close), axis=1)[:, :STEP]
+        np.put_along_axis(seen, following, True, axis=1)
+        reached = graph[np.take_along_axis(at, following, axis=1)].reshape(len(at), -1)
+        at, close, place = _distinct_nearest(np.hstack([at, reached]), np.hstack([close, _closeness(sought, units, reached)]), beam)
+        seen = np.take_along_axis(np.hstack([seen, np.zeros(reached.shape, bool)]), place, axis=1)
+    return at, close
+
+
+def _search_blocks(most: int):
+    """Index each block and search it.  Rows (part, node, vector) come sorted by part: 2 b has the
+    vectors of block b, 2 b + 1 the queries.  Returns the ``most`` nearest nodes of each query and block."""
+
+    def nearest(queries: pa.RecordBatch, nodes: np.ndarray, units: np.ndarray, graph: np.ndarray) -> pa.RecordBatch:
+        at, close = greedy_search(_matrix(queries["vector"]), units, graph)
+        best = np.argsort(-close, axis=1)[:, :most]
+        kept = np.take_along_axis(close, best, axis=1) > -2
+        asked = np.repeat(queries["node"].to_numpy(), kept.sum(axis=1))
+        return pa.RecordBatch.from_arrays([pa.array(asked), pa.array(nodes[np.take_along_axis(at, best, axis=1)[kept]])], ["query_id", "node"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, held, index = None, [], None
+        for batch in batches:
+            part = batch["part"].to_numpy()
+            cuts = [0, *(np.flatnonzero(part[1:] != part[:-1]) + 1), len(part)]
+            for a, b in zip(cuts, cuts[1:]):
+                if a == b:
+                    continue
+                if part[a] // 2 != block:
+                    block, held, index = part[a] // 2, [], None
+                if part[a] % 2 == 0:
+                    held.append(batch.slice(a, b - a))
+                    continue
+                if held:
+                    rows = pa.Table.from_batches(held).combine_chunks()
+                    units = _matrix(rows["vector"].combine_chunks())
+                    held, index = [], (rows["node"].to_numpy(), units, neighbour_graph(units))
+                if index:  # a block can be empty
+                    for start in range(a, b, AT_ONCE):
+                        yield nearest(batch.slice(start, min(AT_ONCE, b - start)), *index)
+
+    return run
+
+
+def search_graphs(queries: DataFrame, nodes: DataFrame, most: int) -> DataFrame:
+    """(query_id, node): for ``queries`` the ``most`` nearest found in each block of ``nodes``; both are
+    (node, vector), with unit vectors of one length."""
+    blocks = -(-nodes.count() // BLOCK) or 1
+    dealt = nodes.select((F.pmod("node", F.lit(blocks)) * 2).alias("part"), "node", "vector")
+    asked = queries.select(F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), "node", "vector")
+    rows = dealt.union(asked.select((F.col("block") * 2 + 1).cast("long"), "node", "vector")).withColumn("block", F.expr("part div 2"))
+    return (rows.repartitionByRange(blocks, "block").sortWithinPartitions("part", "node").select("part", "node", "vector")
+            .mapInArrow(_search_blocks(most), "query_id long, node long"))
 
 
 def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, vector: str = "embedding") -> DataFrame:
@@ -209,8 +215,10 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, vector: st
         least = (some.select("node", "vec_id").distinct().withColumn("nth", F.row_number().over(order))
                  .filter(F.col("nth") <= k + 1))
         asked = some.filter(is_query).select(F.col("vec_id").alias("query_id"), "vector", "node").dropDuplicates(["query_id", "node"])
-        queries = nodes.join(asked.select("node").distinct(), "node").select(F.col("node").alias("query_id"), "vector")
-        found = greedy_search(stored(queries, "queries"), nodes, neighbour_graph(nodes))
+        queries = nodes.join(asked.select("node").distinct(), "node").select("node", "vector")
+        # A query's own node may have other ids.
+        itself = queries.select("node", "node")
+        found = stored(search_graphs(queries, nodes, k + 1).union(itself).distinct(), "found")
         near = (asked.withColumnsRenamed({"node": "at", "vector": "sought"})
                 .join(found.withColumnRenamed("query_id", "at"), "at").join(originals, "node")
                 .select("query_id", "node", _cosine("sought", "vector").alias("score")))

@@ -107,6 +107,19 @@ def test_nearest_vectors_are_found_in_a_large_table(spark):
     assert np.mean([len(found[200 * i] & set(row.tolist())) / 5 for i, row in enumerate(nearest)]) >= 0.9
 
 
+def test_a_query_gets_a_fixed_number_of_vectors_from_each_graph(spark):
+    units = np.random.default_rng(5).normal(size=(2 * neighbours.BLOCK, 8))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    nodes = spark.createDataFrame([(i, v) for i, v in enumerate(units.tolist())], "node long, vector array<float>")
+    queries = nodes.filter("node % 1000 = 0")
+    found = {}
+    for row in neighbours.search_graphs(queries, nodes, 6).collect():
+        found.setdefault(row.query_id, []).append(row.node)
+    assert len(found) == 17 and {len(x) for x in found.values()} == {12}
+    nearest = {q: set(np.argsort(-(units @ units[q]))[:6].tolist()) for q in found}
+    assert np.mean([len(nearest[q] & set(x)) / 6 for q, x in found.items()]) >= 0.9
+
+
 def test_pipeline_keeps_clean_documents_once(spark, data_dir):
     import corpus_pipeline
 
